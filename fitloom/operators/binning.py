@@ -1,0 +1,50 @@
+"""Cutting number columns into bins with about equally many rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.literals import sql_name
+from fitloom.operators.ordered import running_totals
+
+
+@dataclass(frozen=True)
+class QuantileBins:
+    """Each column's ascending edges. A value's bin is the number of edges below it."""
+
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str], bins: int) -> "QuantileBins":
+        """Learn at most ``bins`` bins per column; one per value where there are no more values than that.
+
+        The quantiles are exact. A sketch depends on the order in which tasks finish, and would pass
+        that chance on to every model that uses the bins.
+        """
+        numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+        values = numbers.unpivot([], list(columns), "name", "value").dropna().groupBy("name", "value").count()
+        ranked = running_totals(values, ["name"], [F.asc("value")], {"rows": F.col("count"), "values": F.lit(1)})
+
+        through, total = F.col("running_rows"), F.col("total_rows")
+        fills_a_bin = F.floor(through * bins / total) > F.floor((through - F.col("count")) * bins / total)
+        is_edge = (through < total) & (fills_a_bin | (F.col("total_values") <= bins))
+        found = sorted(ranked.where(is_edge).select("name", "value").collect())
+        return cls({name: [edge.value for edge in found if edge.name == name] for name in columns})
+
+    @property
+    def bin_names(self) -> list[str]:
+        return [f"_bin_{place}" for place in range(len(self.edges))]
+
+    @property
+    def sizes(self) -> list[int]:
+        return [len(edges) + 1 for edges in self.edges.values()]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add each column's bin, from 0, under ``bin_names``. Null stays null."""
+        bins = []
+        for name, edges in self.edges.items():
+            passed = [f"int({sql_name(name)} > {edge!r}D)" for edge in edges]
+            bins.append(F.when(F.isnotnull(name), F.expr(" + ".join(["0", *passed]))))
+        return rows.withColumns(dict(zip(self.bin_names, bins)))

@@ -1,0 +1,29 @@
+"""Joining rows to a learnt table whose size depends on the data."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+HOT_KEY_SHARE = 0.001
+SALTS = 512
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Attach a table of numbers with one row per text key, by an inner or left join.
+
+    The lookup is measured first, so it should be stored or checkpointed. Within the limit it is
+    broadcast. Beyond it both sides are shuffled, and each key that holds a noticeable share of the
+    rows is split over many tasks, with its lookup row repeated for each.
+    """
+    row_bytes = F.octet_length(key) + 8 * (len(lookup.columns) + 2)
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    key_hash = F.xxhash64(key)
+    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    one_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salted_lookup = lookup.withColumn("_salt", every_salt).hint("merge")
+    return rows.withColumn("_salt", one_salt).join(salted_lookup, [key, "_salt"], how).drop("_salt")
