@@ -15,7 +15,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-MAX_TRAINING_ROWS_PER_TASK = 1_000_000
+SMALL_INPUT_TASKS = 8
+WORTHWHILE_TASK_FILL = 0.025
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -53,16 +54,19 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
-def in_training_order(rows: DataFrame, key: str, row_count: int, rows_worth_a_task: int) -> DataFrame:
+def training_tasks(row_count: int, rows_per_task: int) -> int:
+    """How many tasks share the passes of a fit. Small inputs get a few even though they do not fill them."""
+    worthwhile = min(SMALL_INPUT_TASKS, row_count / (rows_per_task * WORTHWHILE_TASK_FILL))
+    return math.ceil(max(1, worthwhile, row_count / rows_per_task))
+
+
+def in_training_order(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     """Arrange rows by their unique key in a way that depends on nothing but the rows.
 
     Spark ML draws its random numbers by partition and position, so a seed alone does not fix a
-    model. With this layout neither the input files, the cluster's size nor a retried task changes
-    it. Every iteration pays for its tasks, so their number first grows with the square root of the
-    rows, and in proportion once tasks are full.
+    model. With this layout neither the input files, the cluster's size nor a retried task changes it.
     """
-    wanted = max(1.0, math.sqrt(row_count / rows_worth_a_task), row_count / MAX_TRAINING_ROWS_PER_TASK)
-    return rows.repartition(2 ** math.ceil(math.log2(wanted)), key).sortWithinPartitions(key)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

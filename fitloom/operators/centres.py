@@ -60,21 +60,22 @@ def clustering_costs(points: DataFrame, columns: Sequence[str], candidates: Sequ
 def cluster_profile(assigned: DataFrame, centres: Centres, measures: Sequence[Column] = ()) -> DataFrame:
     """A row per centre with its ``members``, ``cost`` and ``centre``, and any further aggregates.
 
-    A centre without rows has 0 members, cost 0 and null for the further aggregates.
+    Every centre is given one row of nulls, which aggregates skip, so that empty ones appear too. An
+    outer join would do the same, but Spark derives a filter from it that measures all distances again.
     """
-    numbers = local_table(assigned.sparkSession, [(cluster,) for cluster in range(len(centres))], "cluster int")
-    totals = [F.count("*").alias("members"), F.sum("squared_distance").alias("cost")]
-    profile = numbers.join(assigned.groupBy("cluster").agg(*totals, *measures), "cluster", "left")
-    return profile.fillna(0, ["members", "cost"]).withColumn("centre", centre_of(F.col("cluster"), centres))
+    blanks = local_table(assigned.sparkSession, [(cluster,) for cluster in range(len(centres))], "cluster int")
+    totals = [F.count("squared_distance").alias("members"), F.sum("squared_distance").alias("cost")]
+    profile = assigned.unionByName(blanks, allowMissingColumns=True).groupBy("cluster").agg(*totals, *measures)
+    return profile.fillna(0.0, "cost").withColumn("centre", centre_of(F.col("cluster"), centres))
 
 
 def cluster_overlap(points: DataFrame, columns: Sequence[str], first: Centres, second: Centres) -> DataFrame:
     """How many ``members`` each ``first`` cluster shares with each ``second`` one, zeros included."""
     both = assign(assign(points, columns, first).withColumnRenamed("cluster", "first"), columns, second)
-    shared = both.groupBy("first", F.col("cluster").alias("second")).agg(F.count("*").alias("members"))
-    cells = [(a, b) for a in range(len(first)) for b in range(len(second))]
-    grid = local_table(points.sparkSession, cells, "first int, second int")
-    return grid.join(shared, ["first", "second"], "left").fillna(0, ["members"])
+    cells = [(a, b, 0) for a in range(len(first)) for b in range(len(second))]
+    zeros = local_table(points.sparkSession, cells, "first int, second int, members int")
+    shared = zeros.union(both.select("first", "cluster", F.lit(1)))
+    return shared.groupBy("first", "second").agg(F.sum("members").alias("members"))
 
 
 def silhouettes(points: DataFrame, columns: Sequence[str], centres: Centres) -> DataFrame:

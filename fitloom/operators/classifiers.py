@@ -30,21 +30,8 @@ class Classifier(ABC):
 
 
 class Trainer(ABC):
-    """Features learnt from one set of training rows, cached for any number of fits until closed."""
-
-    def __init__(self, examples: DataFrame):
-        self.examples = examples.persist()
-        self.is_empty = self.examples.count() == 0
+    """Features learnt from one set of training rows, computed once for any number of fits."""
 
     @abstractmethod
     def fit(self, setting) -> Classifier:
         """A model under one setting. All models of a trainer prepare rows alike."""
-
-    def close(self) -> None:
-        self.examples.unpersist()
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.close()

@@ -1,6 +1,8 @@
 """Turning dirty columns into numbers, and filling what is missing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def to_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: as_number(rows, name) for name in columns})
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The means of number columns, from one pass; None for a column without values."""
     return rows.agg(*(mean(F.col(name)).alias(name) for name in columns)).first().asDict()

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import cached, checkpoint, in_training_order
+from fitloom.execution import checkpoint, in_training_order, training_tasks
 from fitloom.functions.literals import array_literal
 from fitloom.operators.binning import QuantileBins
 from fitloom.operators.classifiers import Classifier, Trainer
@@ -27,7 +27,7 @@ from fitloom.sources.tables import local_table
 BINS = 32
 MAX_BINNED_COLUMNS = 3
 BUNDLES_PER_CELL = 32
-ROWS_WORTH_A_TASK = 1_000
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,8 @@ class Forest(Classifier):
         inputs = _model_inputs(attributes, encoder)
         examples = training.withColumns(inputs).select(key, "label", *inputs)
         bins = max([BINS, *map(len, encoder.categories.values())])
-        with cached(in_training_order(examples, key, row_count, ROWS_WORTH_A_TASK)) as ordered:
-            return cls(attributes, encoder, _grow(ordered, list(inputs), size, maxBins=bins), row_count)
+        ordered = checkpoint(in_training_order(examples, key, training_tasks(row_count, ROWS_PER_TASK)))
+        return cls(attributes, encoder, _grow(ordered, list(inputs), size, maxBins=bins), row_count)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         if self.model is None:
@@ -124,11 +124,13 @@ class BinnedForestTrainer(Trainer):
         dealt = counts.withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
         weight = F.call_function("div", F.col("count") + F.col("bundle"), bundles)
         examples = dealt.select(F.struct(*cell, "bundle").alias("key"), *cell, weight.alias("weight"))
-        super().__init__(in_training_order(examples, "key", examples.count(), ROWS_WORTH_A_TASK).drop("key"))
+        self.bundle_count = examples.count()
+        tasks = training_tasks(self.bundle_count, ROWS_PER_TASK)
+        self.examples = checkpoint(in_training_order(examples, "key", tasks).drop("key"))
 
     def fit(self, setting: ForestSize = ForestSize()) -> BinnedForest:
         names, cells = self.bins.bin_names, list(product(*map(range, self.bins.sizes)))
-        if self.is_empty:
+        if self.bundle_count == 0:
             return BinnedForest(self.bins, [0.0] * len(cells))
         model = _grow(self.examples, names, setting, maxBins=BINS, weightCol="weight")
         grid = local_table(self.examples.sparkSession, cells, ", ".join(f"{name} int" for name in names))

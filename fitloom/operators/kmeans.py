@@ -9,14 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import cached, concurrently, in_training_order
+from fitloom.execution import cached, concurrently, in_training_order, training_tasks
 from fitloom.operators.centres import Centres, ClusterTotals, cluster_totals
 from fitloom.operators.splitting import SEED
 from fitloom.sources.folders import Journal
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
-ROWS_WORTH_A_TASK = 20_000
+ROWS_PER_TASK = 1_000_000
 # Passes that look for starting centres. More are needed only when a few points repeat very often.
 SEEDING_PASSES = (2, 8, 32)
 
@@ -36,7 +36,7 @@ def fit_centres(
     """
     if row_count == 0:
         return [[] for _ in ks]
-    ordered = in_training_order(points.select(key, "features"), key, row_count, ROWS_WORTH_A_TASK)
+    ordered = in_training_order(points.select(key, "features"), key, training_tasks(row_count, ROWS_PER_TASK))
     with cached(ordered.select("features").withMetadata("features", {})) as vectors:
         found = concurrently(points.sparkSession, lambda k: _fit(vectors, k, "row" if sparse else "block"), ks)
     return [sorted(centres, key=lambda centre: (centre[sort_axis], centre)) for centres in found]

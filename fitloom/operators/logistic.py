@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.execution import checkpoint
 from fitloom.functions.vectors import sparse_dot
 from fitloom.operators.classifiers import Classifier, Trainer
 from fitloom.operators.vocabulary import Vocabulary
@@ -43,10 +44,11 @@ class TextTrainer(Trainer):
     """Learns text features once from rows with ``terms`` and ``label``, and fits penalties on them."""
 
     def __init__(self, training: DataFrame, fit_features: Callable[[DataFrame], TextFeatures]):
-        self.features = Vocabulary([], []) if training.isEmpty() else fit_features(training)
+        self.is_empty = training.isEmpty()
+        self.features = Vocabulary([], []) if self.is_empty else fit_features(training)
         vectors = self.features.transform(training).select("label", "features")
-        # The column describes each of its dimensions, and that description would travel with every task.
-        super().__init__(vectors.withMetadata("features", {}))
+        # Without the cut, the vocabulary and a description of each dimension travel with every task of every pass.
+        self.examples = checkpoint(vectors.withMetadata("features", {}))
 
     def fit(self, setting: Penalty) -> TextClassifier:
         if self.is_empty:

@@ -6,7 +6,6 @@ them side by side, and one pass over the fold judges them all.
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
@@ -62,24 +61,19 @@ def grid_search(
 ) -> Search:
     """Cross-validate the settings over rows with a ``fold``. The highest mean wins, ties to the first."""
     spark, fold_of_row = training.sparkSession, F.col("fold")
-
-    with ExitStack() as open_trainers:
-
-        def trainer_without(fold: int) -> Trainer:
-            return open_trainers.enter_context(make_trainer(training.where(fold_of_row != fold)))
-
-        # No row lies in the extra fold, so the last trainer learns from all of them.
-        *trainers, final_trainer = concurrently(spark, trainer_without, range(folds + 1))
-        fits = list(product(range(folds), settings))
-        models = dict(zip(fits, concurrently(spark, lambda fit: trainers[fit[0]].fit(fit[1]), fits)))
-
-        def validate(fold: int) -> list[float | None]:
-            return judge([models[fold, setting] for setting in settings], training.where(fold_of_row == fold), measure)
-
-        scores = zip(*concurrently(spark, validate, range(folds)))
-        trials = [Trial(setting, list(fold_scores)) for setting, fold_scores in zip(settings, scores)]
-        best = max(trials, key=lambda trial: (trial.mean_score is not None, trial.mean_score or 0.0))
-        return Search(trials, best, final_trainer.fit(best.setting))
+    # No row lies in the extra fold, so the last trainer learns from all of them.
+    subsets = [training.where(fold_of_row != fold) for fold in range(folds + 1)]
+    *trainers, final_trainer = concurrently(spark, make_trainer, subsets)
+    fits = list(product(range(folds), settings))
+    models = dict(zip(fits, concurrently(spark, lambda fit: trainers[fit[0]].fit(fit[1]), fits)))
+
+    def validate(fold: int) -> list[float | None]:
+        return judge([models[fold, setting] for setting in settings], training.where(fold_of_row == fold), measure)
+
+    scores = zip(*concurrently(spark, validate, range(folds)))
+    trials = [Trial(setting, list(fold_scores)) for setting, fold_scores in zip(settings, scores)]
+    best = max(trials, key=lambda trial: (trial.mean_score is not None, trial.mean_score or 0.0))
+    return Search(trials, best, final_trainer.fit(best.setting))
 
 
 def judge(models: Sequence[Classifier], rows: DataFrame, measure: Measure) -> list[float | None]:

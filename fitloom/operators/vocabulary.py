@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.literals import array_literal
@@ -58,5 +58,9 @@ class Vocabulary:
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
-        # Vectors need at least one dimension. No term is empty, so this one always counts 0.
-        return CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="features")
+        # ``from_vocabulary`` hands the terms over one call at a time, which takes seconds. Vectors need
+        # at least one dimension, so no terms at all become one empty term, which always counts 0.
+        jvm = SparkSession.active()._jvm
+        terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self.terms))
+        vectorizer = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        return vectorizer.setInputCol("terms").setOutputCol("features")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.centres import centre_of
-from fitloom.operators.cleaning import to_numbers
 from fitloom.plans.cars.clusters import CAR_TYPES
 from fitloom.plans.cars.explore import column_profile
 from fitloom.plans.cars.prepare import CarPoints
@@ -24,14 +23,14 @@ def run_car_job(
     """
     report = report or Report()
     raw = read_input(spark, "cars", location, input_format)
-    row_count = raw.count()
+    cars = CarPoints(raw)
+    row_count = cars.statistics.row_count
     report.preview("First rows", raw)
     report.value("Rows", row_count)
     report.schema("Schema", raw)
     report.table("Raw column profiles", column_profile(raw))
-
-    cars = CarPoints.of(raw)
-    report.value("Missing horsepower values", to_numbers(raw, ["horsepower"]).where(F.isnull("horsepower")).count())
+    report.value("Missing horsepower values", row_count - cars.statistics.horsepower.count)
+    report.value("Horsepower filled in", cars.statistics.horsepower_fill)
     report.value("Cars dropped", row_count - cars.scaler.row_count)
 
     (centres,) = cars.find_centres([k])

@@ -1,4 +1,8 @@
-"""Cars as points in scaled units, shared by all clustering jobs. Repeated measurements all count."""
+"""Cars as points in scaled units, shared by all clustering jobs. Repeated measurements all count.
+
+Missing horsepower becomes the mean over all cars. A car that still lacks a measurement is dropped,
+and each measurement is divided by its sample deviation over the cars that are kept.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.centres import Centres, assign, cluster_profile
-from fitloom.operators.cleaning import column_means, fill_missing, to_numbers
+from fitloom.operators.cleaning import all_present, fill_missing, to_numbers
 from fitloom.operators.kmeans import fit_centres, with_features
+from fitloom.operators.moments import Moments, column_moments
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.sources.schemas import CAR_FEATURES
 from fitloom.sources.tables import read_table
@@ -18,33 +23,62 @@ UNMEASURED = "?"
 MEAN_COLUMNS = [f"mean_{name}" for name in CAR_FEATURES]
 
 
-def complete_cars(numbers: DataFrame, horsepower: float | None) -> DataFrame:
-    """Fill in missing horsepower, and drop the cars that still lack a measurement."""
-    return fill_missing(numbers, {"horsepower": horsepower}).dropna(subset=CAR_FEATURES)
-
-
 @dataclass(frozen=True)
-class CarPoints:
-    """The kept cars with their measurements in raw and in scaled units, and the scale between the two."""
+class CarStatistics:
+    """What filling and scaling need to know. One pass finds it, and that of two batches can be added.
 
-    rows: DataFrame
-    scaler: ColumnScaler
+    ``horsepower`` covers all cars. ``features`` covers those that lack nothing else, before filling.
+    """
+
+    row_count: int = 0
+    horsepower: Moments = Moments()
+    features: tuple[Moments, ...] = (Moments(),) * len(CAR_FEATURES)
 
     @classmethod
-    def of(cls, cars: DataFrame) -> "CarPoints":
-        """Missing horsepower becomes the mean over all cars; deviations are those of the kept ones."""
-        numbers = to_numbers(cars, CAR_FEATURES)
-        kept = complete_cars(numbers, column_means(numbers, ["horsepower"])["horsepower"])
-        scaler = ColumnScaler.fit(kept, CAR_FEATURES)
-        return cls(scaler.transform(kept), scaler)
+    def of(cls, cars: DataFrame) -> "CarStatistics":
+        can_be_filled = all_present(name for name in CAR_FEATURES if name != "horsepower")
+        candidates = [F.when(can_be_filled, F.col(name)).alias(f"kept_{name}") for name in CAR_FEATURES]
+        values = to_numbers(cars, CAR_FEATURES).select("horsepower", *candidates)
+        row_count, (horsepower, *features) = column_moments(values, values.columns)
+        return cls(row_count, horsepower, tuple(features))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "CarPoints":
-        return cls.of(read_table(spark, data_dir, "cars"))
+    def from_dict(cls, stored: dict) -> "CarStatistics":
+        features = tuple(Moments(**moments) for moments in stored["features"])
+        return cls(stored["row_count"], Moments(**stored["horsepower"]), features)
+
+    def __add__(self, other: "CarStatistics") -> "CarStatistics":
+        features = tuple(mine + theirs for mine, theirs in zip(self.features, other.features))
+        return CarStatistics(self.row_count + other.row_count, self.horsepower + other.horsepower, features)
+
+    @property
+    def horsepower_fill(self) -> float | None:
+        return self.horsepower.mean if self.horsepower.count else None
 
     @property
-    def axes(self) -> list[str]:
-        return self.scaler.scaled_names
+    def scaler(self) -> ColumnScaler:
+        """The scale of the kept cars. Filled values are all alike, so their number settles their moments."""
+        if self.horsepower_fill is None:
+            return ColumnScaler(dict.fromkeys(CAR_FEATURES, 0.0), 0)
+        kept = dict(zip(CAR_FEATURES, self.features))
+        kept_count = max(moments.count for moments in self.features)
+        kept["horsepower"] += Moments(kept_count - kept["horsepower"].count, self.horsepower_fill)
+        return ColumnScaler({name: moments.deviation for name, moments in kept.items()}, kept_count)
+
+
+class CarPoints:
+    """The kept cars as ``rows``, with their measurements in raw units and, under ``axes``, in scaled units."""
+
+    def __init__(self, cars: DataFrame, statistics: CarStatistics | None = None):
+        self.statistics = statistics or CarStatistics.of(cars)
+        self.scaler = self.statistics.scaler
+        self.axes = self.scaler.scaled_names
+        filled = fill_missing(to_numbers(cars, CAR_FEATURES), {"horsepower": self.statistics.horsepower_fill})
+        self.rows = self.scaler.transform(filled.where(all_present(CAR_FEATURES)))
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "CarPoints":
+        return cls(read_table(spark, data_dir, "cars"))
 
     @property
     def kept_cars(self) -> Column:

@@ -37,8 +37,8 @@ def run_churn_job(
     report.value("Churn values in label order", encoder.categories["churn"])
     report.preview("First feature rows", feature_table(prepared))
 
-    with BinnedForestTrainer(training_rows(prepared), FEATURES) as trainer:
-        predictions = trainer.fit().score(prepared).select(*PREDICTION_COLUMNS)
+    forest = BinnedForestTrainer(training_rows(prepared), FEATURES).fit()
+    predictions = forest.score(prepared).select(*PREDICTION_COLUMNS)
     report.table("Test confusion counts and accuracy", held_out_accuracy(predictions))
     return predictions
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import spread
+from fitloom.execution import checkpoint, spread
 from fitloom.functions.metrics import Confusion
 from fitloom.operators.binning import QuantileBins
 from fitloom.operators.centres import assign, cluster_profile
@@ -35,8 +35,8 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 def store_risk_model(cleaned: DataFrame, path: str) -> None:
     """Learn churn from the two charges of all usable rows, and store the forest with its bins."""
-    with BinnedForestTrainer(with_churn_label(usable(cleaned)), CHARGES) as trainer:
-        Journal(cleaned.sparkSession, path).append(asdict(trainer.fit()))
+    forest = BinnedForestTrainer(with_churn_label(usable(cleaned)), CHARGES).fit()
+    Journal(cleaned.sparkSession, path).append(asdict(forest))
 
 
 def load_risk_model(spark: SparkSession, path: str) -> BinnedForest:
@@ -54,7 +54,7 @@ def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report
     rows = with_split(usable(read_cleaned(spark, data_dir), AMOUNTS), "record_id")
     labelled = rows.withColumn("label", CategoryEncoder.fit(rows, ["churn"]).index("churn"))
     forest = Forest.fit(training_rows(labelled), "record_id", AMOUNTS, CATEGORIES)
-    predictions = forest.score(spread(labelled, "record_id")).select(*PREDICTION_COLUMNS)
+    predictions = checkpoint(forest.score(spread(labelled, "record_id")).select(*PREDICTION_COLUMNS))
     (report or Report()).table("Test confusion counts and accuracy", held_out_accuracy(predictions))
     return predictions
 

@@ -34,8 +34,9 @@ class PostClassifier:
 
     @classmethod
     def fit(cls, tweets: DataFrame, stop_words: list[str]) -> "PostClassifier":
-        with training_terms(labelled(tweets), stop_words) as training, TextTrainer(training, Vocabulary.fit) as trainer:
-            return cls(stop_words, trainer.fit(RIDGE))
+        with training_terms(labelled(tweets), stop_words) as training:
+            trainer = TextTrainer(training, Vocabulary.fit)
+        return cls(stop_words, trainer.fit(RIDGE))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PostClassifier":

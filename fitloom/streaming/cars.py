@@ -1,6 +1,5 @@
 """Cars as they arrive: a running profile of delivered CSV files, and cluster centres that follow the data."""
 
-import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fitloom.execution import cached
-from fitloom.functions.statistics import deviation, mean
-from fitloom.operators.centres import Centres, assign
+from fitloom.operators.centres import Centres
 from fitloom.operators.cleaning import to_numbers
 from fitloom.operators.kmeans import TOLERANCE, largest_move
 from fitloom.operators.profiling import number_profile
-from fitloom.operators.scaling import ColumnScaler
-from fitloom.plans.cars.prepare import MEAN_COLUMNS, complete_cars
+from fitloom.plans.cars.prepare import MEAN_COLUMNS, CarPoints, CarStatistics
 from fitloom.plans.cars.prototypes import Prototypes
 from fitloom.sources.csv_files import stream_fields
 from fitloom.sources.folders import Journal, job_folder
@@ -50,45 +47,15 @@ class CarFileProfile(StreamJob):
         return number_profile(lines.where(F.size("fields") == len(CAR)).select(*texts), CAR_FEATURES)
 
 
-@dataclass(frozen=True)
-class Moments:
-    """The count, mean and sum of squared deviations of the values seen so far."""
-
-    count: int = 0
-    mean: float = 0.0
-    squares: float = 0.0
-
-    @classmethod
-    def of(cls, rows: DataFrame, columns: list[str]) -> list["Moments"]:
-        summaries = rows.agg(*(F.struct(F.count(name), mean(F.col(name)), deviation(F.col(name))) for name in columns))
-        return [cls(count, centre or 0.0, spread**2 * max(count - 1, 0)) for count, centre, spread in summaries.first()]
-
-    @property
-    def deviation(self) -> float:
-        return math.sqrt(self.squares / (self.count - 1)) if self.count > 1 else 0.0
-
-    def __add__(self, other: "Moments") -> "Moments":
-        if not (self.count and other.count):
-            return self if self.count else other
-        count, gap = self.count + other.count, other.mean - self.mean
-        between = gap**2 * self.count * other.count / count
-        return Moments(count, self.mean + gap * other.count / count, self.squares + other.squares + between)
-
-
 @dataclass(frozen=True)
 class CarTypes:
-    """What is known after some batches. Centres are in raw units, so they survive a change of scale."""
+    """What is known after a batch. Centres are in raw units, so they survive a change of scale."""
 
-    horsepower: Moments
-    features: list[Moments]
+    batch_id: int
+    statistics: CarStatistics
     members: list[int]
     centres: Centres
 
-    @property
-    def scaler(self) -> ColumnScaler:
-        deviations = {name: moments.deviation for name, moments in zip(CAR_FEATURES, self.features)}
-        return ColumnScaler(deviations, self.features[0].count)
-
 
 class RunningCarTypes(StreamJob):
     """Incremental k-means: each centre is the mean of all cars assigned to it so far.
@@ -109,47 +76,41 @@ class RunningCarTypes(StreamJob):
 
     def result(self) -> DataFrame:
         """Per prototype: its ``members`` so far, the ``centre`` in scaled units and the same in raw units."""
-        known = self._known(self.journal.latest())
+        known = self._known()
         table = [
-            (prototype_id, members, known.scaler.scale_point(centre), *centre)
+            (prototype_id, members, known.statistics.scaler.scale_point(centre), *centre)
             for prototype_id, members, centre in zip(self.prototypes.ids, known.members, known.centres)
         ]
         columns = {"prototype_id": "bigint", "members": "bigint", "centre": "array<double>"}
         return local_table(self.spark, table, ddl(columns | dict.fromkeys(MEAN_COLUMNS, "double")))
 
-    def _known(self, entry: dict | None) -> CarTypes:
-        if entry is None:
-            start = self.prototypes.points
-            return CarTypes(Moments(), [Moments()] * len(CAR_FEATURES), [0] * len(start), start)
-        features = [Moments(**moments) for moments in entry["features"]]
-        return CarTypes(Moments(**entry["horsepower"]), features, entry["members"], entry["centres"])
+    def _known(self) -> CarTypes:
+        stored, start = self.journal.latest(), self.prototypes.points
+        if stored is None:
+            return CarTypes(-1, CarStatistics(), [0] * len(start), start)
+        return CarTypes(**stored | {"statistics": CarStatistics.from_dict(stored["statistics"])})
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        entry = self.journal.latest()
-        if entry is not None and entry["batch_id"] >= batch_id:
-            return
-        known = self._known(entry)
-        with cached(batch) as numbers:
-            horsepower = known.horsepower + Moments.of(numbers, ["horsepower"])[0]
-            cars = complete_cars(numbers, horsepower.mean if horsepower.count else None)
-            features = [old + new for old, new in zip(known.features, Moments.of(cars, CAR_FEATURES))]
-            updated = self._with_cars(CarTypes(horsepower, features, known.members, known.centres), cars)
-        self.journal.append({"batch_id": batch_id, **asdict(updated)})
-
-    def _with_cars(self, known: CarTypes, cars: DataFrame) -> CarTypes:
-        scaler = known.scaler
-        points, scaled = scaler.transform(cars), [scaler.scale_point(centre) for centre in known.centres]
+        known = self._known()
+        if known.batch_id < batch_id:
+            with cached(batch) as arrived:
+                cars = CarPoints(arrived, known.statistics + CarStatistics.of(arrived))
+                members, centres = self._moved(known, cars)
+            self.journal.append(asdict(CarTypes(batch_id, cars.statistics, members, centres)))
+
+    def _moved(self, known: CarTypes, cars: CarPoints) -> tuple[list[int], Centres]:
+        scaled = [cars.scaler.scale_point(centre) for centre in known.centres]
         for _ in range(self.passes):
             members, centres = list(known.members), list(known.centres)
-            clusters = assign(points, scaler.scaled_names, scaled).groupBy("cluster")
-            for cluster, arrived, means in clusters.agg(F.count("*"), F.array(*map(F.avg, CAR_FEATURES))).collect():
+            clusters = cars.assign(scaled).groupBy("cluster").agg(F.count("*"), F.array(*map(F.avg, CAR_FEATURES)))
+            for cluster, arrived, means in clusters.collect():
                 members[cluster] += arrived
                 share = arrived / members[cluster]
                 centres[cluster] = [old + share * (new - old) for old, new in zip(centres[cluster], means)]
-            previous, scaled = scaled, [scaler.scale_point(centre) for centre in centres]
+            previous, scaled = scaled, [cars.scaler.scale_point(centre) for centre in centres]
             if largest_move(previous, scaled) <= TOLERANCE:
                 break
-        return CarTypes(known.horsepower, known.features, members, centres)
+        return members, centres
 
 
 def profile_car_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
