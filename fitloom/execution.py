@@ -1,7 +1,7 @@
 """How work is laid out on the cluster: partitioning, reuse of results and concurrent jobs."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fitloom.sources.folders import shared_folder
+from fitloom.sources.folders import job_folder, shared_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +33,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as Parquet. The partitioning is lost, but many rows are smaller and faster to read."""
+    folder = job_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for repeated passes. Blocks that get lost are computed again."""
@@ -60,13 +67,13 @@ def training_tasks(row_count: int, rows_per_task: int) -> int:
     return math.ceil(max(1, worthwhile, row_count / rows_per_task))
 
 
-def in_training_order(rows: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Arrange rows by their unique key in a way that depends on nothing but the rows.
+def in_training_order(rows: DataFrame, key: str, tasks: int, near: Sequence[str] = ()) -> DataFrame:
+    """Deal rows to tasks by their unique key, and sort each task's share by ``near`` and then the key.
 
     Spark ML draws its random numbers by partition and position, so a seed alone does not fix a
     model. With this layout neither the input files, the cluster's size nor a retried task changes it.
     """
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(tasks, key).sortWithinPartitions(*near, key)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

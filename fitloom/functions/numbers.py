@@ -21,10 +21,16 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def spells_decimal(text: Column) -> Column:
+    """Whether the text is a decimal number, with optional sign, exponent and outer spaces."""
+    # All that a number can start with sorts before the colon, which spares words the pattern.
+    return (text < ":") & text.rlike(DECIMAL_PATTERN)
+
+
 def parse_decimal(text: Column) -> Column:
-    """The double that the text spells, with optional sign, exponent and outer spaces."""
+    """The finite double that the text spells as a decimal number."""
     value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(value), value)
+    return F.when(spells_decimal(text) & is_finite(value), value)
 
 
 def parse_integer(text: Column, integer_type: str = "int") -> Column:

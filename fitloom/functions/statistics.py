@@ -7,6 +7,8 @@ of 1e-17 instead of 0. Dividing by that is ruinous, so constancy is read from th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fitloom.functions.numbers import is_finite
+
 
 def varies(values: Column) -> Column:
     """Whether the group holds at least two different values."""
@@ -19,8 +21,8 @@ def mean(values: Column) -> Column:
 
 
 def deviation(values: Column) -> Column:
-    """The sample deviation; exactly 0 for constant values, a single value or none."""
-    return F.when(varies(values), F.stddev_samp(values)).otherwise(0.0)
+    """The sample deviation; exactly 0 for constant values, and where it is undefined or overflows."""
+    return F.when(varies(values) & is_finite(F.stddev_samp(values)), F.stddev_samp(values)).otherwise(0.0)
 
 
 def correlation(left: Column, right: Column) -> Column:

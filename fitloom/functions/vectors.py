@@ -1,14 +1,12 @@
 """Distances and dot products between rows and fixed points, such as centres and model weights."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.literals import array_literal, sql_name
 
-_SPARSE = 0
-
 
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of doubles; 0 for an empty one."""
@@ -21,17 +19,15 @@ def column_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def vector_distance(vector: Column, point: Sequence[float]) -> Column:
-    """Squared Euclidean distance from an ML vector to a point. A sparse vector costs only its entries."""
-    parts, coordinates = F.unwrap_udt(vector), array_literal(point, "double")
-    dense = array_sum(F.zip_with(parts["values"], coordinates, lambda x, c: (x - c) * (x - c)))
-    sparse = _sum_over_entries(parts, coordinates, lambda x, c: x * (x - 2 * c)) + sum(c * c for c in point)
-    return F.when(parts["type"] == _SPARSE, F.greatest(sparse, F.lit(0.0))).otherwise(dense)
+def array_distance(left: Column, right: Column) -> Column:
+    """Squared Euclidean distance between two arrays of one length."""
+    return array_sum(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
 
 
 def sparse_dot(vector: Column, weights: Sequence[float]) -> Column:
-    """Dot product of a sparse ML vector with fixed weights."""
-    return _sum_over_entries(F.unwrap_udt(vector), array_literal(weights, "double"), lambda x, w: x * w)
+    """Dot product of a sparse ML vector with fixed weights. It costs only the vector's entries."""
+    parts, fixed = F.unwrap_udt(vector), array_literal(weights, "double")
+    return array_sum(F.zip_with(parts["values"], parts["indices"], lambda x, index: x * fixed[index]))
 
 
 def sparse_entries(vector: Column) -> Column:
@@ -43,7 +39,3 @@ def sparse_entries(vector: Column) -> Column:
 def vector_sum(vector: Column) -> Column:
     """The sum of an ML vector's coordinates."""
     return array_sum(F.unwrap_udt(vector)["values"])
-
-
-def _sum_over_entries(parts: Column, fixed: Column, term: Callable[[Column, Column], Column]) -> Column:
-    return array_sum(F.zip_with(parts["values"], parts["indices"], lambda x, index: term(x, fixed[index])))

@@ -1,12 +1,13 @@
 """Cutting number columns into bins with about equally many rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.literals import sql_name
 from fitloom.operators.ordered import running_totals
 
 
@@ -43,8 +44,10 @@ class QuantileBins:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each column's bin, from 0, under ``bin_names``. Null stays null."""
-        bins = []
-        for name, edges in self.edges.items():
-            passed = [f"int({sql_name(name)} > {edge!r}D)" for edge in edges]
-            bins.append(F.when(F.isnotnull(name), F.expr(" + ".join(["0", *passed]))))
-        return rows.withColumns(dict(zip(self.bin_names, bins)))
+        for (name, edges), bin_name in zip(self.edges.items(), self.bin_names):
+            if edges:
+                splits = [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
+                rows = Bucketizer(splits=splits, inputCol=name, outputCol=bin_name).transform(rows)
+            # The cast also drops Bucketizer's mark that would make trees take the bins as unordered.
+            rows = rows.withColumn(bin_name, F.col(bin_name).cast("int") if edges else F.when(F.isnotnull(name), 0))
+        return rows

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.execution import cached, concurrently
 from fitloom.functions.literals import array_literal
-from fitloom.functions.vectors import column_distance, vector_distance
+from fitloom.functions.vectors import column_distance
 from fitloom.sources.tables import local_table
 
 Centres = list[list[float]]
@@ -28,12 +29,10 @@ class ClusterTotals:
 
 def assign(points: DataFrame, columns: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre's number as ``cluster``, ties to the lowest, and the ``squared_distance``."""
-    return _with_nearest(points, [column_distance(columns, centre) for centre in centres])
-
-
-def assign_vectors(points: DataFrame, centres: Centres) -> DataFrame:
-    """Like ``assign``, for rows with a dense or sparse ML vector in ``features``."""
-    return _with_nearest(points, [vector_distance(F.col("features"), centre) for centre in centres])
+    distances = F.array(*(column_distance(columns, centre) for centre in centres)).cast("array<double>")
+    shortest = F.array_min("_distances")
+    nearest = {"cluster": (F.array_position("_distances", shortest) - 1).cast("int"), "squared_distance": shortest}
+    return points.withColumn("_distances", distances).withColumns(nearest).drop("_distances")
 
 
 def centre_of(cluster: Column, centres: Centres) -> Column:
@@ -50,11 +49,13 @@ def cluster_totals(points: DataFrame, columns: Sequence[str], centres: Centres)
 
 
 def clustering_costs(points: DataFrame, columns: Sequence[str], candidates: Sequence[Centres]) -> list[float]:
-    """The within-cluster sum of squares under each set of centres, from one pass."""
-    names = [f"_cost_{place}" for place in range(len(candidates))]
-    for name, centres in zip(names, candidates):
-        points = assign(points, columns, centres).withColumnRenamed("squared_distance", name)
-    return [cost or 0.0 for cost in points.agg(*map(F.sum, names)).first()]
+    """The within-cluster sum of squares under each set of centres."""
+    with cached(points.select(*columns)) as coordinates:
+
+        def cost(centres: Centres) -> float:
+            return assign(coordinates, columns, centres).agg(F.sum("squared_distance")).first()[0] or 0.0
+
+        return concurrently(points.sparkSession, cost, candidates)
 
 
 def cluster_profile(assigned: DataFrame, centres: Centres, measures: Sequence[Column] = ()) -> DataFrame:
@@ -105,10 +106,3 @@ def silhouettes(points: DataFrame, columns: Sequence[str], centres: Centres) ->
         ratio = F.try_divide(F.col("_other") - F.col("_own"), F.greatest("_own", "_other"))
         silhouette = F.coalesce(ratio, F.lit(0.0))
     return assigned.groupBy("cluster").agg(F.count("*").alias("members"), F.avg(silhouette).alias("silhouette"))
-
-
-def _with_nearest(points: DataFrame, distances: Sequence[Column]) -> DataFrame:
-    measured = points.withColumn("_distances", F.array(*distances).cast("array<double>"))
-    shortest = F.array_min("_distances")
-    cluster = (F.array_position("_distances", shortest) - 1).cast("int")
-    return measured.withColumns({"cluster": cluster, "squared_distance": shortest}).drop("_distances")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.delimited import is_blank, split_fields, without_byte_order_mark, without_carriage_return
-from fitloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
+from fitloom.functions.numbers import INTEGER_PATTERN, spells_decimal
 from fitloom.sources.schemas import CsvLayout
 
 FILE = ("dataset", "file_name")
@@ -82,7 +82,7 @@ def _with_kind(lines: DataFrame, layouts: Mapping[str, CsvLayout]) -> DataFrame:
 
 def _type_number(field: Column) -> Column:
     """The place in ``TYPES`` of the narrowest type that fits a non-empty field."""
-    whole = field.try_cast("decimal(38,0)")
-    integer = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.between(-(2**63), 2**63 - 1), 1).otherwise(2)
-    is_double = field.rlike(DECIMAL_PATTERN) | field.isin(*NON_FINITE_SPELLINGS)
-    return F.when(~is_double, 3).when(field.rlike(INTEGER_PATTERN), integer).otherwise(2)
+    whole = field.try_cast("bigint")
+    integer = F.when(whole.isNull(), 2).when(whole.between(-(2**31), 2**31 - 1), 0).otherwise(1)
+    number = F.when(field.rlike(INTEGER_PATTERN), integer).otherwise(2)
+    return F.when(spells_decimal(field), number).when(field.isin(*NON_FINITE_SPELLINGS), 2).otherwise(3)

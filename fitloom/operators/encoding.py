@@ -51,15 +51,18 @@ class CategoryEncoder:
                 categories[row.column_name].append(row.category)
         return cls(categories)
 
+    def position(self, name: str) -> Column:
+        """The value's place among the categories, from 1; 0 if it was not learnt."""
+        known = self.categories[name]
+        found = F.array_position(array_literal(known, "string"), F.col(name).cast("string"))
+        return F.coalesce(found, F.lit(known.index(None) + 1 if None in known else 0))
+
     def index(self, name: str) -> Column:
-        """The value's index, or null if it was not learnt."""
-        known, value = self.categories[name], F.col(name).cast("string")
-        position = F.array_position(array_literal(known, "string"), value).cast("int")
-        index = F.when(position > 0, position - 1)
-        return index.when(value.isNull(), known.index(None)) if None in known else index
+        """The value's index, from 0; null if it was not learnt."""
+        return F.get(array_literal([None, *range(len(self.categories[name]))], "int"), self.position(name))
 
     def one_hot(self, name: str) -> Column:
         """Indicators for all categories but the last, which is all zeros; null where the index is."""
-        width, index = max(len(self.categories[name]) - 1, 0), self.index(name)
-        with_last = F.array_insert(F.array_repeat(F.lit(0.0), width), index + 1, F.lit(1.0))
-        return F.slice(with_last, 1, width)
+        width = max(len(self.categories[name]) - 1, 0)
+        lone_one = array_literal([0.0] * width + [1.0] + [0.0] * width, "double")
+        return F.slice(lone_one, width + 1 - self.index(name), width)

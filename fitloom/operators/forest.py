@@ -66,8 +66,9 @@ class Forest(Classifier):
         inputs = _model_inputs(attributes, encoder)
         examples = training.withColumns(inputs).select(key, "label", *inputs)
         bins = max([BINS, *map(len, encoder.categories.values())])
-        ordered = checkpoint(in_training_order(examples, key, training_tasks(row_count, ROWS_PER_TASK)))
-        return cls(attributes, encoder, _grow(ordered, list(inputs), size, maxBins=bins), row_count)
+        # Similar rows take the same paths through the trees, and are a quarter faster when they lie together.
+        ordered = in_training_order(examples, key, training_tasks(row_count, ROWS_PER_TASK), near=list(inputs))
+        return cls(attributes, encoder, _grow(checkpoint(ordered), list(inputs), size, maxBins=bins), row_count)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         if self.model is None:
@@ -164,7 +165,7 @@ def _model_inputs(attributes: Sequence[str], encoder: CategoryEncoder) -> dict[s
     def value(name: str) -> Column:
         if name not in encoder.categories:
             return F.col(name)
-        index, levels = F.coalesce(encoder.index(name), F.lit(0)), len(encoder.categories[name])
+        index, levels = F.greatest(encoder.position(name) - 1, F.lit(0)), len(encoder.categories[name])
         return _nominal(index, f"_input_{name}", levels) if levels > 1 else index
 
     return {f"_input_{name}": value(name) for name in attributes}

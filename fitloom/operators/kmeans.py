@@ -2,15 +2,17 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.execution import cached, concurrently, in_training_order, training_tasks
-from fitloom.operators.centres import Centres, ClusterTotals, cluster_totals
+from fitloom.functions.literals import array_literal
+from fitloom.functions.vectors import array_distance
+from fitloom.operators.centres import Centres, ClusterTotals, centre_of, cluster_totals
 from fitloom.operators.splitting import SEED
 from fitloom.sources.folders import Journal
 
@@ -21,25 +23,43 @@ ROWS_PER_TASK = 1_000_000
 SEEDING_PASSES = (2, 8, 32)
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """Centres that k-means found. ``numbers`` has the place among them of each of the model's own clusters."""
+
+    centres: Centres
+    model: KMeansModel | None
+    numbers: list[int | None]
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add ``cluster`` and ``squared_distance`` to the rows that were clustered, by their ``features``."""
+        if self.model is None:
+            numbered = points.withColumn("cluster", F.lit(None).cast("int"))
+        else:
+            number = array_literal(self.numbers, "int")[F.col("cluster")]
+            numbered = self.model.transform(points).withColumn("cluster", number)
+        distance = array_distance(vector_to_array(F.col("features")), centre_of(F.col("cluster"), self.centres))
+        return numbered.withColumn("squared_distance", distance)
+
+
 def with_features(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``features``, the dense ML vector of the number columns."""
     return points.withColumn("features", array_to_vector(F.array(*columns)))
 
 
-def fit_centres(
+def fit_clusterings(
     points: DataFrame, key: str, row_count: int, ks: Sequence[int], sort_axis: int = 0, sparse: bool = False
-) -> list[Centres]:
-    """The centres of the ``features`` vectors for each k, ascending in the coordinate ``sort_axis``.
+) -> list[Clustering]:
+    """Cluster the ``features`` vectors for each k, numbering the centres by their coordinate ``sort_axis``.
 
     The same rows always give the same clusters. There are fewer than k centres only if there are
     fewer distinct vectors. All fits share one cached copy of the vectors and run side by side.
     """
     if row_count == 0:
-        return [[] for _ in ks]
+        return [Clustering([], None, []) for _ in ks]
     ordered = in_training_order(points.select(key, "features"), key, training_tasks(row_count, ROWS_PER_TASK))
     with cached(ordered.select("features").withMetadata("features", {})) as vectors:
-        found = concurrently(points.sparkSession, lambda k: _fit(vectors, k, "row" if sparse else "block"), ks)
-    return [sorted(centres, key=lambda centre: (centre[sort_axis], centre)) for centres in found]
+        return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis, sparse), ks)
 
 
 def refine_centres(
@@ -78,12 +98,14 @@ def largest_move(before: Centres, after: Centres) -> float:
     return max(map(math.dist, before, after), default=0.0)
 
 
-def _fit(vectors: DataFrame, k: int, solver: str) -> Centres:
+def _fit(vectors: DataFrame, k: int, sort_axis: int, sparse: bool) -> Clustering:
+    kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED, predictionCol="cluster")
     for passes in SEEDING_PASSES:
-        kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, initSteps=passes, seed=SEED, solver=solver)
-        model = kmeans.fit(vectors)
-        sizes = model.summary.clusterSizes
-        centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size > 0]
-        if len(centres) == k or model.summary.trainingCost < 1e-9:
+        model = kmeans.setInitSteps(passes).setSolver("row" if sparse else "block").fit(vectors)
+        used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size > 0]
+        if len(used) == k or model.summary.trainingCost < 1e-9:
             break
-    return centres
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    used.sort(key=lambda cluster: (centres[cluster][sort_axis], centres[cluster]))
+    numbers = [used.index(cluster) if cluster in used else None for cluster in range(k)]
+    return Clustering([centres[cluster] for cluster in used], model, numbers)

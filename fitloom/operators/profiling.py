@@ -1,14 +1,16 @@
-"""Column profiles. Each takes one pass, however many columns it covers, and returns a row per column."""
+"""Column profiles. Each reads a column once, whatever it measures, and returns a row per column."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.literals import sql_name
+from fitloom.functions.literals import array_literal, sql_name
 from fitloom.functions.statistics import correlation
 from fitloom.operators.cleaning import as_number, is_text, to_numbers
+from fitloom.sources.tables import local_table
 
 # 2^15 registers give a standard error of 0.6% in 16 KB per column.
 DISTINCT_SKETCH_BITS = 15
@@ -63,37 +65,37 @@ def raw_profile(rows: DataFrame, columns: Sequence[str], sentinel: str) -> DataF
     ``n`` counts non-null values, ``numbers`` those that are or spell a finite number, and
     ``sentinels`` those equal to the given text. Text ranges are in code point order.
     """
-    numbers = {f"_number_{position}": as_number(rows, name) for position, name in enumerate(columns)}
-    summaries = []
-    for name, number in zip(columns, numbers):
+
+    def profile(name: str) -> DataFrame:
         text = F.col(name) if is_text(rows, name) else F.lit(None).cast("string")
-        summaries.append(
-            [
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("n"),
-                F.count_if(text == sentinel).alias("sentinels"),
-                *_moments(number, count_name="numbers"),
-                F.min(text).alias("min_text"),
-                F.max(text).alias("max_text"),
-            ]
+        values = rows.select(F.isnotnull(name).alias("given"), text.alias("text"), as_number(rows, name).alias("number"))
+        return values.agg(
+            F.lit(name).alias("column_name"),
+            F.count_if("given").alias("n"),
+            F.count_if(F.col("text") == sentinel).alias("sentinels"),
+            *_moments("number", count_name="numbers"),
+            F.min("text").alias("min_text"),
+            F.max("text").alias("max_text"),
         )
-    return _summarise(rows.withColumns(numbers), summaries)
+
+    # One aggregate over all columns is too wide for code generation. Each of these reads only its own column.
+    return reduce(DataFrame.union, map(profile, columns))
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every two columns, each pair over the rows where both are finite numbers."""
-    summaries = []
-    for first, second in combinations(columns, 2):
-        left, right = F.nvl2(second, first, F.lit(None)), F.nvl2(first, second, F.lit(None))
-        summaries.append(
-            [
-                F.lit(first).alias("feature_a"),
-                F.lit(second).alias("feature_b"),
-                F.count(left).alias("n"),
-                correlation(left, right).alias("correlation"),
-            ]
-        )
-    return _summarise(to_numbers(rows, columns), summaries)
+    """Pearson correlation of every two columns, each pair over the rows where both are finite numbers.
+
+    The pairs are groups of one narrow aggregate, which stays within what Spark compiles to fast code.
+    """
+    pairs = list(combinations(columns, 2))
+    paired = [F.struct(F.lit(pair), F.col(a).alias("left"), F.col(b).alias("right")) for pair, (a, b) in enumerate(pairs)]
+    values = to_numbers(rows, columns).select(F.inline(F.array(*paired)).alias("pair", "left", "right")).dropna()
+    every_pair = local_table(rows.sparkSession, [(pair,) for pair in range(len(pairs))], "pair int")
+
+    measures = [F.count("left").alias("n"), correlation(F.col("left"), F.col("right")).alias("correlation")]
+    measured = values.unionByName(every_pair, allowMissingColumns=True).groupBy("pair").agg(*measures)
+    names = array_literal(pairs, "array<string>")[F.col("pair")]
+    return measured.select(names[0].alias("feature_a"), names[1].alias("feature_b"), "n", "correlation")
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

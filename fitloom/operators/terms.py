@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import checkpoint
+from fitloom.execution import staged
 from fitloom.functions.text import inverse_document_frequency, tokens, words_except
 from fitloom.operators.lookup import lookup_join
 from fitloom.operators.ordered import top_per_group
@@ -56,10 +56,10 @@ def top_terms_per_group(
     over as many tasks as it has terms.
     """
     used = documents.select(group, F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
-    usage = checkpoint(used.groupBy(group, "term").agg(F.count("*").alias("n")))
+    usage = staged(used.groupBy(group, "term").agg(F.count("*").alias("n")))
     holders = usage.groupBy("term").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_groups)
 
     weight = F.col("n") * inverse_document_frequency(F.col("holders"), F.lit(group_count).cast("bigint"))
-    weighted = lookup_join(usage, checkpoint(holders), "term").select(group, "term", "n", weight.alias("weight"))
+    weighted = lookup_join(usage, staged(holders), "term").select(group, "term", "n", weight.alias("weight"))
     ranked = top_per_group(weighted, [group], [F.desc("weight"), F.asc("term")], count, "term_rank")
     return ranked.select(group, "term_rank", "term", "n", "weight")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.centres import Centres, assign, cluster_profile
 from fitloom.operators.cleaning import all_present, fill_missing, to_numbers
-from fitloom.operators.kmeans import fit_centres, with_features
+from fitloom.operators.kmeans import fit_clusterings, with_features
 from fitloom.operators.moments import Moments, column_moments
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.sources.schemas import CAR_FEATURES
@@ -86,8 +86,8 @@ class CarPoints:
 
     def find_centres(self, ks: Sequence[int]) -> list[Centres]:
         """The k-means centres for each k, from the lightest type of car to the heaviest."""
-        vectors = with_features(self.rows, self.axes)
-        return fit_centres(vectors, "car_id", self.scaler.row_count, ks, sort_axis=CAR_FEATURES.index("weight"))
+        vectors, weight = with_features(self.rows, self.axes), CAR_FEATURES.index("weight")
+        return [fit.centres for fit in fit_clusterings(vectors, "car_id", self.scaler.row_count, ks, sort_axis=weight)]
 
     def assign(self, centres: Centres) -> DataFrame:
         return assign(self.rows, self.axes, centres)

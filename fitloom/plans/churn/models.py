@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import checkpoint, spread
+from fitloom.execution import spread, staged
 from fitloom.functions.metrics import Confusion
 from fitloom.operators.binning import QuantileBins
 from fitloom.operators.centres import assign, cluster_profile
@@ -14,7 +14,7 @@ from fitloom.operators.cleaning import to_numbers
 from fitloom.operators.encoding import CategoryEncoder
 from fitloom.operators.evaluation import accuracy_table, confusion_cells
 from fitloom.operators.forest import BinnedForest, BinnedForestTrainer, Forest, ForestSize
-from fitloom.operators.kmeans import fit_centres, with_features
+from fitloom.operators.kmeans import fit_clusterings, with_features
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.operators.splitting import held_out_rows, training_rows, with_folds, with_split
 from fitloom.operators.tuning import grid_search, judge
@@ -54,7 +54,8 @@ def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report
     rows = with_split(usable(read_cleaned(spark, data_dir), AMOUNTS), "record_id")
     labelled = rows.withColumn("label", CategoryEncoder.fit(rows, ["churn"]).index("churn"))
     forest = Forest.fit(training_rows(labelled), "record_id", AMOUNTS, CATEGORIES)
-    predictions = checkpoint(forest.score(spread(labelled, "record_id")).select(*PREDICTION_COLUMNS))
+    alike_together = spread(labelled, "record_id").sortWithinPartitions(*AMOUNTS)
+    predictions = staged(forest.score(alike_together).select(*PREDICTION_COLUMNS))
     (report or Report()).table("Test confusion counts and accuracy", held_out_accuracy(predictions))
     return predictions
 
@@ -101,7 +102,8 @@ def churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable(read_cleaned(spark, data_dir), AMOUNTS)
     scaler = ColumnScaler.fit(rows, AMOUNTS)
     points = scaler.transform(rows)
-    (centres,) = fit_centres(with_features(points, scaler.scaled_names), "record_id", scaler.row_count, [SEGMENTS])
+    vectors = with_features(points, scaler.scaled_names)
+    centres = fit_clusterings(vectors, "record_id", scaler.row_count, [SEGMENTS])[0].centres
 
     churned = F.count_if(F.col("churn") == "Yes").alias("churned")
     profile = cluster_profile(assign(points, scaler.scaled_names, centres), centres, [churned]).fillna(0, ["churned"])

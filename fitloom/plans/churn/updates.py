@@ -12,7 +12,7 @@ from fitloom.operators.ordered import latest_per_key
 from fitloom.plans.churn.prepare import CHARGES
 from fitloom.sources.folders import job_folder
 from fitloom.sources.schemas import CUSTOMER
-from fitloom.sources.stored import StoredTable, UpsertTable
+from fitloom.sources.stored import KeyedTable, StoredTable
 from fitloom.sources.tables import read_table
 
 # A customer's state with the highest of these wins. Extract rows lack the first two, so any update beats them.
@@ -39,7 +39,7 @@ class CustomerTable:
     """The stored table of current customer states, with all attributes and charges as numbers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, current_states)
+        self._table = KeyedTable(spark, path, current_states)
 
     def start_from(self, subscribers: DataFrame) -> None:
         """Load the extract, unless the table exists already."""
@@ -61,7 +61,7 @@ class CustomerTable:
                 start, end = (period_start(F.lit(bound), period) for bound in (number, number + 1))
                 delivery = updates.where((received >= start) & (received < end))
                 taken[str(number)] = content
-                self._table.upsert(self._changes(delivery, is_new=True), deliveries=taken)
+                self._table.append(self._changes(delivery, is_new=True), deliveries=taken)
 
     def read(self) -> DataFrame:
         return self._table.read()

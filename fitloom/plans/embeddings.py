@@ -4,9 +4,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.execution import spread
 from fitloom.functions.numbers import is_finite
-from fitloom.operators.centres import assign_vectors, cluster_profile
-from fitloom.operators.kmeans import fit_centres
+from fitloom.operators.centres import cluster_profile
+from fitloom.operators.kmeans import fit_clusterings
 from fitloom.operators.scaling import ArrayScaler
 from fitloom.report import Report
 from fitloom.sources.tables import read_table
@@ -19,9 +20,10 @@ def embedding_kmeans(
     is_complete = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
     kept = read_table(spark, data_dir, "embeddings").where(is_complete)
     scaler = ArrayScaler.fit(kept, "embedding")
-    points = kept.select("vec_id", array_to_vector(scaler.scaled("embedding")).alias("features"))
+    points = spread(kept, "vec_id").select("vec_id", array_to_vector(scaler.scaled("embedding")).alias("features"))
 
-    (centres,) = fit_centres(points, "vec_id", scaler.row_count, [k])
-    assigned = assign_vectors(points, centres).select("vec_id", "cluster", "squared_distance")
-    (report or Report()).table("Cluster sizes and centres", cluster_profile(assigned, centres).orderBy("cluster"))
+    (clustering,) = fit_clusterings(points, "vec_id", scaler.row_count, [k])
+    assigned = clustering.assign(points).select("vec_id", "cluster", "squared_distance")
+    profile = cluster_profile(assigned, clustering.centres)
+    (report or Report()).table("Cluster sizes and centres", profile.orderBy("cluster"))
     return assigned

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from fitloom.execution import cached, checkpoint, concurrently, in_training_order, training_tasks
 from fitloom.functions.metrics import Confusion
 from fitloom.functions.vectors import vector_sum
-from fitloom.operators.centres import assign_vectors
 from fitloom.operators.hashing import fit_hashed_tfidf
-from fitloom.operators.kmeans import fit_centres
+from fitloom.operators.kmeans import fit_clusterings
 from fitloom.operators.logistic import Penalty, TextTrainer
 from fitloom.operators.splitting import held_out_rows, training_rows
 from fitloom.operators.terms import with_terms
@@ -80,8 +79,8 @@ def tweet_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     known_terms = vector_sum(F.col("counts")).cast("bigint").alias("known_terms")
     points = checkpoint(unit.select("tweet_id", known_terms, "features")).where(vector_sum(F.col("features")) > 0)
 
-    (centres,) = fit_centres(points, "tweet_id", points.count(), [TOPICS], sparse=True)
-    return assign_vectors(points, centres).select("tweet_id", "known_terms", "cluster")
+    (topics,) = fit_clusterings(points, "tweet_id", points.count(), [TOPICS], sparse=True)
+    return topics.assign(points).select("tweet_id", "known_terms", "cluster")
 
 
 def _search_table(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,22 +51,18 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._file_system, self._folder = _locate(spark, path)
+        self._length = len(self._file_system.globStatus(self._folder.suffix("/[0-9]*.json")) or [])
 
     def append(self, entry: dict[str, Any]) -> None:
-        files = self._files()
-        number = int(files[len(files) - 1].getPath().getName().removesuffix(".json")) + 1 if files else 0
         draft = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
-        try:
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
-        if not self._file_system.rename(draft, self._folder.suffix(f"/{number:012d}.json")):
-            raise OSError(f"Could not add entry {number} to {self._folder}; is another job writing there?")
+        if not self._file_system.rename(draft, self._file(self._count())):
+            raise OSError(f"Could not add an entry to {self._folder}; is another job writing there?")
 
     def latest(self) -> dict[str, Any] | None:
-        files = self._files()
-        return self._read(files[len(files) - 1]) if files else None
+        count = self._count()
+        return self._read(count - 1) if count else None
 
     def require_latest(self) -> dict[str, Any]:
         entry = self.latest()
@@ -74,18 +71,20 @@ class Journal:
         return entry
 
     def entries(self) -> list[dict[str, Any]]:
-        return [self._read(file) for file in self._files()]
+        return [self._read(number) for number in range(self._count())]
 
-    def _files(self):
-        """The entries' files, sorted by name."""
-        return self._file_system.globStatus(self._folder.suffix("/[0-9]*.json")) or []
+    def _count(self) -> int:
+        """Looks only past the entries known already, so a long-running job never lists the folder again."""
+        while self._file_system.exists(self._file(self._length)):
+            self._length += 1
+        return self._length
 
-    def _read(self, file) -> dict[str, Any]:
-        stream = self._file_system.open(file.getPath())
-        try:
+    def _file(self, number: int):
+        return self._folder.suffix(f"/{number:012d}.json")
+
+    def _read(self, number: int) -> dict[str, Any]:
+        with closing(self._file_system.open(self._file(number))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.sources.folders import Journal, folder_bytes
 
-Merge = Callable[[DataFrame], DataFrame]
+MAX_PARTS = 16
 
 
 class StoredTable:
@@ -20,9 +20,10 @@ class StoredTable:
     carry a few ``notes``, for instance to tell a restarted job how far the table has got.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
         self.spark = spark
         self.path = path
+        self._max_parts = max_parts
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -44,7 +45,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         entry = self._journal.require_latest()
-        return self._scan(entry["parts"], entry["schema"])
+        return self._combine(entry["parts"], entry["schema"])
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make these rows the table's content, and return them as read back from storage."""
@@ -52,6 +53,18 @@ class StoredTable:
         self._journal.append({"parts": parts, "schema": schema, "notes": notes})
         return self._scan(parts, schema)
 
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows as one more part. Beyond ``max_parts``, the later parts are folded into one."""
+        entry, schema = self._journal.latest(), rows.schema.jsonValue()
+        parts = [*(entry["parts"] if entry else []), self._write(rows)]
+        if len(parts) > self._max_parts:
+            # An old part is rewritten only when the later ones outweigh it, so small additions
+            # to a large table do not keep copying it.
+            sizes = [part["bytes"] for part in parts]
+            kept = next((i for i in range(len(parts) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(parts) - 2)
+            parts = [*parts[:kept], self._write(self._combine(parts[kept:], schema))]
+        self._journal.append({"parts": parts, "schema": schema, "notes": notes})
+
     def _write(self, rows: DataFrame) -> dict[str, Any]:
         name = f"rows-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{name}")
@@ -63,38 +76,29 @@ class StoredTable:
     def _scan(self, parts: list[dict], schema: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*self._paths(parts))
 
+    def _combine(self, parts: list[dict], schema: dict) -> DataFrame:
+        return self._scan(parts, schema)
+
 
-class UpsertTable(StoredTable):
-    """A stored table with one row per key, where an upsert writes only the changed rows.
+class KeyedTable(StoredTable):
+    """A stored table with one row per key, where a change writes only the keys it touches.
 
-    ``merge`` reduces any mix of old and new rows to one per key. It must give the same result
-    whatever their order and however often a row is repeated; then an upsert can be replayed
-    freely. Reading applies it to the stored changes, which are folded together once they
-    are spread over more than ``max_parts`` folders.
+    Every write must hold at most one row per key. ``merge`` reduces the rows of several writes to
+    one per key again, whatever their order: by taking the latest, which makes ``append`` an upsert,
+    or by adding them up. It is applied on reading and whenever parts are folded together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, max_parts: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS
+    ):
+        super().__init__(spark, path, max_parts)
         self._merge = merge
-        self._max_parts = max_parts
-
-    def read(self) -> DataFrame:
-        entry = self._journal.require_latest()
-        rows = self._scan(entry["parts"], entry["schema"])
-        return rows if len(entry["parts"]) <= 1 else self._merge(rows)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. Other rows are dropped before the merge."""
-        return self._merge(super().read().join(keys, keys.columns, "left_semi"))
+        entry = self._journal.require_latest()
+        return self._merge(self._scan(entry["parts"], entry["schema"]).join(keys, keys.columns, "left_semi"))
 
-    def upsert(self, changes: DataFrame, **notes: Any) -> None:
-        """Add changed rows, at most one per key."""
-        entry, schema = self._journal.latest(), changes.schema.jsonValue()
-        parts = [*(entry["parts"] if entry else []), self._write(changes)]
-        if len(parts) > self._max_parts:
-            # An old part is rewritten only when the later ones outweigh it, so small upserts
-            # into a large table do not keep copying it.
-            sizes = [part["bytes"] for part in parts]
-            kept = next((i for i in range(len(parts) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(parts) - 2)
-            parts = [*parts[:kept], self._write(self._merge(self._scan(parts[kept:], schema)))]
-        self._journal.append({"parts": parts, "schema": schema, "notes": notes})
+    def _combine(self, parts: list[dict], schema: dict) -> DataFrame:
+        rows = self._scan(parts, schema)
+        return self._merge(rows) if len(parts) > 1 else rows

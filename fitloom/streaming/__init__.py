@@ -1,6 +1,7 @@
 """Jobs that keep a stored result current as rows arrive.
 
 Each is a ``StreamJob`` that takes any streaming DataFrame. The functions of ``(spark, data_dir)``
-beside them run one over an input table until it has caught up. Called again with the same
-``output_dir``, they process only the files that have been added since.
+beside them run one over an input table until it has caught up or, given an ``interval`` such as
+'1 minute', until it is stopped. Called again with the same ``output_dir``, they process only the
+files that have been added since.
 """

@@ -113,13 +113,17 @@ class RunningCarTypes(StreamJob):
         return members, centres
 
 
-def profile_car_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_car_files(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The profile of the seven measurements over all header CSV files that have landed in a folder."""
     job = CarFileProfile(spark, f"{job_folder(spark, output_dir)}/car_file_profile")
-    return job.catch_up(stream_fields(spark, csv_dir))
+    return job.run(stream_fields(spark, csv_dir), interval)
 
 
-def stream_car_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_car_kmeans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The centres of the four car types, moved from the prototypes by the cars read as a stream."""
     job = RunningCarTypes(spark, f"{job_folder(spark, output_dir)}/car_types", Prototypes.read(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "cars"))
+    return job.run(stream_table(spark, data_dir, "cars"), interval)

@@ -16,9 +16,9 @@ from fitloom.plans.churn.models import load_risk_model, store_risk_model, with_r
 from fitloom.plans.churn.prepare import CHARGES, read_cleaned
 from fitloom.plans.churn.updates import VERSION, as_states, current_states
 from fitloom.sources.folders import Journal, job_folder
-from fitloom.sources.stored import StoredTable, UpsertTable
+from fitloom.sources.stored import KeyedTable, StoredTable
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.job import StreamJob
+from fitloom.streaming.job import StreamJob, lacks_batch
 
 CELL = ["contract", "churn"]
 
@@ -29,13 +29,13 @@ class RiskScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: BinnedForest):
         super().__init__(spark, folder)
         self.model = model
-        self.table = UpsertTable(spark, f"{folder}/table", current_states)
+        self.table = KeyedTable(spark, f"{folder}/table", current_states)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         identity = ["customer_id", "changed_at", "update_id"]
         risks = with_risk(source.select(*identity, *CHARGES), self.model).select(*identity, "scored", "probability")
         self.table.create(risks.schema)
-        return risks.writeStream.foreachBatch(lambda batch, _: self.table.upsert(current_states(batch)))
+        return risks.writeStream.foreachBatch(lambda batch, _: self.table.append(current_states(batch)))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("changed_at")
@@ -50,14 +50,14 @@ class ContractCrosstab(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.placements = UpsertTable(spark, f"{folder}/placements", current_states)
+        self.placements = KeyedTable(spark, f"{folder}/placements", current_states)
         self.table = StoredTable(spark, f"{folder}/table")
 
     def start_from(self, subscribers: DataFrame) -> None:
         """Count the extract, unless that has been done. This must come before the stream starts."""
         if not self.table.exists():
             placed = self.placements.replace(current_states(_placements(subscribers)))
-            self.table.replace(_sum_cells(_cells(placed, 1)), batch_id=-1)
+            self.table.replace(_sum_cells(_cells(placed, 1)))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return _placements(source).writeStream.foreachBatch(self._move)
@@ -69,28 +69,32 @@ class ContractCrosstab(StreamJob):
         # The cross-tab is written first, with the batch's id. A replayed batch thus either finds it
         # done, or finds the placements still as they were before the batch.
         with cached(current_states(batch)) as arrived:
-            if self.table.notes()["batch_id"] < batch_id:
+            if lacks_batch(self.table, batch_id):
                 with cached(self.placements.look_up(arrived.select("customer_id"))) as before:
                     after = current_states(before.unionByName(arrived))
                     moved = self.table.read().unionByName(_cells(before, -1)).unionByName(_cells(after, 1))
                     self.table.replace(_sum_cells(moved), batch_id=batch_id)
-            self.placements.upsert(arrived)
+            self.placements.append(arrived)
 
 
-def stream_churn_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_churn_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Every updated customer's current churn risk, from a forest that is trained once, before the first batch."""
     folder = f"{job_folder(spark, output_dir)}/churn_risks"
     if Journal(spark, f"{folder}/model").latest() is None:
         store_risk_model(read_cleaned(spark, data_dir), f"{folder}/model")
     job = RiskScoring(spark, folder, load_risk_model(spark, f"{folder}/model"))
-    return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))
+    return job.run(stream_table(spark, data_dir, "subscriber_updates"), interval)
 
 
-def stream_churn_crosstab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_churn_crosstab(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The churn by contract cross-tab of the extract, kept current with the updates read as a stream."""
     job = ContractCrosstab(spark, f"{job_folder(spark, output_dir)}/contract_crosstab")
     job.start_from(read_table(spark, data_dir, "subscribers"))
-    return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))
+    return job.run(stream_table(spark, data_dir, "subscriber_updates"), interval)
 
 
 def _placements(rows: DataFrame) -> DataFrame:

@@ -1,24 +1,15 @@
-"""What all streaming jobs share: a checkpoint beside their tables, state on disk, and safe restarts."""
+"""What all streaming jobs share: a checkpoint beside their tables, and safe restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fitloom.operators.ordered import latest_per_key
-from fitloom.sources.stored import UpsertTable
-
-# The ids seen so far outgrow any heap. RocksDB keeps them on disk and checkpoints only what changed.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from fitloom.execution import spread
+from fitloom.sources.stored import KeyedTable, StoredTable
 
 
 class StreamJob(ABC):
@@ -43,12 +34,11 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as '1 minute', or else until all waiting input is done."""
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_set(self.spark, STATE_DEFAULTS):
-            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
-        """Process all waiting input and return the result."""
-        query = self.start(source)
+    def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
+        """Like ``start``, but wait until the query ends and return the result."""
+        query = self.start(source, interval)
         try:
             query.awaitTermination()
         finally:
@@ -56,57 +46,60 @@ class StreamJob(ABC):
         return self.result()
 
 
-class RunningAggregate(StreamJob):
-    """A grouped aggregate whose changed rows are upserted into a stored table after every batch.
+class OncePerKeyJob(StreamJob):
+    """Adds every row to a table once, however late it comes and however often it is delivered.
 
-    Groups never close, so a late row corrects its group however late it is.
+    A watermark would drop late rows, and without one Spark's state would keep every key on the
+    executors for ever. So the keys seen are a Parquet table instead. Copies of a row share its time
+    of first arrival, ``received_at``, and a batch reads only the stretch of that table which it spans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], repeats_within: str | None):
+    def __init__(self, spark: SparkSession, folder: str, key: str, table: StoredTable):
         super().__init__(spark, folder)
-        self.repeats_within = repeats_within
-        self.table = UpsertTable(spark, f"{folder}/table", partial(latest_per_key, key=key, version=["batch_id"]))
+        self.key = key
+        self.table = table
+        self.seen = StoredTable(spark, f"{folder}/seen")
 
     @abstractmethod
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        """One row per key."""
+    def measure(self, rows: DataFrame) -> DataFrame:
+        """The key and whatever else is needed of each row. Only this is shuffled to find the repeats."""
+
+    def summarise(self, measured: DataFrame) -> DataFrame:
+        """What the measured new rows add to the table."""
+        return measured
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        totals = self.aggregate(source)
-        self.table.create(_stamped(totals, 0).schema)
-        return totals.writeStream.outputMode("update").foreachBatch(self._store)
+        self.table.create(self.summarise(self.measure(source)).schema)
+        return source.writeStream.foreachBatch(self._take_in)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.table.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(_stamped(changed, batch_id))
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        # The keys are written last, so a replay that still has to add the rows does not find them seen.
+        keys = batch.select(self.key, F.unix_micros("received_at").alias("arrival"))
+        if lacks_batch(self.table, batch_id):
+            arrived = self.measure(spread(batch, self.key)).dropDuplicates([self.key])
+            self.table.append(self.summarise(self._unseen(arrived, keys)), batch_id=batch_id)
+        if lacks_batch(self.seen, batch_id):
+            self.seen.append(keys.distinct(), batch_id=batch_id)
 
+    def _unseen(self, arrived: DataFrame, keys: DataFrame) -> DataFrame:
+        if not self.seen.exists():
+            return arrived
+        earliest, latest = keys.agg(F.min("arrival"), F.max("arrival")).first()
+        return arrived.join(self.seen.read().where(F.col("arrival").between(earliest, latest)), self.key, "left_anti")
 
-def first_deliveries(source: DataFrame, key: str, repeats_within: str | None) -> DataFrame:
-    """Drop rows whose key has been seen before.
 
-    By default every key is remembered, which is exact for any order of arrival. Where rows are known
-    to come in order of ``received_at``, give or take a span such as '7 days', passing that span lets
-    Spark forget older keys; a row that breaks the promise is then dropped.
-    """
-    if repeats_within is None:
-        return source.dropDuplicates([key])
-    return source.withWatermark("received_at", repeats_within).dropDuplicatesWithinWatermark([key])
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks. A query copies them when it starts."""
-    lent = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+def lacks_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether a table that notes each write's ``batch_id`` is still without this batch."""
+    return table.notes().get("batch_id", -1) < batch_id
+
+
+def table_of_counts(spark: SparkSession, path: str, group: Sequence[str]) -> KeyedTable:
+    """A table with a row per group, to whose other columns each batch adds its own counts."""
+    return KeyedTable(spark, path, partial(_add_up, group=group))
+
+
+def _add_up(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in group))

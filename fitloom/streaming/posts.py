@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fitloom.functions.text import inverse_document_frequency, words_among
 from fitloom.functions.times import utc_date, utc_hour
@@ -11,105 +10,101 @@ from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.tweets.feed import PostClassifier, store_post_classifier
 from fitloom.plans.tweets.prepare import read_stop_words, tokenised
 from fitloom.sources.folders import Journal, job_folder
-from fitloom.sources.schemas import ddl
+from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.job import RunningAggregate, StreamJob, first_deliveries
+from fitloom.streaming.job import OncePerKeyJob, table_of_counts
 
-SCORE_COLUMNS = {"tweet_id": "bigint", "posted_day": "date", "probability": "double", "prediction": "int"}
 # No real term is empty. Every post is given this one, so that its holders are the number of posts.
 EVERY_POST = ""
 
 
-class PostScoring(StreamJob):
-    """Appends every post's score once to a Parquet table, through Spark's exactly-once file sink."""
+class PostScoring(OncePerKeyJob):
+    """Appends every post's probability and prediction to a table, once."""
 
-    def __init__(self, spark: SparkSession, folder: str, classifier: PostClassifier, repeats_within: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, classifier: PostClassifier):
+        super().__init__(spark, folder, "tweet_id", StoredTable(spark, f"{folder}/table"))
         self.classifier = classifier
-        self.repeats_within = repeats_within
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        # Scoring comes first, so that the shuffle carries a few numbers and no text.
-        posts = source.select("tweet_id", "received_at", utc_date(F.col("posted_at")).alias("posted_day"), "tweet")
-        scores = first_deliveries(self.classifier.score(posts).drop("known_terms"), "tweet_id", self.repeats_within)
-        return scores.select(*SCORE_COLUMNS).writeStream.format("parquet").option("path", f"{self.folder}/table")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(ddl(SCORE_COLUMNS)).parquet(f"{self.folder}/table")
+    def measure(self, rows: DataFrame) -> DataFrame:
+        posts = rows.select("tweet_id", utc_date(F.col("posted_at")).alias("posted_day"), "tweet")
+        return self.classifier.score(posts).drop("known_terms")
 
 
-class TermFrequencies(RunningAggregate):
+class TermFrequencies(OncePerKeyJob):
     """Every term's occurrences and number of posts.
 
     Each new post shifts every term's inverse document frequency, so that is worked out on reading
     and a batch writes only the terms it holds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: list[str], repeats_within: str | None = None):
-        super().__init__(spark, folder, ["term"], repeats_within)
+    def __init__(self, spark: SparkSession, folder: str, stop_words: list[str]):
+        super().__init__(spark, folder, "tweet_id", table_of_counts(spark, f"{folder}/table", ["term"]))
         self.stop_words = stop_words
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        posts = first_deliveries(source.select("tweet_id", "received_at", "tweet"), "tweet_id", self.repeats_within)
-        documents = with_terms(posts, "tweet", self.stop_words)
+    def measure(self, rows: DataFrame) -> DataFrame:
+        return rows.select("tweet_id", "tweet")
+
+    def summarise(self, measured: DataFrame) -> DataFrame:
+        documents = with_terms(measured, "tweet", self.stop_words)
         return term_counts(documents.select(F.array_append("terms", EVERY_POST).alias("terms")))
 
     def result(self) -> DataFrame:
-        counts, is_term = super().result(), F.col("term") != EVERY_POST
+        counts, is_term = self.table.read(), F.col("term") != EVERY_POST
         all_posts = counts.where(~is_term).select("holders").scalar()
         shared = counts.where(is_term & (F.col("holders") >= MIN_DOCUMENTS)).withColumnRenamed("holders", "post_count")
         return shared.withColumn("idf", inverse_document_frequency(F.col("post_count"), all_posts))
 
 
-class VocabularyCoverage(RunningAggregate):
+class VocabularyCoverage(OncePerKeyJob):
     """Per UTC hour of posting, the share of term occurrences that a fixed vocabulary knows."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        stop_words: list[str],
-        vocabulary: list[str],
-        repeats_within: str | None = None,
-    ):
-        super().__init__(spark, folder, ["hour_start"], repeats_within)
+    def __init__(self, spark: SparkSession, folder: str, stop_words: list[str], vocabulary: list[str]):
+        super().__init__(spark, folder, "tweet_id", table_of_counts(spark, f"{folder}/table", ["hour_start"]))
         self.stop_words = stop_words
         self.vocabulary = vocabulary
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        measured = with_terms(source, "tweet", self.stop_words).select(
+    def measure(self, rows: DataFrame) -> DataFrame:
+        return with_terms(rows, "tweet", self.stop_words).select(
             "tweet_id",
-            "received_at",
             utc_hour(F.col("posted_at")).alias("hour_start"),
             F.size("terms").alias("used"),
             F.size(words_among("terms", self.vocabulary)).alias("known"),
         )
-        hours = first_deliveries(measured, "tweet_id", self.repeats_within).groupBy("hour_start")
-        return hours.agg(
+
+    def summarise(self, measured: DataFrame) -> DataFrame:
+        return measured.groupBy("hour_start").agg(
             F.count("*").alias("posts"),
             F.sum("used").alias("all_terms"),
             F.sum("known").alias("known_terms"),
             F.count_if(F.col("known") == 0).alias("uncovered_posts"),
-            F.try_divide(F.sum("known"), F.sum("used")).alias("coverage"),
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read().withColumn("coverage", F.try_divide("known_terms", "all_terms"))
+
 
-def stream_tweet_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_tweet_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Every post's label from the stored classifier, which is trained once, before the first batch."""
     folder = f"{job_folder(spark, output_dir)}/post_scoring"
     if Journal(spark, f"{folder}/model").latest() is None:
         store_post_classifier(spark, data_dir, f"{folder}/model")
     job = PostScoring(spark, folder, PostClassifier.load(spark, f"{folder}/model"))
-    return job.catch_up(stream_table(spark, data_dir, "tweet_feed"))
+    return job.run(stream_table(spark, data_dir, "tweet_feed"), interval)
 
 
-def stream_term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_term_idf(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Counts and inverse document frequency of the terms that at least two posts of the feed hold."""
     job = TermFrequencies(spark, f"{job_folder(spark, output_dir)}/term_frequencies", read_stop_words(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "tweet_feed"))
+    return job.run(stream_table(spark, data_dir, "tweet_feed"), interval)
 
 
-def stream_vocabulary_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vocabulary_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Hour by hour, how much of the feed the labelled tweets' vocabulary covers. A fall calls for retraining."""
     folder = f"{job_folder(spark, output_dir)}/vocabulary_coverage"
     words = Journal(spark, f"{folder}/words")
@@ -118,4 +113,4 @@ def stream_vocabulary_coverage(spark: SparkSession, data_dir: str, output_dir: s
         vocabulary = Vocabulary.fit(tokenised(read_table(spark, data_dir, "tweets"), stop_words))
         words.append({"stop_words": stop_words, "vocabulary": vocabulary.terms})
     job = VocabularyCoverage(spark, folder, **words.require_latest())
-    return job.catch_up(stream_table(spark, data_dir, "tweet_feed"))
+    return job.run(stream_table(spark, data_dir, "tweet_feed"), interval)

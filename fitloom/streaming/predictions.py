@@ -7,29 +7,35 @@ from fitloom.functions.metrics import Confusion
 from fitloom.functions.times import utc_date
 from fitloom.sources.folders import job_folder
 from fitloom.sources.tables import stream_table
-from fitloom.streaming.job import RunningAggregate, first_deliveries
+from fitloom.streaming.job import OncePerKeyJob, table_of_counts
 
 MODEL_DAY = ["run_name", "model_name", "scored_day"]
 
 
-class DailyConfusion(RunningAggregate):
-    """Each model's confusion counts and accuracy per UTC day of scoring.
+class DailyConfusion(OncePerKeyJob):
+    """Each model's confusion counts and accuracy per UTC day of scoring. Late entries correct their day.
 
     Entries without a label and a prediction of 0 or 1 are counted as ``unjudged``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, repeats_within: str | None = None):
-        super().__init__(spark, folder, MODEL_DAY, repeats_within)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, "log_id", table_of_counts(spark, f"{folder}/table", MODEL_DAY))
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        entries = first_deliveries(source.drop("score"), "log_id", self.repeats_within)
+    def measure(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("scored_day", utc_date(F.col("scored_at")))
+        return dated.select("log_id", *MODEL_DAY, "label", "prediction")
+
+    def summarise(self, measured: DataFrame) -> DataFrame:
         matrix = Confusion.counting(F.col("label"), F.col("prediction"))
-        unjudged = F.count("*") - matrix.total()
-        days = entries.withColumn("scored_day", utc_date(F.col("scored_at"))).groupBy(*MODEL_DAY)
-        return days.agg(*matrix.cells(), unjudged.alias("unjudged"), matrix.accuracy().alias("accuracy"))
+        return measured.groupBy(*MODEL_DAY).agg(*matrix.cells(), (F.count("*") - matrix.total()).alias("unjudged"))
+
+    def result(self) -> DataFrame:
+        return self.table.read().withColumn("accuracy", Confusion.from_columns().accuracy())
 
 
-def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_confusion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Daily confusion counts and accuracy of every model, from the prediction log read as a stream."""
     job = DailyConfusion(spark, f"{job_folder(spark, output_dir)}/daily_confusion")
-    return job.catch_up(stream_table(spark, data_dir, "prediction_log"))
+    return job.run(stream_table(spark, data_dir, "prediction_log").drop("score"), interval)
