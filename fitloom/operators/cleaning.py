@@ -6,8 +6,9 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
+from fitloom.functions.literals import sql_name
 from fitloom.functions.numbers import finite, parse_decimal
 from fitloom.functions.statistics import mean
 
@@ -17,8 +18,11 @@ def is_text(rows: DataFrame, name: str) -> bool:
 
 
 def as_number(rows: DataFrame, name: str) -> Column:
-    """A text or number column as finite doubles. Sentinels, other text, NaN and infinities are null."""
-    return parse_decimal(F.col(name)) if is_text(rows, name) else finite(F.col(name))
+    """A column as finite doubles. Sentinels and other words, NaN, infinities and other types are null."""
+    value = F.col(sql_name(name))
+    if isinstance(rows.schema[name].dataType, NumericType):
+        return finite(value)
+    return parse_decimal(value) if is_text(rows, name) else F.lit(None).cast("double")
 
 
 def to_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

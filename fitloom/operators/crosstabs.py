@@ -46,6 +46,24 @@ def crosstabs(rows: DataFrame, target: str, attributes: Sequence[str]) -> DataFr
     return counts.unionByName(zeros).groupBy("attribute", "attribute_value", target).agg(F.sum("n").alias("n"))
 
 
+def associations(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Pearson's ``chi_square`` and ``cramers_v`` of each attribute's contingency table with a 0/1 ``label``.
+
+    Null is a category. Cramér's V runs from 0, no association, to 1, where the attribute decides the
+    label. Both measures are null unless both labels occur.
+    """
+    texts = rows.select("label", *(F.col(name).cast("string") for name in attributes))
+    values = texts.unpivot("label", list(attributes), "attribute", "value")
+    cells = values.groupBy("attribute", "value").agg(F.count("*").alias("size"), F.sum("label").alias("ones"))
+
+    # With two labels, V squared is the share of the label's variance that lies between the categories.
+    size, ones = F.sum("size"), F.sum("ones")
+    between = F.sum(F.col("ones") * (F.col("ones") / F.col("size"))) - ones * (ones / size)
+    explained = F.try_divide(F.greatest(between, F.lit(0.0)), ones * ((size - ones) / size))
+    measures = [(size * explained).alias("chi_square"), F.sqrt(explained).alias("cramers_v")]
+    return cells.groupBy("attribute").agg(F.count("*").alias("categories"), size.alias("n"), *measures)
+
+
 def wide_crosstab(rows: DataFrame, down: str, across: str, headings: Mapping[str, str], rest: str) -> DataFrame:
     """A contingency table in report form, with a row per value of ``down``.
 

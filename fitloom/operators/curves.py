@@ -1,4 +1,4 @@
-"""Judging scores: ROC and precision-recall curves, their areas and the best threshold.
+"""Judging scores: ROC and precision-recall curves, the best threshold, gains and calibration.
 
 All take rows with a finite ``score`` and a ``label`` of 0 or 1, and work per group of ``by``.
 Tied scores are counted before anything is sorted, and no group has to fit into one task.
@@ -64,6 +64,33 @@ def best_threshold(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return best.select(*by, *(f"best.{name}" for name in reported))
 
 
+def gains(scores: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """The share of all positives that the best-scored first, second and further ``part`` of the rows catch together.
+
+    ``lift`` is that share over what a blind choice would catch. Where a cut falls among tied scores,
+    those rows count in proportion. Both are null for a group without positives.
+    """
+    size = F.col("positives") + F.col("negatives")
+    before = F.col("running_positives") + F.col("running_negatives") - size
+    total = F.col("total_positives") + F.col("total_negatives")
+    steps = _steps(scores, by).select(*by, "positives", (before / total).alias("start"), (size / total).alias("width"))
+
+    def caught(part: int) -> Column:
+        within_cut = F.least(F.greatest((part / parts - F.col("start")) / F.col("width"), F.lit(0.0)), F.lit(1.0))
+        share = F.try_divide(F.sum(F.col("positives") * within_cut), F.sum("positives"))
+        return F.struct(F.lit(part).alias("part"), share.alias("caught_share"), (share * parts / part).alias("lift"))
+
+    cuts = steps.groupBy(*by).agg(F.array(*map(caught, range(1, parts + 1))).alias("cuts"))
+    return cuts.select(*by, F.inline_outer("cuts"))
+
+
+def calibration(scores: DataFrame, by: Sequence[str], bands: int) -> DataFrame:
+    """Mean score and share of positives in equal bands of [0, 1], from 0. Scores outside go to the end bands."""
+    band = F.least(F.greatest(F.col("score") * bands, F.lit(0.0)), F.lit(bands - 1.0)).cast("int").alias("band")
+    measures = [F.avg("score").alias("mean_score"), F.avg("label").alias("positive_share")]
+    return scores.groupBy(*by, band).agg(F.count("*").alias("cases"), *measures)
+
+
 def approximate_roc_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC area to within 0.003, from one aggregate and without sorting the scores.
 

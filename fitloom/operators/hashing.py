@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.literals import array_literal
 from fitloom.functions.text import hash_bucket, inverse_document_frequency
-from fitloom.operators.terms import MIN_DOCUMENTS
+from fitloom.functions.vectors import sparse_entries
+from fitloom.operators.terms import MIN_DOCUMENTS, term_counts
 
 BUCKETS = 400
 
@@ -19,6 +20,19 @@ def fit_hashed_tfidf(documents: DataFrame, buckets: int = BUCKETS, min_documents
     return Pipeline(stages=[hashing, weighting]).fit(documents)
 
 
+def bucket_contents(documents: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """What shares each used bucket of ``fit_hashed_tfidf``: how many terms, and the commonest with its share."""
+    vocabulary = term_counts(documents).withColumn("terms", F.array("term"))
+    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=buckets).transform(vocabulary)
+    commonest = F.min(F.struct((-F.col("occurrences")).alias("rarity"), "term"))
+    return hashed.groupBy(sparse_entries(F.col("hashed"))[0]["index"].alias("bucket")).agg(
+        F.count("*").alias("terms"),
+        F.sum("occurrences").alias("occurrences"),
+        commonest["term"].alias("top_term"),
+        (F.max("occurrences") / F.sum("occurrences")).alias("top_share"),
+    )
+
+
 def with_bucket_weights(
     documents: DataFrame, document_count: int, buckets: int = BUCKETS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:

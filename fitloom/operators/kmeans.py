@@ -48,7 +48,7 @@ def with_features(points: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_clusterings(
-    points: DataFrame, key: str, row_count: int, ks: Sequence[int], sort_axis: int = 0, sparse: bool = False
+    points: DataFrame, key: str, row_count: int, ks: Sequence[int], sort_axis: int = 0
 ) -> list[Clustering]:
     """Cluster the ``features`` vectors for each k, numbering the centres by their coordinate ``sort_axis``.
 
@@ -59,7 +59,7 @@ def fit_clusterings(
         return [Clustering([], None, []) for _ in ks]
     ordered = in_training_order(points.select(key, "features"), key, training_tasks(row_count, ROWS_PER_TASK))
     with cached(ordered.select("features").withMetadata("features", {})) as vectors:
-        return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis, sparse), ks)
+        return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis), ks)
 
 
 def refine_centres(
@@ -98,10 +98,10 @@ def largest_move(before: Centres, after: Centres) -> float:
     return max(map(math.dist, before, after), default=0.0)
 
 
-def _fit(vectors: DataFrame, k: int, sort_axis: int, sparse: bool) -> Clustering:
+def _fit(vectors: DataFrame, k: int, sort_axis: int) -> Clustering:
     kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED, predictionCol="cluster")
     for passes in SEEDING_PASSES:
-        model = kmeans.setInitSteps(passes).setSolver("row" if sparse else "block").fit(vectors)
+        model = kmeans.setInitSteps(passes).fit(vectors)
         used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size > 0]
         if len(used) == k or model.summary.trainingCost < 1e-9:
             break

@@ -67,8 +67,9 @@ def raw_profile(rows: DataFrame, columns: Sequence[str], sentinel: str) -> DataF
     """
 
     def profile(name: str) -> DataFrame:
-        text = F.col(name) if is_text(rows, name) else F.lit(None).cast("string")
-        values = rows.select(F.isnotnull(name).alias("given"), text.alias("text"), as_number(rows, name).alias("number"))
+        value = F.col(sql_name(name))
+        text = value if is_text(rows, name) else F.lit(None).cast("string")
+        values = rows.select(value.isNotNull(), text, as_number(rows, name)).toDF("given", "text", "number")
         return values.agg(
             F.lit(name).alias("column_name"),
             F.count_if("given").alias("n"),

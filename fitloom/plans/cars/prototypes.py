@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fitloom.execution import collect_bounded
 from fitloom.functions.literals import array_literal
-from fitloom.operators.centres import Centres, silhouettes
+from fitloom.operators.centres import Centres, centre_of, silhouettes
 from fitloom.operators.kmeans import refine_centres
+from fitloom.operators.ordered import top_per_group
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.plans.cars.prepare import MEAN_COLUMNS, CarPoints
 from fitloom.sources.folders import Journal, job_folder
@@ -16,6 +17,7 @@ from fitloom.sources.schemas import CAR_FEATURES
 from fitloom.sources.tables import local_table, read_table
 
 MAX_PROTOTYPES = 1_000
+OUTLIERS_PER_SEGMENT = 10
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,18 @@ def car_segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation.select(prototypes.id_of_cluster(), "members", "silhouette")
 
 
+def car_segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prototype's ten farthest cars and the measurement that is most off, since a few can pull a centre away."""
+    cars, prototypes = CarPoints.read(spark, data_dir), Prototypes.read(spark, data_dir)
+    centres = prototypes.centres(cars.scaler)
+    order = [F.desc("squared_distance"), F.asc("car_id")]
+    farthest = top_per_group(cars.assign(centres), ["cluster"], order, OUTLIERS_PER_SEGMENT, "outlier_rank")
+
+    gaps = F.zip_with(F.array(*cars.axes), centre_of(F.col("cluster"), centres), lambda x, centre: F.abs(x - centre))
+    feature = F.get(F.lit(list(CAR_FEATURES)), F.array_position(gaps, F.array_max(gaps)) - 1).alias("main_feature")
+    return farthest.select(prototypes.id_of_cluster(), "outlier_rank", "car_id", "squared_distance", feature)
+
+
 def car_kmeans_from_prototypes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every iteration of k-means from the prototypes: members and cost before the move, the centre after it.
 

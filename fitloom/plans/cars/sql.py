@@ -62,3 +62,12 @@ SELECT prototype_id, count(car_id) AS members, coalesce(sum(squared_distance), 0
        (SELECT coalesce(sum(squared_distance), 0) FROM assigned) AS total_cost, {_each("avg({0}) AS mean_{0}")}
 FROM centres LEFT JOIN assigned USING (prototype_id) GROUP BY prototype_id
 """
+
+SEGMENT_OUTLIERS = f"""
+WITH {_ASSIGNED}
+SELECT prototype_id,
+       (row_number() OVER (PARTITION BY prototype_id ORDER BY squared_distance DESC, car_id))::INT AS outlier_rank,
+       car_id, squared_distance, {_FEATURES}[list_position(gaps, list_max(gaps))] AS main_feature
+FROM (SELECT *, list_transform(list_zip(features, centre), lambda x: abs(x[1] - x[2])) AS gaps FROM assigned)
+QUALIFY outlier_rank <= 10
+"""

@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators import profiling
-from fitloom.operators.crosstabs import class_shares, crosstabs, wide_crosstab
-from fitloom.plans.churn.prepare import AMOUNTS, CHARGES, CLASSES, clean, has_known_churn, read_cleaned
+from fitloom.operators.crosstabs import associations, class_shares, crosstabs, wide_crosstab
+from fitloom.plans.churn.prepare import (
+    AMOUNTS,
+    CATEGORIES,
+    CHARGES,
+    CLASSES,
+    clean,
+    has_known_churn,
+    read_cleaned,
+    with_churn_label,
+)
 from fitloom.report import Report
 from fitloom.sources.folders import job_folder
 from fitloom.sources.schemas import CUSTOMER
@@ -85,6 +94,11 @@ def churn_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs(read_cleaned(spark, data_dir), "churn", CROSSTAB_ATTRIBUTES)
 
 
+def churn_attribute_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each categorical attribute goes with churn, to tell which cross-tabs deserve a look."""
+    return associations(with_churn_label(read_cleaned(spark, data_dir).where(has_known_churn())), CATEGORIES)
+
+
 def churn_contract_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn against contract in report form, with a column per standard contract and one for the rest."""
     return wide_crosstab(read_cleaned(spark, data_dir), "churn", "contract", CONTRACT_HEADINGS, "other_contract")

@@ -54,6 +54,7 @@ def _describe(subscribers: DataFrame, rows: DataFrame, report: Report) -> None:
     report.value("Rows", row_count)
     report.schema("Schema", subscribers)
     report.value("Unusable rows dropped", row_count - rows.count())
+    report.schema("Schema after cleaning", rows)
     contingency = crosstabs(rows, "churn", explore.CROSSTAB_ATTRIBUTES)
     report.tables(
         {

@@ -22,7 +22,7 @@ from fitloom.plans.churn.prepare import AMOUNTS, CATEGORIES, CHARGES, read_clean
 from fitloom.report import Report
 from fitloom.sources.folders import Journal, job_folder
 from fitloom.sources.stored import StoredTable
-from fitloom.sources.tables import local_table, read_table
+from fitloom.sources.tables import local_table, table_path
 
 FOREST_GRID = [ForestSize(max_depth, trees) for max_depth in (5, 10) for trees in (25, 50)]
 PREDICTION_COLUMNS = ["record_id", "label", "split", "probability", "prediction"]
@@ -85,16 +85,22 @@ def churn_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, table, schema)
 
 
+def score_customer_states(
+    spark: SparkSession, model_dir: str, location: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score Parquet files of customer updates with a stored churn forest, and write the scores as a table."""
+    model = load_risk_model(spark, model_dir)
+    updates = spark.read.parquet(location).select("update_id", "customer_id", *CHARGES).distinct()
+    verdict = F.when(F.col("prediction") == 1, "Yes").when(F.col("prediction") == 0, "No").alias("predicted_churn")
+    scores = with_risk(updates, model).select("update_id", "customer_id", "scored", "probability", verdict)
+    return StoredTable(spark, f"{job_folder(spark, output_dir)}/update_scores").replace(scores)
+
+
 def churn_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and store the churn forest, then load it and write a score for every later customer state."""
+    """Train the churn forest and store it as ``churn_model``, then load it to score every later customer state."""
     folder = job_folder(spark, output_dir)
     store_risk_model(read_cleaned(spark, data_dir), f"{folder}/churn_model")
-    model = load_risk_model(spark, f"{folder}/churn_model")
-
-    updates = read_table(spark, data_dir, "subscriber_updates").select("update_id", "customer_id", *CHARGES)
-    verdict = F.when(F.col("prediction") == 1, "Yes").when(F.col("prediction") == 0, "No").alias("predicted_churn")
-    scores = with_risk(updates.distinct(), model).select("update_id", "customer_id", "scored", "probability", verdict)
-    return StoredTable(spark, f"{folder}/update_scores").replace(scores)
+    return score_customer_states(spark, f"{folder}/churn_model", table_path(data_dir, "subscriber_updates"), folder)
 
 
 def churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,36 @@ SELECT customer_id, update_id,
        {decimal("total_charges")} AS total_charges, churn
 FROM current_states
 """
+
+_CATEGORIES = {name: f"{name}::VARCHAR" for name in ("senior_citizen", *_TEXTS) if name != "churn"}
+
+ATTRIBUTE_ASSOCIATION = f"""
+WITH {_CLEANED}, known AS (SELECT * FROM cleaned WHERE churn IN ('Yes', 'No')),
+cells AS (
+    SELECT column_name AS attribute, count(*) AS size, count(*) FILTER (churn = 'Yes') AS observed,
+           size * (SELECT avg((churn = 'Yes')::INT) FROM known) AS expected
+    FROM ({stacked("known", _CATEGORIES, keep="churn")}) GROUP BY column_name, value)
+SELECT attribute, count(*) AS categories, sum(size)::BIGINT AS n,
+       sum((observed - expected) ** 2 * (1 / nullif(expected, 0) + 1 / nullif(size - expected, 0))) AS chi_square,
+       sqrt(chi_square / n) AS cramers_v
+FROM cells GROUP BY attribute
+"""
+
+_AMOUNTS = {name: finite(name) for name in ("tenure", "monthly_charges")} | {"total_charges": decimal("total_charges")}
+
+UPDATE_DRIFT = f"""
+WITH sides AS (
+    SELECT *, false AS later FROM subscribers UNION ALL BY NAME SELECT DISTINCT *, true AS later FROM subscriber_updates),
+shares AS (
+    SELECT column_name, count(*) FILTER (later) / (SELECT nullif(count(*), 0) FROM sides WHERE later)
+                        - count(*) FILTER (NOT later) / (SELECT nullif(count(*), 0) FROM sides WHERE NOT later) AS gap
+    FROM ({stacked("sides", _CATEGORIES, keep="later")}) GROUP BY column_name, value),
+cumulative AS (
+    SELECT column_name, sum(later::INT) OVER rising / nullif(sum(later::INT) OVER whole, 0)
+                        - sum(1 - later::INT) OVER rising / nullif(sum(1 - later::INT) OVER whole, 0) AS gap
+    FROM ({stacked("sides", _AMOUNTS, keep="later")}) WHERE value IS NOT NULL
+    WINDOW whole AS (PARTITION BY column_name), rising AS (PARTITION BY column_name ORDER BY value))
+SELECT column_name, 'total_variation' AS measure, sum(abs(gap)) / 2 AS distance FROM shares GROUP BY column_name
+UNION ALL
+SELECT column_name, 'kolmogorov_smirnov', max(abs(gap)) FROM cumulative GROUP BY column_name
+"""

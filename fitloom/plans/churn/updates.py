@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fitloom.execution import collect_bounded
 from fitloom.functions.times import period_number, period_start
 from fitloom.operators.cleaning import to_numbers
+from fitloom.operators.drift import category_drift, number_drift
 from fitloom.operators.ordered import latest_per_key
-from fitloom.plans.churn.prepare import CHARGES
+from fitloom.plans.churn.prepare import AMOUNTS, CATEGORIES, CHARGES
 from fitloom.sources.folders import job_folder
 from fitloom.sources.schemas import CUSTOMER
 from fitloom.sources.stored import KeyedTable, StoredTable
@@ -84,3 +85,12 @@ def churn_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     customers.start_from(subscribers)
     customers.merge(updates)
     return customers.read().select("customer_id", "update_id", "is_new", "tenure", "contract", *CHARGES, "churn")
+
+
+def churn_update_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw attribute of the updates has moved from the extract, to tell when to train again."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    updates = read_table(spark, data_dir, "subscriber_updates")
+    categories = category_drift(subscribers, updates.select("update_id", *CATEGORIES).distinct(), CATEGORIES)
+    numbers = number_drift(subscribers, updates.select("update_id", *AMOUNTS).distinct(), AMOUNTS)
+    return categories.union(numbers)

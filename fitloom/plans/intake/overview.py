@@ -1,18 +1,31 @@
-"""A first look at the three datasets."""
+"""A first look at the three datasets, or at any other input."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import concurrently
-from fitloom.operators.profiling import overview
+from fitloom.execution import concurrently, staged
+from fitloom.operators.profiling import overview, raw_profile
 from fitloom.report import PREVIEW_ROWS, Report
+from fitloom.sources.inputs import read_any
 from fitloom.sources.tables import table_path
 
 DATASETS = ("subscribers", "cars", "tweets")
 
 
+def describe_input(
+    spark: SparkSession, location: str, input_format: str = "parquet", report: Report | None = None, sentinel: str = "?"
+) -> DataFrame:
+    """Preview any input and profile all its columns. The types of CSV columns are inferred."""
+    report, rows = report or Report(), read_any(spark, location, input_format)
+    report.preview("First rows", rows)
+    report.schema("Schema", rows)
+    columnar = staged(rows) if input_format == "csv" else rows
+    report.value("Rows", columnar.count())
+    return raw_profile(columnar, rows.columns, sentinel)
+
+
 def dataset_overview(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
     """Type and null count of every column as it is stored, with five rows of each table in the report."""
     stored = concurrently(spark, lambda name: spark.read.parquet(table_path(data_dir, name)), DATASETS)

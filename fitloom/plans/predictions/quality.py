@@ -47,6 +47,16 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_threshold(_logged_scores(spark, data_dir), MODEL)
 
 
+def score_gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many positives each model's top tenth, fifth and so on catch, for sizing a campaign or a review queue."""
+    return curves.gains(_logged_scores(spark, data_dir), MODEL, parts=10).withColumnRenamed("part", "decile")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean score beside the observed share of positives in ten bands: are its scores probabilities?"""
+    return curves.calibration(_logged_scores(spark, data_dir), MODEL, bands=10)
+
+
 def approx_score_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's ROC area from quantile sketches, for logs with very many distinct scores."""
     return curves.approximate_roc_area(_logged_scores(spark, data_dir), MODEL)

@@ -101,3 +101,23 @@ SELECT run_name, model_name, threshold,
 FROM (SELECT *, positives - true_positives AS false_negatives FROM curve WHERE positives > 0)
 QUALIFY row_number() OVER (PARTITION BY run_name, model_name ORDER BY f1 DESC, threshold DESC) = 1
 """
+
+GAINS_BY_DECILE = f"""
+WITH {_CURVE},
+queue AS (
+    SELECT run_name, model_name, label, avg(label) OVER (PARTITION BY run_name, model_name, score) AS chance,
+           row_number() OVER (PARTITION BY run_name, model_name ORDER BY score DESC) - 1 AS ahead,
+           count(*) OVER (PARTITION BY run_name, model_name) AS cases
+    FROM scored)
+SELECT run_name, model_name, decile,
+       sum(chance * least(greatest(cases * decile / 10 - ahead, 0), 1)) / nullif(sum(label), 0) AS caught_share,
+       caught_share * 10 / decile AS lift
+FROM (SELECT *, unnest(range(1, 11))::INT AS decile FROM queue) GROUP BY run_name, model_name, decile
+"""
+
+CALIBRATION = f"""
+WITH {_CURVE}
+SELECT run_name, model_name, least(greatest(floor(score * 10), 0), 9)::INT AS band, count(*) AS cases,
+       avg(score) AS mean_score, avg(label) AS positive_share
+FROM scored GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.text import clean_text
 from fitloom.operators.crosstabs import class_shares
-from fitloom.operators.hashing import with_bucket_weights
+from fitloom.operators.hashing import bucket_contents, with_bucket_weights
 from fitloom.operators.terms import terms_by_label
 from fitloom.operators.vocabulary import Vocabulary, vocabulary_table
 from fitloom.plans.tweets.prepare import labelled, read_stop_words, read_tokenised, split_and_folded, tokenised
@@ -37,6 +37,11 @@ def tweet_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select("tweet_id", "terms", "term_buckets", "buckets", "counts", "weights")
 
 
+def tweet_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms behind each of the TF-IDF model's 400 buckets, to read its weights and judge if 400 are enough."""
+    return bucket_contents(read_tokenised(spark, data_dir))
+
+
 def tweet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 commonest terms among those that occur in at least two tweets."""
     vocabulary = vocabulary_table(read_tokenised(spark, data_dir))

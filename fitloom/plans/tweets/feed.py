@@ -20,7 +20,7 @@ from fitloom.plans.tweets.models import RIDGE, training_terms
 from fitloom.plans.tweets.prepare import labelled, once_per_post, read_stop_words, tokenised
 from fitloom.sources.folders import Journal, job_folder
 from fitloom.sources.stored import StoredTable
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import read_table, table_path
 
 TERMS_PER_AUTHOR = 5
 
@@ -60,13 +60,17 @@ def store_post_classifier(spark: SparkSession, data_dir: str, path: str) -> None
     PostClassifier.fit(read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir)).save(spark, path)
 
 
+def score_posts(spark: SparkSession, model_dir: str, location: str, output_dir: str | None = None) -> DataFrame:
+    """Score Parquet files of posts with a stored classifier, and write the scores as a table."""
+    scores = _scores(PostClassifier.load(spark, model_dir), spark.read.parquet(location).select("tweet_id", "tweet"))
+    return StoredTable(spark, f"{job_folder(spark, output_dir)}/post_scores").replace(scores)
+
+
 def feed_batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and store the classifier, then load it and write a score for every post of the feed."""
+    """Train the classifier and store it as ``post_classifier``, then load it to score every post of the feed."""
     folder = job_folder(spark, output_dir)
     store_post_classifier(spark, data_dir, f"{folder}/post_classifier")
-    classifier = PostClassifier.load(spark, f"{folder}/post_classifier")
-    posts = read_table(spark, data_dir, "tweet_feed").select("tweet_id", "tweet")
-    return StoredTable(spark, f"{folder}/post_scores").replace(_scores(classifier, posts))
+    return score_posts(spark, f"{folder}/post_classifier", table_path(data_dir, "tweet_feed"), folder)
 
 
 def feed_author_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:

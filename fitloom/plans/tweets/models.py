@@ -79,7 +79,7 @@ def tweet_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     known_terms = vector_sum(F.col("counts")).cast("bigint").alias("known_terms")
     points = checkpoint(unit.select("tweet_id", known_terms, "features")).where(vector_sum(F.col("features")) > 0)
 
-    (topics,) = fit_clusterings(points, "tweet_id", points.count(), [TOPICS], sparse=True)
+    (topics,) = fit_clusterings(points, "tweet_id", points.count(), [TOPICS])
     return topics.assign(points).select("tweet_id", "known_terms", "cluster")
 
 

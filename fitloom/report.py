@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fitloom.execution import concurrently
 
 PREVIEW_ROWS = 5
+RESULT_PREVIEW_ROWS = 20
 
 
 class Report:

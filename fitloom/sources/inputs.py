@@ -1,9 +1,11 @@
 """The input of a whole job, from wherever the user keeps it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.csv_files import read_csv
+from fitloom.sources.csv_files import explore_csv, read_csv
 from fitloom.sources.folders import job_folder
 from fitloom.sources.schemas import CSV_LAYOUTS, TABLES
 from fitloom.sources.stored import StoredTable
@@ -11,16 +13,17 @@ from fitloom.sources.stored import StoredTable
 INPUT_FORMATS = ("parquet", "csv", "table")
 
 
-def read_input(spark: SparkSession, dataset: str, location: str, input_format: str = "parquet") -> DataFrame:
-    """A dataset from Parquet files, header CSV files or a catalog table, in its declared columns."""
-    if input_format == "parquet":
-        rows = spark.read.parquet(location)
-    elif input_format == "csv":
-        rows = _load_numbered(spark, dataset, location)
-    elif input_format == "table":
-        rows = spark.table(location)
-    else:
+def read_any(spark: SparkSession, location: str, input_format: str = "parquet") -> DataFrame:
+    """Parquet files, header CSV files or a catalog table, with whatever columns they have."""
+    readers = {"parquet": spark.read.parquet, "csv": partial(explore_csv, spark), "table": spark.table}
+    if input_format not in readers:
         raise ValueError(f"Unknown input format {input_format!r}; choose one of {INPUT_FORMATS}.")
+    return readers[input_format](location)
+
+
+def read_input(spark: SparkSession, dataset: str, location: str, input_format: str = "parquet") -> DataFrame:
+    """A known dataset in its declared columns. CSV fields fill those by position, with nothing inferred."""
+    rows = _load_numbered(spark, dataset, location) if input_format == "csv" else read_any(spark, location, input_format)
     return rows.select(*TABLES[dataset])
 
 

@@ -46,6 +46,11 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def filled_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def report():
     return Report(io.StringIO())

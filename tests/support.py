@@ -61,6 +61,20 @@ def by_key(rows, key) -> dict:
     return keyed
 
 
+def column(rows, name) -> list:
+    return [row[name] for row in rows]
+
+
+def reshuffled(data_dir, folder, *names) -> str:
+    """A data folder with the same rows of the named tables, in another order and cut into three files."""
+    write_tables(folder)
+    for name in names:
+        rows = table_rows(data_dir, name)[::-1]
+        for first in range(3):
+            deliver(folder, name, rows[first::3])
+    return str(folder)
+
+
 def assert_matches_sql(frame, data_dir, sql) -> None:
     assert_same_rows(rows_of(frame), run_sql(data_dir, sql))
 

@@ -34,12 +34,15 @@ DEFINITIONS = {
     churn_features.churn_formula_features: churn_sql.FORMULA_FEATURES,
     churn_features.churn_encode_updates: churn_sql.ENCODED_UPDATES,
     updates.churn_merge_updates: churn_sql.MERGED_CUSTOMERS,
+    churn_explore.churn_attribute_association: churn_sql.ATTRIBUTE_ASSOCIATION,
+    updates.churn_update_drift: churn_sql.UPDATE_DRIFT,
     car_explore.car_column_profile: car_sql.COLUMN_PROFILE,
     car_explore.car_correlation_matrix: car_sql.CORRELATION_MATRIX,
     car_explore.car_impute_horsepower: car_sql.FILLED_HORSEPOWER,
     car_explore.car_scaled_features: car_sql.SCALED_FEATURES,
     prototypes.car_nearest_prototype: car_sql.NEAREST_PROTOTYPE,
     prototypes.car_segment_profile: car_sql.SEGMENT_PROFILE,
+    prototypes.car_segment_outliers: car_sql.SEGMENT_OUTLIERS,
     tweet_features.tweet_label_counts: tweet_sql.LABEL_COUNTS,
     tweet_features.tweet_clean_text: tweet_sql.CLEAN_TEXT,
     tweet_features.tweet_tokens: tweet_sql.TOKENS,
@@ -56,6 +59,8 @@ DEFINITIONS = {
     quality.score_threshold_curve: quality_sql.THRESHOLD_CURVE,
     quality.score_curve_areas: quality_sql.CURVE_AREAS,
     quality.best_f1_threshold: quality_sql.BEST_F1_THRESHOLD,
+    quality.score_gains_by_decile: quality_sql.GAINS_BY_DECILE,
+    quality.score_calibration: quality_sql.CALIBRATION,
     overview.dataset_overview: intake_sql.DATASET_OVERVIEW,
     deliveries.csv_file_validation: intake_sql.FILE_VALIDATION,
     deliveries.csv_schema_inference: intake_sql.INFERRED_COLUMNS,
