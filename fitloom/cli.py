@@ -92,5 +92,5 @@ def _add_job(subparsers, name: str, job: Callable[..., DataFrame]) -> None:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, **PARAMETERS[parameter.name])
     command.add_argument("--result", metavar="DIR", help="write the whole result as Parquet to this new folder")
-    command.add_argument("--show", type=int, default=RESULT_PREVIEW_ROWS, metavar="ROWS", help="rows to print otherwise")
+    command.add_argument("--show", type=int, default=RESULT_PREVIEW_ROWS, help="rows to print otherwise")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+QUEUED_TASKS_PER_CORE = 4
 SMALL_INPUT_TASKS = 8
-WORTHWHILE_TASK_FILL = 0.025
+MAX_TRAINING_TASKS = 50_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -50,34 +52,48 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small scan, ahead of costly work on each row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core an equal share of a small scan, ahead of costly work on each row.
 
     An input with enough files or bytes to occupy the cluster is left alone and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+    if rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores)
 
 
-def training_tasks(row_count: int, rows_per_task: int) -> int:
-    """How many tasks share the passes of a fit. Small inputs get a few even though they do not fill them."""
-    worthwhile = min(SMALL_INPUT_TASKS, row_count / (rows_per_task * WORTHWHILE_TASK_FILL))
-    return math.ceil(max(1, worthwhile, row_count / rows_per_task))
+@dataclass(frozen=True)
+class TaskSize:
+    """The fewest rows that are worth a task in the passes of a fit, and the most that one should hold."""
 
+    least: int
+    most: int
 
-def in_training_order(rows: DataFrame, key: str, tasks: int, near: Sequence[str] = ()) -> DataFrame:
-    """Deal rows to tasks by their unique key, and sort each task's share by ``near`` and then the key.
+    def tasks_for(self, row_count: int) -> int:
+        """Every task of every pass sends statistics of the whole model, so tasks fill up before more are added."""
+        worthwhile = min(row_count // self.least, SMALL_INPUT_TASKS)
+        return min(max(1, worthwhile, math.ceil(row_count / self.most)), MAX_TRAINING_TASKS)
+
+
+def in_training_order(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """Arrange rows by their unique key in a way that depends on nothing but the rows.
 
     Spark ML draws its random numbers by partition and position, so a seed alone does not fix a
     model. With this layout neither the input files, the cluster's size nor a retried task changes it.
     """
-    return rows.repartition(tasks, key).sortWithinPartitions(*near, key)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark work side by side, and return the results in the order of the items."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], tasks_each: int = 1
+) -> list[Result]:
+    """Submit independent Spark work side by side, and return the results in the order of the items.
+
+    Work with so many tasks that it fills the cluster alone runs one item at a time, since several
+    would only compete for the room to cache their rows.
+    """
+    room = QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism // tasks_each
+    with ThreadPoolExecutor(min(max(room, 1), MAX_CONCURRENT_JOBS)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

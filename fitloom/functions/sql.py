@@ -51,7 +51,8 @@ def fields(line: str) -> str:
     return f"""list_transform(
         regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
         lambda field: CASE
-            WHEN field LIKE '"%' THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END)"""
+            WHEN field LIKE '"%' THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+            ELSE field END)"""
 
 
 def stacked(table: str, values: dict[str, str], keep: str = "") -> str:

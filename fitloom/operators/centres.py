@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fitloom.execution import cached, concurrently
 from fitloom.functions.literals import array_literal
 from fitloom.functions.vectors import column_distance
+from fitloom.operators.cleaning import with_blank_rows
 from fitloom.sources.tables import local_table
 
 Centres = list[list[float]]
@@ -59,14 +60,9 @@ def clustering_costs(points: DataFrame, columns: Sequence[str], candidates: Sequ
 
 
 def cluster_profile(assigned: DataFrame, centres: Centres, measures: Sequence[Column] = ()) -> DataFrame:
-    """A row per centre with its ``members``, ``cost`` and ``centre``, and any further aggregates.
-
-    Every centre is given one row of nulls, which aggregates skip, so that empty ones appear too. An
-    outer join would do the same, but Spark derives a filter from it that measures all distances again.
-    """
-    blanks = local_table(assigned.sparkSession, [(cluster,) for cluster in range(len(centres))], "cluster int")
+    """A row per centre, empty or not, with its ``members``, ``cost`` and ``centre``, and any further aggregates."""
     totals = [F.count("squared_distance").alias("members"), F.sum("squared_distance").alias("cost")]
-    profile = assigned.unionByName(blanks, allowMissingColumns=True).groupBy("cluster").agg(*totals, *measures)
+    profile = with_blank_rows(assigned, "cluster", range(len(centres))).groupBy("cluster").agg(*totals, *measures)
     return profile.fillna(0.0, "cost").withColumn("centre", centre_of(F.col("cluster"), centres))
 
 

@@ -32,6 +32,13 @@ class Classifier(ABC):
 class Trainer(ABC):
     """Features learnt from one set of training rows, computed once for any number of fits."""
 
+    examples: DataFrame
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks each pass of a fit takes."""
+        return max(self.examples.rdd.getNumPartitions(), 1)
+
     @abstractmethod
     def fit(self, setting) -> Classifier:
         """A model under one setting. All models of a trainer prepare rows alike."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 from fitloom.functions.literals import sql_name
 from fitloom.functions.numbers import finite, parse_decimal
 from fitloom.functions.statistics import mean
+from fitloom.sources.tables import local_table
 
 
 def is_text(rows: DataFrame, name: str) -> bool:
@@ -49,3 +50,14 @@ def fill_missing(rows: DataFrame, values: Mapping[str, float | None]) -> DataFra
 def impute_mean(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column's nulls by the mean of its other values."""
     return fill_missing(rows, column_means(rows, columns))
+
+
+def with_blank_rows(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
+    """Add a row of nulls for each given value of a column, so that grouping by it yields empty groups too.
+
+    Aggregates skip the nulls. An outer join would do the same, but Spark derives a filter from it
+    that computes the column a second time for every row.
+    """
+    column = f"{name} {rows.schema[name].dataType.simpleString()}"
+    blanks = local_table(rows.sparkSession, [(value,) for value in values], column)
+    return rows.unionByName(blanks, allowMissingColumns=True)

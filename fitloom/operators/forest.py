@@ -1,7 +1,8 @@
-"""Random forests, grown by Spark ML.
+"""Random forests, grown by Spark ML from counts of rows instead of from the rows themselves.
 
-``Forest`` takes any mix of numbers and categories. ``BinnedForest`` is for one to three number
-columns, where counting first makes the cost of growing independent of the number of rows.
+Spark ML's trees split only between 32 quantile bins per number, so they cannot tell apart rows with
+the same bins, categories and label. One aggregate counts the rows of each such cell, and the ten
+passes of growing then cost no more however many rows share a cell.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import checkpoint, in_training_order, training_tasks
+from fitloom.execution import TaskSize, checkpoint, concurrently, in_training_order
 from fitloom.functions.literals import array_literal
 from fitloom.operators.binning import QuantileBins
 from fitloom.operators.classifiers import Classifier, Trainer
@@ -25,9 +26,9 @@ from fitloom.operators.splitting import SEED
 from fitloom.sources.tables import local_table
 
 BINS = 32
-MAX_BINNED_COLUMNS = 3
 BUNDLES_PER_CELL = 32
-ROWS_PER_TASK = 250_000
+MAX_TABULATED_CELLS = BINS**3
+BUNDLES_PER_TASK = TaskSize(least=10_000, most=500_000)
 
 
 @dataclass(frozen=True)
@@ -37,57 +38,60 @@ class ForestSize:
 
 
 @dataclass(frozen=True)
-class Forest(Classifier):
-    """A forest over named attributes.
+class Cells:
+    """Describes rows by whole numbers: the bin of each number column and the index of each category.
 
-    Categories are unordered and null is one of them. A category that training never saw is scored
-    as the commonest one. Without any training rows there is no model and every probability is 0.
+    Null is a category. One that training never saw is taken as the commonest.
     """
 
-    attributes: list[str]
+    bins: QuantileBins
     encoder: CategoryEncoder
+
+    @property
+    def attributes(self) -> list[str]:
+        return [*self.bins.edges, *self.encoder.categories]
+
+    @property
+    def levels(self) -> dict[str, int]:
+        """The index columns, with their numbers of categories."""
+        return {f"_index_{place}": len(known) for place, known in enumerate(self.encoder.categories.values())}
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.bins.bin_names, *self.levels]
+
+    @property
+    def count(self) -> int:
+        return math.prod([*self.bins.sizes, *self.levels.values()])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        indexes = [F.greatest(self.encoder.position(name) - 1, F.lit(0)) for name in self.encoder.categories]
+        return self.bins.transform(rows).withColumns(dict(zip(self.levels, indexes)))
+
+
+@dataclass(frozen=True)
+class Forest(Classifier):
+    """A grown forest. Without any training rows there is no model and every probability is 0."""
+
+    cells: Cells
     model: PipelineModel | None
-    row_count: int
-
-    @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        key: str,
-        numbers: Sequence[str],
-        categories: Sequence[str],
-        size: ForestSize = ForestSize(),
-    ) -> "Forest":
-        """Learn from rows with a unique key and no missing numbers."""
-        attributes, row_count = [*numbers, *categories], training.count()
-        encoder = CategoryEncoder.fit(training, categories, with_null=True)
-        if row_count == 0:
-            return cls(attributes, encoder, None, row_count)
-        inputs = _model_inputs(attributes, encoder)
-        examples = training.withColumns(inputs).select(key, "label", *inputs)
-        bins = max([BINS, *map(len, encoder.categories.values())])
-        # Similar rows take the same paths through the trees, and are a quarter faster when they lie together.
-        ordered = in_training_order(examples, key, training_tasks(row_count, ROWS_PER_TASK), near=list(inputs))
-        return cls(attributes, encoder, _grow(checkpoint(ordered), list(inputs), size, maxBins=bins), row_count)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        if self.model is None:
-            return rows
-        return self.model.transform(rows.withColumns(_model_inputs(self.attributes, self.encoder)))
+        return rows if self.model is None else self.model.transform(self.cells.transform(rows))
 
     def probability(self) -> Column:
-        return F.lit(0.0) if self.model is None else _probability_of_one()
+        return F.lit(0.0) if self.model is None else vector_to_array(F.col("_class_shares"))[1]
 
     def importances(self) -> dict[str, float]:
         """Each attribute's share of the decrease in impurity; all 0 if no tree splits."""
         if self.model is None:
-            return dict.fromkeys(self.attributes, 0.0)
-        return dict(zip(self.attributes, self.model.stages[-1].featureImportances.toArray().tolist()))
+            return dict.fromkeys(self.cells.attributes, 0.0)
+        return dict(zip(self.cells.attributes, self.model.stages[-1].featureImportances.toArray().tolist()))
 
 
 @dataclass(frozen=True)
-class BinnedForest(Classifier):
-    """A forest over a few binned numbers, held as its answer for every combination of bins.
+class TabulatedForest(Classifier):
+    """A forest over a few numbers, held as its answer for every combination of bins.
 
     Scoring looks up one array element instead of walking every tree. A row with a null in one of
     the columns gets a null probability.
@@ -105,72 +109,64 @@ class BinnedForest(Classifier):
         return F.get(array_literal(self.probabilities, "double"), cell)
 
 
-class BinnedForestTrainer(Trainer):
-    """Grows forests from counts of rows instead of from the rows themselves.
+class ForestTrainer(Trainer):
+    """Counts labelled rows without missing numbers once, and grows any number of forests from the counts.
 
-    Spark ML's trees split only between 32 quantile bins per feature, so they cannot tell apart rows
-    with the same bins and label. One aggregate counts the rows of each such cell, and the count is
-    dealt into weighted bundles. Every row keeps its full weight, and a cell with few rows has one
-    bundle per row. In a fuller cell the bootstrap of each tree draws bundles, not single rows.
+    A cell's count is dealt into weighted bundles, so that every row keeps its full weight. A cell
+    with few rows has one bundle per row; in a fuller one each tree's bootstrap draws whole bundles.
     """
 
-    def __init__(self, training: DataFrame, columns: Sequence[str], bundles_per_cell: int = BUNDLES_PER_CELL):
-        if len(columns) > MAX_BINNED_COLUMNS:
-            raise ValueError(f"More than {MAX_BINNED_COLUMNS} columns make too many cells; use Forest.")
-        self.bins = QuantileBins.fit(training, columns, BINS)
-        cell = [*self.bins.bin_names, "label"]
-        counts = checkpoint(self.bins.transform(training).groupBy(*cell).count())
-
-        bundles = F.least("count", F.lit(bundles_per_cell))
+    def __init__(self, training: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()):
+        passes = [
+            training.count,
+            lambda: QuantileBins.fit(training, numbers, BINS),
+            lambda: CategoryEncoder.fit(training, categories, with_null=True),
+        ]
+        self.row_count, bins, encoder = concurrently(training.sparkSession, lambda run: run(), passes)
+        self.cells = Cells(bins, encoder)
+        tasks = BUNDLES_PER_TASK.tasks_for(min(self.row_count, 2 * self.cells.count * BUNDLES_PER_CELL))
+
+        cell = [*self.cells.names, "label"]
+        counts = in_training_order(self.cells.transform(training).groupBy(*cell).count(), cell, tasks)
+        bundles = F.least("count", F.lit(BUNDLES_PER_CELL))
         dealt = counts.withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
-        weight = F.call_function("div", F.col("count") + F.col("bundle"), bundles)
-        examples = dealt.select(F.struct(*cell, "bundle").alias("key"), *cell, weight.alias("weight"))
-        self.bundle_count = examples.count()
-        tasks = training_tasks(self.bundle_count, ROWS_PER_TASK)
-        self.examples = checkpoint(in_training_order(examples, "key", tasks).drop("key"))
-
-    def fit(self, setting: ForestSize = ForestSize()) -> BinnedForest:
-        names, cells = self.bins.bin_names, list(product(*map(range, self.bins.sizes)))
-        if self.bundle_count == 0:
-            return BinnedForest(self.bins, [0.0] * len(cells))
-        model = _grow(self.examples, names, setting, maxBins=BINS, weightCol="weight")
-        grid = local_table(self.examples.sparkSession, cells, ", ".join(f"{name} int" for name in names))
-        answers = sorted(model.transform(grid).select(*names, _probability_of_one()).collect())
-        return BinnedForest(self.bins, [answer[-1] for answer in answers])
-
-
-def _grow(examples: DataFrame, inputs: list[str], size: ForestSize, **params) -> PipelineModel:
-    forest = RandomForestClassifier(
-        impurity="gini",
-        maxDepth=size.max_depth,
-        numTrees=size.trees,
-        featureSubsetStrategy="auto",
-        seed=SEED,
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        probabilityCol="_class_shares",
-        rawPredictionCol="",
-        predictionCol="_class",
-        **params,
-    )
-    stages = [VectorAssembler(inputCols=inputs, outputCol="_inputs"), forest.setFeaturesCol("_inputs")]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", _nominal(F.col("label"), "label", 2)))
-
-
-def _probability_of_one() -> Column:
-    return vector_to_array(F.col("_class_shares"))[1]
-
-
-def _model_inputs(attributes: Sequence[str], encoder: CategoryEncoder) -> dict[str, Column]:
-    def value(name: str) -> Column:
-        if name not in encoder.categories:
-            return F.col(name)
-        index, levels = F.greatest(encoder.position(name) - 1, F.lit(0)), len(encoder.categories[name])
-        return _nominal(index, f"_input_{name}", levels) if levels > 1 else index
-
-    return {f"_input_{name}": value(name) for name in attributes}
-
-
-def _nominal(index: Column, name: str, levels: int) -> Column:
-    """Tell Spark ML that the column holds unordered levels, and how many."""
-    return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
+        weight = F.call_function("div", F.col("count") + F.col("bundle"), bundles).alias("weight")
+        unordered = [_nominal(name, levels) for name, levels in (self.cells.levels | {"label": 2}).items()]
+        self.examples = checkpoint(dealt.select(*bins.bin_names, *unordered, weight))
+
+    def grow(self, size: ForestSize = ForestSize()) -> Forest:
+        if self.row_count == 0:
+            return Forest(self.cells, None)
+        forest = RandomForestClassifier(
+            impurity="gini",
+            maxDepth=size.max_depth,
+            numTrees=size.trees,
+            featureSubsetStrategy="auto",
+            maxBins=max([BINS, *self.cells.levels.values()]),
+            seed=SEED,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            featuresCol="_inputs",
+            weightCol="weight",
+            probabilityCol="_class_shares",
+            rawPredictionCol="",
+            predictionCol="_class",
+        )
+        assembler = VectorAssembler(inputCols=self.cells.names, outputCol="_inputs")
+        return Forest(self.cells, Pipeline(stages=[assembler, forest]).fit(self.examples))
+
+    def fit(self, setting: ForestSize = ForestSize()) -> TabulatedForest:
+        """Grow a forest over at most three numbers, and tabulate it."""
+        if self.cells.levels or self.cells.count > MAX_TABULATED_CELLS:
+            raise ValueError("Only a forest over at most three numbers can be tabulated; use grow.")
+        forest, names = self.grow(setting), self.cells.names
+        every_cell = list(product(*map(range, self.cells.bins.sizes)))
+        grid = local_table(self.examples.sparkSession, every_cell, ", ".join(f"{name} int" for name in names))
+        answers = (forest.model.transform(grid) if forest.model else grid).select(*names, forest.probability())
+        return TabulatedForest(self.cells.bins, [answer[-1] for answer in sorted(answers.collect())])
+
+
+def _nominal(name: str, levels: int) -> Column:
+    """Tell Spark ML that a column holds unordered levels, and how many. It refuses a single level."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": levels}} if levels > 1 else {}
+    return F.col(name).cast("double").alias(name, metadata=metadata)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import cached, concurrently, in_training_order, training_tasks
+from fitloom.execution import TaskSize, cached, concurrently, in_training_order
 from fitloom.functions.literals import array_literal
 from fitloom.functions.vectors import array_distance
 from fitloom.operators.centres import Centres, ClusterTotals, centre_of, cluster_totals
@@ -18,7 +18,7 @@ from fitloom.sources.folders import Journal
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = TaskSize(least=25_000, most=1_000_000)
 # Passes that look for starting centres. More are needed only when a few points repeat very often.
 SEEDING_PASSES = (2, 8, 32)
 
@@ -57,9 +57,12 @@ def fit_clusterings(
     """
     if row_count == 0:
         return [Clustering([], None, []) for _ in ks]
-    ordered = in_training_order(points.select(key, "features"), key, training_tasks(row_count, ROWS_PER_TASK))
-    with cached(ordered.select("features").withMetadata("features", {})) as vectors:
-        return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis), ks)
+    tasks = ROWS_PER_TASK.tasks_for(row_count)
+    ordered = in_training_order(points.select(key, "features"), [key], tasks)
+    with cached(ordered) as rows:
+        # Given a cached DataFrame itself, KMeans would decode it in every iteration instead of keeping the vectors.
+        vectors = rows.select("features").withMetadata("features", {})
+        return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis), ks, tasks)
 
 
 def refine_centres(
@@ -99,7 +102,8 @@ def largest_move(before: Centres, after: Centres) -> float:
 
 
 def _fit(vectors: DataFrame, k: int, sort_axis: int) -> Clustering:
-    kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED, predictionCol="cluster")
+    # The block solver, which Spark may pick by default, fails when it finds fewer than k starting centres.
+    kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED, solver="row", predictionCol="cluster")
     for passes in SEEDING_PASSES:
         model = kmeans.setInitSteps(passes).fit(vectors)
         used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size > 0]

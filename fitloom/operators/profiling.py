@@ -1,7 +1,7 @@
 """Column profiles. Each reads a column once, whatever it measures, and returns a row per column."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.literals import array_literal, sql_name
 from fitloom.functions.statistics import correlation
-from fitloom.operators.cleaning import as_number, is_text, to_numbers
-from fitloom.sources.tables import local_table
+from fitloom.operators.cleaning import as_number, is_text, to_numbers, with_blank_rows
 
 # 2^15 registers give a standard error of 0.6% in 16 KB per column.
 DISTINCT_SKETCH_BITS = 15
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 5_000
+# In 99 of 100 cases a quantile's rank is then off by less than 0.02% of the values.
+QUANTILE_SKETCH_SIZE = 16_384
+MERGE_LANES = 512
 
 
 def overview(rows: DataFrame) -> DataFrame:
@@ -89,44 +89,51 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The pairs are groups of one narrow aggregate, which stays within what Spark compiles to fast code.
     """
     pairs = list(combinations(columns, 2))
-    paired = [F.struct(F.lit(pair), F.col(a).alias("left"), F.col(b).alias("right")) for pair, (a, b) in enumerate(pairs)]
+    paired = [F.struct(F.lit(n), F.col(a).alias("left"), F.col(b).alias("right")) for n, (a, b) in enumerate(pairs)]
     values = to_numbers(rows, columns).select(F.inline(F.array(*paired)).alias("pair", "left", "right")).dropna()
-    every_pair = local_table(rows.sparkSession, [(pair,) for pair in range(len(pairs))], "pair int")
 
     measures = [F.count("left").alias("n"), correlation(F.col("left"), F.col("right")).alias("correlation")]
-    measured = values.unionByName(every_pair, allowMissingColumns=True).groupBy("pair").agg(*measures)
+    measured = with_blank_rows(values, "pair", range(len(pairs))).groupBy("pair").agg(*measures)
     names = array_literal(pairs, "array<string>")[F.col("pair")]
     return measured.select(names[0].alias("feature_a"), names[1].alias("feature_b"), "n", "correlation")
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of how many are distinct."""
-    summaries = []
-    for name in columns:
+
+    def sketch(name: str) -> Column:
         # The sketch takes no doubles and ignores empty text, so it is fed the values' hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
-        estimate = F.hll_sketch_estimate(sketch).alias("distinct_estimate")
-        summaries.append([F.lit(name).alias("column_name"), F.count(name).alias("n"), estimate])
-    return _summarise(rows, summaries)
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
+
+    lanes = with_blank_rows(_sketches_by_lane(rows, columns, sketch), "column_name", columns).fillna(0, "n")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
+    return lanes.groupBy("column_name").agg(F.sum("n").alias("n"), estimate)
 
 
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Sketched quantiles of each column's finite numbers, for the groups that have any."""
-    shares = [percent / 100 for percent in percents]
+    """Quantiles of each column's finite numbers from KLL sketches, for the groups that have any."""
+    sketch = partial(F.kll_sketch_agg_double, k=QUANTILE_SKETCH_SIZE)
+    lanes = _sketches_by_lane(to_numbers(rows, columns), columns, sketch, by).where(F.col("n") > 0)
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    found = lanes.groupBy(*by, "column_name").agg(
+        F.lit(list(percents)).alias("pct"),
+        F.sum("n").alias("n"),
+        F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in percents])).alias("quantile"),
+    )
+    quantiles = found.select(*by, "column_name", "n", F.inline(F.arrays_zip("pct", "quantile")))
+    return quantiles.select(*found.columns)
+
+
+def _sketches_by_lane(
+    rows: DataFrame, columns: Sequence[str], sketch: Callable[[str], Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Each column's ``n`` and ``sketch``, merged as far as a few lanes, so that no task fetches those of all tasks."""
     summaries = [
-        [
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.lit(list(percents)).alias("pct"),
-            F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias("quantile"),
-        ]
-        for name in columns
+        [F.lit(name).alias("column_name"), F.count(name).alias("n"), sketch(name).alias("sketch")] for name in columns
     ]
-    sketched = _summarise(to_numbers(rows, columns), summaries, by)
-    quantiles = sketched.select(*by, "column_name", "n", F.inline(F.arrays_zip("pct", "quantile")))
-    return quantiles.select(*by, "column_name", "pct", "n", "quantile")
+    return _summarise(rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES), summaries, [*by, "_lane"])
 
 
 def _moments(numbers: Column | str, count_name: str = "n") -> list[Column]:

@@ -65,7 +65,7 @@ def grid_search(
     subsets = [training.where(fold_of_row != fold) for fold in range(folds + 1)]
     *trainers, final_trainer = concurrently(spark, make_trainer, subsets)
     fits = list(product(range(folds), settings))
-    models = dict(zip(fits, concurrently(spark, lambda fit: trainers[fit[0]].fit(fit[1]), fits)))
+    models = dict(zip(fits, concurrently(spark, lambda fit: trainers[fit[0]].fit(fit[1]), fits, final_trainer.tasks)))
 
     def validate(fold: int) -> list[float | None]:
         return judge([models[fold, setting] for setting in settings], training.where(fold_of_row == fold), measure)

@@ -52,9 +52,8 @@ class Vocabulary:
     def counts(self, documents: DataFrame, key: str) -> DataFrame:
         """One row per document and vocabulary term in it: the key, ``term``, ``term_index`` and ``n``."""
         entries = self.transform(documents).select(key, F.inline(sparse_entries(F.col("features"))))
-        index = F.col("index")
-        term = array_literal(self.terms, "string")[index]
-        return entries.select(key, term.alias("term"), index.alias("term_index"), F.col("value").cast("long").alias("n"))
+        term = array_literal(self.terms, "string")[F.col("index")]
+        return entries.select(key, term, "index", F.col("value").cast("bigint")).toDF(key, "term", "term_index", "n")
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.operators import profiling
 from fitloom.operators.crosstabs import crosstabs
 from fitloom.operators.encoding import CategoryEncoder
-from fitloom.operators.forest import BinnedForestTrainer
+from fitloom.operators.forest import ForestTrainer
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.operators.splitting import training_rows, with_split
 from fitloom.plans.churn import explore
@@ -37,7 +37,7 @@ def run_churn_job(
     report.value("Churn values in label order", encoder.categories["churn"])
     report.preview("First feature rows", feature_table(prepared))
 
-    forest = BinnedForestTrainer(training_rows(prepared), FEATURES).fit()
+    forest = ForestTrainer(training_rows(prepared), FEATURES).fit()
     predictions = forest.score(prepared).select(*PREDICTION_COLUMNS)
     report.table("Test confusion counts and accuracy", held_out_accuracy(predictions))
     return predictions

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import spread, staged
+from fitloom.execution import cached, spread, staged
 from fitloom.functions.metrics import Confusion
 from fitloom.operators.binning import QuantileBins
 from fitloom.operators.centres import assign, cluster_profile
 from fitloom.operators.cleaning import to_numbers
 from fitloom.operators.encoding import CategoryEncoder
 from fitloom.operators.evaluation import accuracy_table, confusion_cells
-from fitloom.operators.forest import BinnedForest, BinnedForestTrainer, Forest, ForestSize
+from fitloom.operators.forest import ForestSize, ForestTrainer, TabulatedForest
 from fitloom.operators.kmeans import fit_clusterings, with_features
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.operators.splitting import held_out_rows, training_rows, with_folds, with_split
@@ -35,16 +35,16 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 def store_risk_model(cleaned: DataFrame, path: str) -> None:
     """Learn churn from the two charges of all usable rows, and store the forest with its bins."""
-    forest = BinnedForestTrainer(with_churn_label(usable(cleaned)), CHARGES).fit()
+    forest = ForestTrainer(with_churn_label(usable(cleaned)), CHARGES).fit()
     Journal(cleaned.sparkSession, path).append(asdict(forest))
 
 
-def load_risk_model(spark: SparkSession, path: str) -> BinnedForest:
+def load_risk_model(spark: SparkSession, path: str) -> TabulatedForest:
     stored = Journal(spark, path).require_latest()
-    return BinnedForest(QuantileBins(**stored["bins"]), stored["probabilities"])
+    return TabulatedForest(QuantileBins(**stored["bins"]), stored["probabilities"])
 
 
-def with_risk(states: DataFrame, model: BinnedForest) -> DataFrame:
+def with_risk(states: DataFrame, model: TabulatedForest) -> DataFrame:
     """Add the ``probability`` of churn to raw customer states. It is null, and ``scored`` false, without charges."""
     return model.score(to_numbers(states, CHARGES)).withColumn("scored", F.isnotnull("probability"))
 
@@ -53,8 +53,8 @@ def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report
     """Predictions of a forest that learns from all 19 attributes of the training rows, not only the charges."""
     rows = with_split(usable(read_cleaned(spark, data_dir), AMOUNTS), "record_id")
     labelled = rows.withColumn("label", CategoryEncoder.fit(rows, ["churn"]).index("churn"))
-    forest = Forest.fit(training_rows(labelled), "record_id", AMOUNTS, CATEGORIES)
-    alike_together = spread(labelled, "record_id").sortWithinPartitions(*AMOUNTS)
+    forest = ForestTrainer(training_rows(labelled), AMOUNTS, CATEGORIES).grow()
+    alike_together = spread(labelled).sortWithinPartitions(*AMOUNTS)
     predictions = staged(forest.score(alike_together).select(*PREDICTION_COLUMNS))
     (report or Report()).table("Test confusion counts and accuracy", held_out_accuracy(predictions))
     return predictions
@@ -62,21 +62,21 @@ def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19 attributes, ranked by their share in what a forest on all usable rows explains."""
-    rows = with_churn_label(usable(read_cleaned(spark, data_dir), AMOUNTS))
-    forest = Forest.fit(rows, "record_id", AMOUNTS, CATEGORIES)
-    ranked = sorted(forest.importances().items(), key=lambda entry: (-entry[1], entry[0]))
-    table = [(name, forest.row_count, importance, rank) for rank, (name, importance) in enumerate(ranked, start=1)]
+    trainer = ForestTrainer(with_churn_label(usable(read_cleaned(spark, data_dir), AMOUNTS)), AMOUNTS, CATEGORIES)
+    ranked = sorted(trainer.grow().importances().items(), key=lambda entry: (-entry[1], entry[0]))
+    table = [(name, trainer.row_count, importance, rank) for rank, (name, importance) in enumerate(ranked, start=1)]
     return local_table(spark, table, "attribute string, usable_rows bigint, importance double, importance_rank int")
 
 
 def churn_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy of four forest sizes on the two charges, and the test accuracy of the best."""
-    rows = with_folds(with_split(with_churn_label(usable(read_cleaned(spark, data_dir))), "record_id"), "record_id")
-    make_trainer = partial(BinnedForestTrainer, columns=CHARGES)
-    search = grid_search(training_rows(rows), make_trainer, FOREST_GRID, Confusion.accuracy)
-    (test_accuracy,) = judge([search.model], held_out_rows(rows), Confusion.accuracy)
+    dealt = with_folds(with_split(with_churn_label(usable(read_cleaned(spark, data_dir))), "record_id"), "record_id")
+    with cached(dealt.select("split", "fold", "label", *CHARGES)) as rows:
+        row_count = rows.count()
+        make_trainer = partial(ForestTrainer, numbers=CHARGES)
+        search = grid_search(training_rows(rows), make_trainer, FOREST_GRID, Confusion.accuracy)
+        (test_accuracy,) = judge([search.model], held_out_rows(rows), Confusion.accuracy)
 
-    row_count = rows.count()
     table = [(size.max_depth, size.trees, row_count, *scores) for size, *scores in search.summary(test_accuracy)]
     schema = (
         "max_depth int, trees int, usable_rows bigint, fold_accuracies array<double>, "

@@ -155,7 +155,8 @@ _AMOUNTS = {name: finite(name) for name in ("tenure", "monthly_charges")} | {"to
 
 UPDATE_DRIFT = f"""
 WITH sides AS (
-    SELECT *, false AS later FROM subscribers UNION ALL BY NAME SELECT DISTINCT *, true AS later FROM subscriber_updates),
+    SELECT *, false AS later FROM subscribers
+    UNION ALL BY NAME SELECT DISTINCT *, true AS later FROM subscriber_updates),
 shares AS (
     SELECT column_name, count(*) FILTER (later) / (SELECT nullif(count(*), 0) FROM sides WHERE later)
                         - count(*) FILTER (NOT later) / (SELECT nullif(count(*), 0) FROM sides WHERE NOT later) AS gap

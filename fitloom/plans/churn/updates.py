@@ -1,5 +1,7 @@
 """Keeping one current state per customer as updates arrive, late, repeated or out of order."""
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,10 @@ from fitloom.sources.tables import read_table
 
 # A customer's state with the highest of these wins. Extract rows lack the first two, so any update beats them.
 VERSION = {"changed_at": "timestamp", "update_id": "bigint", "record_id": "bigint"}
+ATTRIBUTES = tuple(name for name in CUSTOMER if name != "customer_id")
 DELIVERY_PERIOD = timedelta(days=7)
 MAX_DELIVERIES = 100_000
+MAX_UPSERTS_PER_RUN = 4
 
 
 def as_states(rows: DataFrame) -> DataFrame:
@@ -51,21 +55,27 @@ class CustomerTable:
         """Upsert the updates in deliveries, one per period of ``received_at``.
 
         The table notes a fingerprint of each delivery it has taken in, so a rerun skips those that
-        are unchanged and takes up after a stop. Taking one in twice would do no harm either.
+        are unchanged and takes up after a stop. Taking one in twice would do no harm either. A long
+        backlog is worked off several deliveries at a time.
         """
         received = F.col("received_at")
         fingerprint = F.sum(F.xxhash64("update_id").cast("decimal(38,0)")).cast("string")
         periods = updates.groupBy(period_number(received, period)).agg(fingerprint)
+        deliveries = sorted(collect_bounded(periods, MAX_DELIVERIES, "deliveries"))
         taken = self._table.notes().get("deliveries", {})
-        for number, content in sorted(collect_bounded(periods, MAX_DELIVERIES, "deliveries")):
-            if taken.get(str(number)) != content:
-                start, end = (period_start(F.lit(bound), period) for bound in (number, number + 1))
-                delivery = updates.where((received >= start) & (received < end))
-                taken[str(number)] = content
-                self._table.append(self._changes(delivery, is_new=True), deliveries=taken)
+        backlog = [(number, content) for number, content in deliveries if taken.get(str(number)) != content]
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+        step = max(math.ceil(len(backlog) / MAX_UPSERTS_PER_RUN), 1)
+        for due in (backlog[first : first + step] for first in range(0, len(backlog), step)):
+            start, end = (period_start(F.lit(number), period) for number in (due[0][0], due[-1][0] + 1))
+            taken |= {str(number): content for number, content in due}
+            changes = self._changes(updates.where((received >= start) & (received < end)), is_new=True)
+            self._table.append(changes, deliveries=taken)
+
+    def read(self, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+        """Every customer's id, winning ``update_id``, whether the extract lacks them, and the given attributes."""
+        current = self._table.select("customer_id", *VERSION, "is_new", *attributes)
+        return current.select("customer_id", "update_id", "is_new", *attributes)
 
     @staticmethod
     def _changes(rows: DataFrame, is_new: bool) -> DataFrame:
@@ -84,7 +94,7 @@ def churn_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     customers = CustomerTable(spark, f"{folder}/customers")
     customers.start_from(subscribers)
     customers.merge(updates)
-    return customers.read().select("customer_id", "update_id", "is_new", "tenure", "contract", *CHARGES, "churn")
+    return customers.read(["tenure", "contract", *CHARGES, "churn"])
 
 
 def churn_update_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def embedding_kmeans(
     is_complete = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
     kept = read_table(spark, data_dir, "embeddings").where(is_complete)
     scaler = ArrayScaler.fit(kept, "embedding")
-    points = spread(kept, "vec_id").select("vec_id", array_to_vector(scaler.scaled("embedding")).alias("features"))
+    points = spread(kept).select("vec_id", array_to_vector(scaler.scaled("embedding")).alias("features"))
 
     (clustering,) = fit_clusterings(points, "vec_id", scaler.row_count, [k])
     assigned = clustering.assign(points).select("vec_id", "cluster", "squared_distance")

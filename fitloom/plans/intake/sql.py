@@ -22,7 +22,8 @@ FILE_VALIDATION = f"""
 WITH {_MEASURED}
 SELECT dataset, file_name, bool_or(line_no = 1 AND {without_byte_order_mark("line")} = header) AS header_ok,
        count(*) FILTER (line_no <> 1 AND NOT is_data) AS blank_lines, count(*) FILTER (is_data) AS data_lines,
-       count(*) FILTER (is_data AND surplus < 0) AS short_lines, count(*) FILTER (is_data AND surplus > 0) AS long_lines,
+       count(*) FILTER (is_data AND surplus < 0) AS short_lines,
+       count(*) FILTER (is_data AND surplus > 0) AS long_lines,
        count(*) FILTER (is_data AND line = header) AS repeated_headers
 FROM measured GROUP BY dataset, file_name
 """

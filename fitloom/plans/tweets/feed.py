@@ -51,7 +51,8 @@ class PostClassifier:
         """Replace ``tweet`` by ``known_terms``, ``probability`` and ``prediction``. Works on streams."""
         prepared = self.model.prepare(with_terms(posts, "tweet", self.stop_words))
         known_terms = vector_sum(F.col("features")).cast("bigint").alias("known_terms")
-        scored = prepared.select(*posts.drop("tweet").columns, known_terms, self.model.probability().alias("probability"))
+        probability = self.model.probability().alias("probability")
+        scored = prepared.select(*posts.drop("tweet").columns, known_terms, probability)
         return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
@@ -118,4 +119,4 @@ def feed_approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(classifier: PostClassifier, posts: DataFrame) -> DataFrame:
     """Scoring comes before dropping repeats, so that the shuffle carries a few numbers and no text."""
-    return once_per_post(classifier.score(spread(posts, "tweet_id")))
+    return once_per_post(classifier.score(spread(posts)))

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import cached, checkpoint, concurrently, in_training_order, training_tasks
+from fitloom.execution import TaskSize, cached, checkpoint, concurrently, in_training_order
 from fitloom.functions.metrics import Confusion
 from fitloom.functions.vectors import vector_sum
 from fitloom.operators.hashing import fit_hashed_tfidf
@@ -27,13 +27,13 @@ PENALTY_GRID = [Penalty(l1_share, strength) for l1_share in (0.0, 0.5, 1.0) for
 RIDGE = Penalty(l1_share=0.0, strength=0.1)
 ELASTIC = Penalty(l1_share=0.5, strength=0.1)
 TOPICS = 4
-TWEETS_PER_TASK = 600_000
+TWEETS_PER_TASK = TaskSize(least=25_000, most=600_000)
 
 
 @contextmanager
 def training_terms(tweets: DataFrame, stop_words: list[str]) -> Iterator[DataFrame]:
     """The tweets' labels, folds and terms, tokenised once and cached for the passes of training."""
-    ordered = in_training_order(tweets, "tweet_id", training_tasks(tweets.count(), TWEETS_PER_TASK))
+    ordered = in_training_order(tweets, ["tweet_id"], TWEETS_PER_TASK.tasks_for(tweets.count()))
     with cached(with_terms(ordered, "tweet", stop_words).drop("tweet_id", "tweet", "tokens", "split")) as terms:
         yield terms
 
@@ -61,7 +61,7 @@ def tweet_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     if tweets.select("label").distinct().count() == 2:
         with training_terms(tweets, read_stop_words(spark, data_dir)) as training:
             trainer = TextTrainer(training, Vocabulary.fit)
-        for kind, model in zip(penalties, concurrently(spark, trainer.fit, penalties.values())):
+        for kind, model in zip(penalties, concurrently(spark, trainer.fit, penalties.values(), trainer.tasks)):
             table.append((kind, "(intercept)", model.intercept))
             table.extend((kind, term, weight) for term, weight in zip(model.features.terms, model.weights))
     return local_table(spark, table, "penalty_kind string, term string, weight double")

@@ -13,12 +13,13 @@ MAX_STOP_WORDS = 100_000
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return [row.word for row in collect_bounded(read_table(spark, data_dir, "stop_words"), MAX_STOP_WORDS, "stop words")]
+    words = collect_bounded(read_table(spark, data_dir, "stop_words"), MAX_STOP_WORDS, "stop words")
+    return [row.word for row in words]
 
 
 def tokenised(posts: DataFrame, stop_words: list[str]) -> DataFrame:
     """Add ``tokens`` and ``terms`` to rows read from a table, with every core at work on them."""
-    return with_terms(spread(posts, "tweet_id"), "tweet", stop_words)
+    return with_terms(spread(posts), "tweet", stop_words)
 
 
 def read_tokenised(spark: SparkSession, data_dir: str) -> DataFrame:

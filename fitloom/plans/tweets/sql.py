@@ -29,7 +29,8 @@ CLEAN_TEXT = f"SELECT tweet_id, {clean_text('tweet')} AS clean_text FROM tweets"
 TOKENS = f"""
 SELECT tweet_id, {tokens("tweet")} AS tokens, coalesce(kept, []) AS terms
 FROM tweets LEFT JOIN (
-    SELECT tweet_id, list(term ORDER BY place) AS kept FROM ({occurrences("tweets")}) GROUP BY tweet_id) USING (tweet_id)
+    SELECT tweet_id, list(term ORDER BY place) AS kept FROM ({occurrences("tweets")}) GROUP BY tweet_id)
+USING (tweet_id)
 """
 
 VOCABULARY = f"WITH {LEARNT_VOCABULARY} SELECT * FROM vocabulary"
@@ -50,7 +51,8 @@ shares AS (
            (tweets_0 + tweets_1) / (SELECT count(*) FROM labelled) AS of_term
     FROM held)
 SELECT term, tweets_0, tweets_1,
-       (of_both - of_term * of_label) / nullif(sqrt(of_term * (1 - of_term) * of_label * (1 - of_label)), 0) AS correlation
+       (of_both - of_term * of_label)
+           / nullif(sqrt(of_term * (1 - of_term) * of_label * (1 - of_label)), 0) AS correlation
 FROM shares
 """
 

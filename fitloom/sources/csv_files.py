@@ -14,7 +14,11 @@ from fitloom.sources.tables import MAX_FILES_PER_BATCH
 
 # Spark's reader splits the files among tasks and skips headers and lines of only white space. With
 # a line feed for every special character it hands the other lines over whole, damaged or not.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n", "recursiveFileLookup": True}
+_WHOLE_LINES = {
+    "header": True,
+    "recursiveFileLookup": True,
+    **dict.fromkeys(("lineSep", "sep", "quote", "escape"), "\n"),
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

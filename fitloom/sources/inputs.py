@@ -23,8 +23,9 @@ def read_any(spark: SparkSession, location: str, input_format: str = "parquet")
 
 def read_input(spark: SparkSession, dataset: str, location: str, input_format: str = "parquet") -> DataFrame:
     """A known dataset in its declared columns. CSV fields fill those by position, with nothing inferred."""
-    rows = _load_numbered(spark, dataset, location) if input_format == "csv" else read_any(spark, location, input_format)
-    return rows.select(*TABLES[dataset])
+    if input_format == "csv":
+        return _load_numbered(spark, dataset, location)
+    return read_any(spark, location, input_format).select(*TABLES[dataset])
 
 
 def _load_numbered(spark: SparkSession, dataset: str, location: str) -> DataFrame:
@@ -34,5 +35,5 @@ def _load_numbered(spark: SparkSession, dataset: str, location: str) -> DataFram
     """
     layout = CSV_LAYOUTS[dataset]
     ids = {name: F.monotonically_increasing_id() for name in TABLES[dataset] if name not in layout.columns}
-    rows = read_csv(spark, location, layout.columns).withColumns(ids)
+    rows = read_csv(spark, location, layout.columns).withColumns(ids).select(*TABLES[dataset])
     return StoredTable(spark, f"{job_folder(spark, None)}/{dataset}").replace(rows)

@@ -96,8 +96,15 @@ class KeyedTable(StoredTable):
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. Other rows are dropped before the merge."""
+        return self._merge(self._changes().join(keys, keys.columns, "left_semi"))
+
+    def select(self, *columns: str) -> DataFrame:
+        """The current rows in these columns, which must include all that the merge needs. No others are read."""
+        return self._merge(self._changes().select(*columns))
+
+    def _changes(self) -> DataFrame:
         entry = self._journal.require_latest()
-        return self._merge(self._scan(entry["parts"], entry["schema"]).join(keys, keys.columns, "left_semi"))
+        return self._scan(entry["parts"], entry["schema"])
 
     def _combine(self, parts: list[dict], schema: dict) -> DataFrame:
         rows = self._scan(parts, schema)

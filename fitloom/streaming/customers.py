@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fitloom.execution import cached
 from fitloom.functions.numbers import parse_decimal
 from fitloom.operators.crosstabs import as_category
-from fitloom.operators.forest import BinnedForest
+from fitloom.operators.forest import TabulatedForest
 from fitloom.plans.churn.models import load_risk_model, store_risk_model, with_risk
 from fitloom.plans.churn.prepare import CHARGES, read_cleaned
 from fitloom.plans.churn.updates import VERSION, as_states, current_states
@@ -26,7 +26,7 @@ CELL = ["contract", "churn"]
 class RiskScoring(StreamJob):
     """Every updated customer's probability of churn, by their latest change."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: BinnedForest):
+    def __init__(self, spark: SparkSession, folder: str, model: TabulatedForest):
         super().__init__(spark, folder)
         self.model = model
         self.table = KeyedTable(spark, f"{folder}/table", current_states)

@@ -79,7 +79,7 @@ class OncePerKeyJob(StreamJob):
         # The keys are written last, so a replay that still has to add the rows does not find them seen.
         keys = batch.select(self.key, F.unix_micros("received_at").alias("arrival"))
         if lacks_batch(self.table, batch_id):
-            arrived = self.measure(spread(batch, self.key)).dropDuplicates([self.key])
+            arrived = self.measure(spread(batch)).dropDuplicates([self.key])
             self.table.append(self.summarise(self._unseen(arrived, keys)), batch_id=batch_id)
         if lacks_batch(self.seen, batch_id):
             self.seen.append(keys.distinct(), batch_id=batch_id)

@@ -144,7 +144,8 @@ PROTOTYPES = [
 _UPDATES = [_customer() | {"changed_at": _instant(4), "received_at": _instant(400)} for _ in range(60)]
 _NEWCOMERS = [row | {"customer_id": f"new{place % 7}", "contract": "Weekly"} for place, row in enumerate(_UPDATES[:20])]
 _POSTS = [
-    {"author_id": _pick([None, 1, 1, 1, 2, 3, 4]), "posted_at": _instant(30), "received_at": _instant(99), "tweet": _text()}
+    {"author_id": _pick([None, 1, 1, 1, 2, 3, 4]), "posted_at": _instant(30), "received_at": _instant(99)}
+    | {"tweet": _text()}
     for _ in range(70)
 ]
 _SILENT_POST = {"author_id": 5, "posted_at": START.replace(year=1969, minute=30), "received_at": START, "tweet": None}

@@ -3,6 +3,7 @@
 import bisect
 import random
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 
@@ -16,7 +17,8 @@ from tests.support import by_key, column, rows_of, run_sql, table_rows, write_ta
 
 
 def test_distinct_estimates_are_within_five_percent(spark, any_dir):
-    estimates, rows = by_key(rows_of(churn_approx_distinct(spark, any_dir)), "column_name"), table_rows(any_dir, "subscribers")
+    estimates = by_key(rows_of(churn_approx_distinct(spark, any_dir)), "column_name")
+    rows = table_rows(any_dir, "subscribers")
     assert estimates.keys() == CUSTOMER.keys()
     for name, estimate in estimates.items():
         values = [repr(value) for value in column(rows, name) if value is not None]
@@ -42,7 +44,8 @@ def test_quantiles_stand_near_their_ranks(spark, any_dir):
 
 def assert_areas_are_close(spark, data_dir):
     def by_model(rows):
-        return {(row["run_name"], row["model_name"], row["positives"], row["negatives"]): row["roc_area"] for row in rows}
+        exact_columns = itemgetter("run_name", "model_name", "positives", "negatives")
+        return {exact_columns(row): row["roc_area"] for row in rows}
 
     exact = by_model(run_sql(data_dir, CURVE_AREAS))
     assert by_model(rows_of(approx_score_roc_area(spark, data_dir))) == pytest.approx(exact, abs=0.003)

@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from fitloom.operators.forest import BinnedForestTrainer, Forest, ForestSize
+from fitloom.operators.forest import ForestSize, ForestTrainer
 from fitloom.operators.splitting import held_out_rows, training_rows, with_split
 from fitloom.plans.churn import models
 from fitloom.plans.churn.explore import churn_class_counts, churn_clean_table
@@ -39,7 +39,8 @@ def area(predictions):
 
 
 def test_job_predicts_every_usable_row_and_reports_its_steps(spark, any_dir, report):
-    predictions, customers = rows_of(churn_prediction_job(spark, any_dir, report)), brute_force.usable_customers(any_dir)
+    predictions = rows_of(churn_prediction_job(spark, any_dir, report))
+    customers = brute_force.usable_customers(any_dir)
     assert_predicts_every_row(predictions, customers)
 
     probabilities, by_id = defaultdict(set), by_key(predictions, "record_id")
@@ -67,7 +68,7 @@ def test_job_generalises_and_does_not_depend_on_the_file_layout(spark, medium_di
 
 def test_forest_from_cell_counts_agrees_with_one_grown_on_the_rows(spark, medium_dir):
     rows = with_split(with_churn_label(usable(read_cleaned(spark, medium_dir))), "record_id")
-    ours = rows_of(BinnedForestTrainer(training_rows(rows), CHARGES).fit().score(held_out_rows(rows)))
+    ours = rows_of(ForestTrainer(training_rows(rows), CHARGES).fit().score(held_out_rows(rows)))
 
     vectors = VectorAssembler(inputCols=CHARGES, outputCol="features").transform(rows)
     plain = RandomForestClassifier(maxDepth=10, numTrees=50, seed=1123).fit(training_rows(vectors))
@@ -82,7 +83,8 @@ def test_forest_from_cell_counts_agrees_with_one_grown_on_the_rows(spark, medium
 def test_held_out_labels_never_reach_the_forest(spark, small_dir, tmp_path, report):
     before = by_key(rows_of(models.churn_forest_all_features(spark, small_dir, report)), "record_id")
     hidden = set(column(held_out(before.values()), "record_id"))
-    altered = [row | {"churn": "No"} if row["record_id"] in hidden else row for row in table_rows(small_dir, "subscribers")]
+    given = table_rows(small_dir, "subscribers")
+    altered = [row | {"churn": "No"} if row["record_id"] in hidden else row for row in given]
     after = rows_of(models.churn_forest_all_features(spark, write_tables(tmp_path, subscribers=altered[::-1]), report))
     assert all(row["probability"] == before[row["record_id"]]["probability"] for row in after)
 
@@ -96,10 +98,11 @@ def test_forest_on_all_attributes_predicts_every_usable_row(spark, any_dir, medi
 
 def test_forest_tells_null_from_other_categories_and_scores_unseen_ones(spark):
     colours = ["red", "red", None, "null", ""] * 20
-    examples = [(key, colour, int(colour is None)) for key, colour in enumerate(colours)]
-    training = spark.createDataFrame(examples, "key int, colour string, label int")
-    forest = Forest.fit(training, "key", [], ["colour"], ForestSize(max_depth=2, trees=5))
-    scored = rows_of(forest.score(spark.createDataFrame([(None,), ("null",), ("",), ("new",)], "colour string")))
+    examples = [(1, colour, int(colour is None)) for colour in colours]
+    training = spark.createDataFrame(examples, "size int, colour string, label int")
+    forest = ForestTrainer(training, ["size"], ["colour"]).grow(ForestSize(max_depth=2, trees=5))
+    later = spark.createDataFrame([(1, None), (1, "null"), (1, ""), (1, "new")], "size int, colour string")
+    scored = rows_of(forest.score(later))
     assert column(scored, "prediction") == [1, 0, 0, 0]
 
 
@@ -116,7 +119,8 @@ def test_importances_are_ranked_shares(spark, any_dir, medium_dir):
 
 
 def test_grid_search_chooses_the_best_mean_accuracy(spark, filled_dir, medium_dir):
-    trials, customers = rows_of(models.churn_forest_grid_search(spark, filled_dir)), brute_force.usable_customers(filled_dir)
+    trials = rows_of(models.churn_forest_grid_search(spark, filled_dir))
+    customers = brute_force.usable_customers(filled_dir)
     assert [(trial["max_depth"], trial["trees"]) for trial in trials] == [(5, 25), (5, 50), (10, 25), (10, 50)]
     best = max(trials, key=lambda trial: trial["mean_accuracy"])
     for trial in trials:
@@ -125,7 +129,8 @@ def test_grid_search_chooses_the_best_mean_accuracy(spark, filled_dir, medium_di
         assert trial["chosen"] == (trial is best) == (trial["test_accuracy"] is not None)
     if filled_dir == medium_dir:
         majority = column(customers, "churn").count("No") / len(customers)
-        assert all(majority - 0.05 <= score <= 0.9 for score in [*column(trials, "mean_accuracy"), best["test_accuracy"]])
+        accuracies = [*column(trials, "mean_accuracy"), best["test_accuracy"]]
+        assert all(majority - 0.05 <= accuracy <= 0.9 for accuracy in accuracies)
 
 
 def test_stored_forest_scores_every_update_once(spark, any_dir, medium_dir, tmp_path):
@@ -141,7 +146,8 @@ def test_stored_forest_scores_every_update_once(spark, any_dir, medium_dir, tmp_
     assert_same_rows(rows_of(models.score_customer_states(spark, f"{tmp_path}/churn_model", location)), scores)
     if any_dir == medium_dir:
         outcomes = [row | {"churn": updates[row["update_id"]]["churn"]} for row in scores if row["scored"]]
-        assert area([row | {"label": row["churn"] == "Yes"} for row in outcomes if row["churn"] in ("Yes", "No")]) >= 0.65
+        known = [row | {"label": row["churn"] == "Yes"} for row in outcomes if row["churn"] in ("Yes", "No")]
+        assert area(known) >= 0.65
 
 
 def test_segments_describe_the_rows_nearest_their_centres(spark, filled_dir, medium_dir):
@@ -166,7 +172,8 @@ def test_segments_describe_the_rows_nearest_their_centres(spark, filled_dir, med
 
 def test_split_is_fair_and_follows_from_the_id_alone(spark, medium_dir, tmp_path):
     sides = {row["record_id"]: row["split"] for row in rows_of(churn_train_test_split(spark, medium_dir))}
-    kept = [row for row in table_rows(medium_dir, "subscribers") if brute_force.number(row["total_charges"]) is not None]
+    given = table_rows(medium_dir, "subscribers")
+    kept = [row for row in given if brute_force.number(row["total_charges"]) is not None]
     ids = sorted(column(kept, "record_id"))
     assert sorted(sides) == ids
 

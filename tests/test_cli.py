@@ -26,7 +26,8 @@ def run(spark, capsys, monkeypatch):
 def write_csv(path, dataset, rows):
     layout = CSV_LAYOUTS[dataset]
     with open(path, "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([layout.header.split(","), *([row[name] for name in layout.columns] for row in rows)])
+        csv.writer(file).writerow(layout.header.split(","))
+        csv.writer(file).writerows([row[name] for name in layout.columns] for row in rows)
     return path
 
 

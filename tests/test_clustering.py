@@ -170,7 +170,8 @@ def test_stored_iterations_of_other_data_are_refused(spark, small_dir, odd_dir,
 
 def test_complete_embeddings_are_clustered(spark, filled_dir, report):
     assigned = by_key(rows_of(embedding_kmeans(spark, filled_dir, report)), "vec_id")
-    vectors = {row["vec_id"]: np.array(row["embedding"] or [], dtype=float) for row in table_rows(filled_dir, "embeddings")}
+    given = table_rows(filled_dir, "embeddings")
+    vectors = {row["vec_id"]: np.array(row["embedding"] or [], dtype=float) for row in given}
     complete = {key: vector for key, vector in vectors.items() if len(vector) == 64 and np.isfinite(vector).all()}
     assert assigned.keys() == complete.keys()
 

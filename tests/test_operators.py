@@ -14,7 +14,7 @@ from fitloom.execution import collect_bounded
 from fitloom.functions.delimited import split_fields
 from fitloom.functions.numbers import fraction_order, parse_decimal
 from fitloom.operators.binning import QuantileBins
-from fitloom.operators.forest import BinnedForestTrainer
+from fitloom.operators.forest import ForestTrainer
 from fitloom.operators.formula import Formula
 from fitloom.operators.lookup import lookup_join
 from fitloom.operators.moments import column_moments
@@ -75,7 +75,7 @@ def test_bins_hold_equal_shares_around_a_hot_value(spark):
 
 def test_bundles_keep_the_full_weight_of_every_cell(spark):
     rows = spark.range(10_003).select((F.col("id") % 2).alias("x"), (F.col("id") < 9).cast("int").alias("label"))
-    bundles = BinnedForestTrainer(rows, ["x"]).examples
+    bundles = ForestTrainer(rows, ["x"]).examples
     weights = bundles.groupBy(bundles.columns[0], "label").agg(F.sum("weight")).collect()
     assert sorted(map(tuple, weights)) == sorted(map(tuple, rows.groupBy("x", "label").count().collect()))
 
@@ -89,7 +89,8 @@ def test_moments_of_parts_add_up_to_those_of_the_whole(spark):
 
 def test_fractions_compare_exactly_where_doubles_cannot(spark):
     large = 10**18
-    pairs = [(large - 1, large, large - 2, large - 1), (1, 3, large // 3 + 1, large + 2), (0, 5, 1, large), (7, 7, 1, 1)]
+    pairs = [(large - 1, large, large - 2, large - 1), (1, 3, large // 3 + 1, large + 2)]
+    pairs += [(0, 5, 1, large), (7, 7, 1, 1)]
     left, right = fraction_order(F.col("a"), F.col("b")), fraction_order(F.col("c"), F.col("d"))
     found = spark.createDataFrame(pairs, "a long, b long, c long, d long").select(left > right, left == right).collect()
     assert found == [(Fraction(a, b) > Fraction(c, d), Fraction(a, b) == Fraction(c, d)) for a, b, c, d in pairs]

@@ -31,8 +31,9 @@ def customers(spark, small_dir):
 
 @pytest.fixture
 def judged(spark, small_dir):
-    log = read_table(spark, small_dir, "prediction_log").where("label IN (0, 1) AND prediction IN (0, 1) AND score <= 1")
-    return log.withColumn("prediction", F.col("prediction").cast("double"))
+    log = read_table(spark, small_dir, "prediction_log")
+    usable_entries = log.where("label IN (0, 1) AND prediction IN (0, 1) AND score <= 1")
+    return usable_entries.withColumn("prediction", F.col("prediction").cast("double"))
 
 
 def matrix(rows, values) -> np.ndarray:
@@ -71,7 +72,8 @@ def test_silhouette(spark, small_dir):
     centres = Prototypes.read(spark, small_dir).centres(cars.scaler)
     segments = silhouettes(cars.rows, cars.axes, centres)
     theirs = ClusteringEvaluator(predictionCol="cluster").evaluate(with_features(cars.assign(centres), cars.axes))
-    assert sum(row.silhouette * row.members for row in segments.collect()) / cars.scaler.row_count == pytest.approx(theirs)
+    ours = sum(row.silhouette * row.members for row in segments.collect()) / cars.scaler.row_count
+    assert ours == pytest.approx(theirs)
 
 
 def test_terms_and_vocabulary(spark, small_dir):
@@ -91,7 +93,8 @@ def test_measures_of_predictions(judged):
     accuracy = evaluator.setMetricName("accuracy").evaluate(judged)
     assert evaluation.accuracy_table(cells).first().accuracy == pytest.approx(accuracy)
     for row in evaluation.label_table(cells).collect():
-        assert row.f1 == pytest.approx(evaluator.setParams(metricName="fMeasureByLabel", metricLabel=row.label).evaluate(judged))
+        evaluator.setParams(metricName="fMeasureByLabel", metricLabel=row.label)
+        assert row.f1 == pytest.approx(evaluator.evaluate(judged))
 
 
 @pytest.mark.parametrize("area, metric", [("roc_area", "areaUnderROC"), ("pr_area", "areaUnderPR")])
@@ -99,4 +102,5 @@ def test_areas_under_curves(judged, area, metric):
     evaluator = BinaryClassificationEvaluator(metricName=metric, numBins=0)
     of_predictions = evaluation.area_table(evaluation.confusion_cells(judged)).first()[area]
     assert of_predictions == pytest.approx(evaluator.setRawPredictionCol("prediction").evaluate(judged))
-    assert curves.curve_areas(judged, []).first()[area] == pytest.approx(evaluator.setRawPredictionCol("score").evaluate(judged))
+    of_scores = curves.curve_areas(judged, []).first()[area]
+    assert of_scores == pytest.approx(evaluator.setRawPredictionCol("score").evaluate(judged))

@@ -21,7 +21,8 @@ def test_job_names_the_model_with_the_better_held_out_score(spark, filled_dir, m
 
     test_rows = [row for row in predictions.values() if row["split"] == "test"]
     labels = column(test_rows, "label")
-    areas = {name: brute_force.roc_area(labels, column(test_rows, f"{name}_prediction")) for name in ("tfidf", "counts")}
+    said = {name: column(test_rows, f"{name}_prediction") for name in ("tfidf", "counts")}
+    areas = {name: brute_force.roc_area(labels, said[name]) for name in said}
     better = "tfidf" if areas["tfidf"] > areas["counts"] + 1e-12 else "counts"
     assert set(column(predictions.values(), "better_model")) == {better} == {report.sections["Better model"]}
     reported = report.sections["Test areas under the ROC and precision-recall curves"]
@@ -127,9 +128,9 @@ def test_collisions_describe_the_buckets_of_the_model(spark, any_dir):
     for (term,), vector in HashingTF(numFeatures=400, inputCol="terms").transform(singles).collect():
         buckets[int(vector.indices[0])][term] = occurrences[term]
     expected = [
-        {"bucket": bucket, "terms": len(held), "occurrences": held.total(), "top_term": top, "top_share": n / held.total()}
+        {"bucket": bucket, "terms": len(held), "occurrences": total, "top_term": top, "top_share": n / total}
         for bucket, held in buckets.items()
-        for top, n in held.most_common(1)
+        for top, n, total in [(*held.most_common(1)[0], held.total())]
     ]
     assert_same_rows(rows_of(features.tweet_bucket_collisions(spark, any_dir)), expected)
 
