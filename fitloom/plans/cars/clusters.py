@@ -19,7 +19,11 @@ def car_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centres and cost for two to eight types, beside the cost of calling all cars one type."""
+    """Centres and cost for two to eight types, beside the cost of calling all cars one type.
+
+    ``cost`` and ``base_cost`` are summed squared distances in scaled units. A good k is one beyond
+    which the cost hardly falls.
+    """
     cars = CarPoints.read(spark, data_dir)
     fits = cars.find_centres(CANDIDATE_KS)
     costs = clustering_costs(cars.rows, cars.axes, fits)
@@ -31,7 +35,10 @@ def car_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_three_vs_four_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the cars of four types divide among three, which shows the types that merge."""
+    """How the cars of four types divide among three, which shows the types that merge.
+
+    One row per pair of clusters, each numbered from the lightest, with the ``members`` they share.
+    """
     cars = CarPoints.read(spark, data_dir)
     four, three = cars.find_centres([4, 3])
     return cluster_overlap(cars.rows, cars.axes, four, three).select(

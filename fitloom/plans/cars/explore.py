@@ -11,18 +11,26 @@ from fitloom.sources.tables import read_table
 
 
 def column_profile(cars: DataFrame) -> DataFrame:
+    """Every measurement and the name, profiled as delivered."""
     profile = profiling.raw_profile(cars, list(CAR), UNMEASURED).withColumnRenamed("sentinels", "question_marks")
     counts, ranges = ["n", "numbers", "question_marks"], ["min_value", "max_value", "min_text", "max_text"]
     return profile.select("column_name", *counts, "mean", "stddev", *ranges)
 
 
 def car_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw column as numbers and as text, showing how much horsepower is missing behind its sentinel."""
+    """Every raw column as numbers and as text, showing how much horsepower is missing behind its sentinel.
+
+    ``n`` counts non-null values and ``numbers`` those that are finite numbers, which the mean,
+    deviation and range describe. ``min_text`` and ``max_text`` are given for text columns only.
+    """
     return column_profile(read_table(spark, data_dir, "cars"))
 
 
 def car_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations between the seven measurements, to see which of them say the same thing."""
+    """Pearson correlations between the seven measurements, to see which of them say the same thing.
+
+    One row per pair, over the ``n`` cars that have both. Nothing is filled in beforehand.
+    """
     return profiling.correlations(read_table(spark, data_dir, "cars"), CAR_FEATURES)
 
 

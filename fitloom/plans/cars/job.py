@@ -16,7 +16,7 @@ from fitloom.sources.tables import table_path
 def run_car_job(
     spark: SparkSession, location: str, input_format: str = "parquet", report: Report | None = None, k: int = CAR_TYPES
 ) -> DataFrame:
-    """Run the job on Parquet files, header CSV files or a catalog table of car measurements.
+    """Explore car measurements, fill and scale them, and sort the cars into k types.
 
     Returns every kept car's filled horsepower, its cluster (0 is the lightest), that cluster's
     centre in scaled units and the squared distance to it.

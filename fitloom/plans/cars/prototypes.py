@@ -47,7 +47,11 @@ def car_nearest_prototype(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prototype's cars: their number, their squared distances to it, and their means in raw units."""
+    """Each prototype's cars: their number, their squared distances to it, and their means in raw units.
+
+    ``cost`` is in scaled units and ``total_cost`` is its sum over all prototypes. A prototype without
+    cars has cost 0 and null means.
+    """
     cars, prototypes = CarPoints.read(spark, data_dir), Prototypes.read(spark, data_dir)
     one_row_each = cars.profile(prototypes.centres(cars.scaler))
     total_cost = F.sum("cost").over(Window.partitionBy()).alias("total_cost")
@@ -55,7 +59,11 @@ def car_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each prototype's cars stand apart from the others; a low value hints that two types are one."""
+    """How well each prototype's cars stand apart from the others; a low value hints that two types are one.
+
+    The mean ``silhouette`` runs from -1 to 1, by squared distances. Prototypes without cars have no
+    row, and it is null if only one has any.
+    """
     cars, prototypes = CarPoints.read(spark, data_dir), Prototypes.read(spark, data_dir)
     separation = silhouettes(cars.rows, cars.axes, prototypes.centres(cars.scaler))
     return separation.select(prototypes.id_of_cluster(), "members", "silhouette")

@@ -37,25 +37,35 @@ CONTRACT_HEADINGS = {"Monthly": "monthly", "12 months": "months_12", "24 months"
 
 
 def class_counts(cleaned: DataFrame) -> DataFrame:
+    """Rows per churn value, counted through the SQL view ``churn``."""
     return class_shares(cleaned, view="churn", column="churn")
 
 
 def charges_by_class(cleaned: DataFrame) -> DataFrame:
+    """Profiles of both charges for each class; a class without rows has count 0."""
     return profiling.subset_profiles(cleaned, CHARGES, "churn", {value: F.col("churn") == value for value in CLASSES})
 
 
 def charges_correlation(cleaned: DataFrame) -> DataFrame:
+    """One row with the number of complete pairs of charges and their correlation."""
     return profiling.correlations(cleaned, CHARGES).select("n", "correlation")
 
 
 def churn_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tenure and both charges over all rows and over those that cleaning keeps, to see what it shifts."""
+    """Tenure and both charges over all rows and over those that cleaning keeps, to see what it shifts.
+
+    One row per ``stage``, 'raw' or 'clean', and column. Values that are no finite number are skipped.
+    """
     stages = {"raw": F.lit(True), "clean": F.isnotnull("total_charges")}
     return profiling.subset_profiles(read_table(spark, data_dir, "subscribers"), AMOUNTS, "stage", stages)
 
 
 def churn_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw categorical and text columns, exposing sentinels and numbers that are stored as text."""
+    """The raw categorical and text columns, exposing sentinels and numbers that are stored as text.
+
+    Per column: ``n`` non-null values, the first and last of them as text, and how many are ``numbers``,
+    with their mean and deviation.
+    """
     columns = [name for name in CUSTOMER if name not in ("tenure", "monthly_charges")]
     texts = read_table(spark, data_dir, "subscribers").select(*(F.col(name).cast("string") for name in columns))
     text_range = [F.col("min_text").alias("min_value"), F.col("max_text").alias("max_value")]
@@ -69,7 +79,11 @@ def churn_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate tails, quartiles and medians of tenure and charges, for churned and retained customers."""
+    """Approximate tails, quartiles and medians of tenure and charges, for churned and retained customers.
+
+    One row per class, column and ``pct``. A ``quantile`` is one of the ``n`` values, within 0.1% of the
+    wanted rank. The sketch is randomised, so on large tables reruns can differ within that bound.
+    """
     labelled = read_cleaned(spark, data_dir).where(has_known_churn())
     return profiling.approximate_quantiles(labelled, AMOUNTS, (5, 25, 50, 75, 95), by=["churn"])
 
@@ -90,7 +104,11 @@ def churn_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn against eight customer attributes, as contingency tables in long form."""
+    """Churn against eight customer attributes, as contingency tables in long form.
+
+    One row per ``attribute``, its value and churn value, with ``n`` 0 for pairs that never occur. Null
+    is written as 'null'.
+    """
     return crosstabs(read_cleaned(spark, data_dir), "churn", CROSSTAB_ATTRIBUTES)
 
 
@@ -110,5 +128,8 @@ def churn_charges_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_charges_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of monthly and total charges."""
+    """Pearson correlation of monthly and total charges.
+
+    One row, over the ``n`` cleaned rows that have both. It is null if either charge is constant.
+    """
     return charges_correlation(read_cleaned(spark, data_dir))

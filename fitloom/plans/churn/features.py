@@ -61,7 +61,11 @@ def churn_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indexed and one-hot contract, scaled total charges, feature vector and label of every usable row."""
+    """Indexed and one-hot contract, scaled total charges, feature vector and label of every usable row.
+
+    ``features`` holds monthly and scaled total charges, and ``label`` is 0 for the commoner class. Both
+    contract columns are null for a row without a contract.
+    """
     rows = usable(read_cleaned(spark, data_dir))
     encoder, scaler = CategoryEncoder.fit(rows, ["contract", "churn"]), ColumnScaler.fit(rows, ["total_charges"])
     return feature_table(with_model_columns(rows, encoder, scaler))
@@ -74,7 +78,11 @@ def churn_formula_features(spark: SparkSession, data_dir: str, formula: str = FO
 
 
 def churn_encode_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode later customer states with what was learnt on the extract, flagging contracts it lacked."""
+    """Encode later customer states with what was learnt on the extract, flagging contracts it lacked.
+
+    One row per distinct update. The encoding is stored as ``contract_encoding`` and applied from there,
+    so no update changes another's row.
+    """
     path = f"{job_folder(spark, output_dir)}/contract_encoding"
     store_encoding(read_cleaned(spark, data_dir), path)
     updates = read_table(spark, data_dir, "subscriber_updates").select("update_id", "contract", "total_charges")

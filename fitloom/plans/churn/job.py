@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.execution import cached
 from fitloom.operators import profiling
 from fitloom.operators.crosstabs import crosstabs
 from fitloom.operators.encoding import CategoryEncoder
@@ -11,7 +12,7 @@ from fitloom.operators.splitting import training_rows, with_split
 from fitloom.plans.churn import explore
 from fitloom.plans.churn.features import FEATURES, feature_table, with_model_columns
 from fitloom.plans.churn.models import PREDICTION_COLUMNS, held_out_accuracy
-from fitloom.plans.churn.prepare import clean, usable
+from fitloom.plans.churn.prepare import CHARGES, clean, usable
 from fitloom.report import Report
 from fitloom.sources.inputs import read_input
 from fitloom.sources.schemas import CUSTOMER
@@ -21,26 +22,17 @@ from fitloom.sources.tables import table_path
 def run_churn_job(
     spark: SparkSession, location: str, input_format: str = "parquet", report: Report | None = None
 ) -> DataFrame:
-    """Run the job on Parquet files, header CSV files or a catalog table of billing records.
+    """Explore and clean billing records, train a forest to predict churn, and judge it on held-out rows.
 
     Returns every usable row's label (0 for the commoner class), its side of the 70:30 split, and the
     probability and prediction of a forest that learnt from the two charges of the training rows.
     """
     report = report or Report()
     subscribers = read_input(spark, "subscribers", location, input_format)
-    rows = with_split(usable(clean(subscribers)), "record_id")
-    _describe(subscribers, rows, report)
-
-    encoder = CategoryEncoder.fit(rows, ["contract", "churn"])
-    prepared = with_model_columns(rows, encoder, ColumnScaler.fit(training_rows(rows), ["total_charges"]))
-    report.value("Contracts in index order", encoder.categories["contract"])
-    report.value("Churn values in label order", encoder.categories["churn"])
-    report.preview("First feature rows", feature_table(prepared))
-
-    forest = ForestTrainer(training_rows(prepared), FEATURES).fit()
-    predictions = forest.score(prepared).select(*PREDICTION_COLUMNS)
-    report.table("Test confusion counts and accuracy", held_out_accuracy(predictions))
-    return predictions
+    needed = usable(clean(subscribers)).select("record_id", "churn", *CHARGES, *explore.CROSSTAB_ATTRIBUTES)
+    with cached(with_split(needed, "record_id")) as rows:
+        _describe(subscribers, rows, report)
+        return _predict(rows, report)
 
 
 def churn_prediction_job(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
@@ -66,3 +58,16 @@ def _describe(subscribers: DataFrame, rows: DataFrame, report: Report) -> None:
             "Correlation of the charges": explore.charges_correlation(rows),
         }
     )
+
+
+def _predict(rows: DataFrame, report: Report) -> DataFrame:
+    encoder = CategoryEncoder.fit(rows, ["contract", "churn"])
+    prepared = with_model_columns(rows, encoder, ColumnScaler.fit(training_rows(rows), ["total_charges"]))
+    report.value("Contracts in index order", encoder.categories["contract"])
+    report.value("Churn values in label order", encoder.categories["churn"])
+    report.preview("First feature rows", feature_table(prepared))
+
+    forest = ForestTrainer(training_rows(prepared), FEATURES).fit()
+    predictions = forest.score(prepared).select(*PREDICTION_COLUMNS)
+    report.table("Test confusion counts and accuracy", held_out_accuracy(predictions))
+    return predictions

@@ -30,6 +30,7 @@ SEGMENTS = 4
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row of confusion counts and accuracy over the test rows."""
     return accuracy_table(confusion_cells(held_out_rows(predictions)))
 
 
@@ -40,6 +41,7 @@ def store_risk_model(cleaned: DataFrame, path: str) -> None:
 
 
 def load_risk_model(spark: SparkSession, path: str) -> TabulatedForest:
+    """The latest version stored under the path."""
     stored = Journal(spark, path).require_latest()
     return TabulatedForest(QuantileBins(**stored["bins"]), stored["probabilities"])
 
@@ -50,7 +52,11 @@ def with_risk(states: DataFrame, model: TabulatedForest) -> DataFrame:
 
 
 def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
-    """Predictions of a forest that learns from all 19 attributes of the training rows, not only the charges."""
+    """Predictions of a forest that learns from all 19 attributes of the training rows, not only the charges.
+
+    One row per usable row that has a tenure, on either side of the split. ``label`` is 0 for the
+    commoner class. The held-out confusion counts go to the report.
+    """
     rows = with_split(usable(read_cleaned(spark, data_dir), AMOUNTS), "record_id")
     labelled = rows.withColumn("label", CategoryEncoder.fit(rows, ["churn"]).index("churn"))
     forest = ForestTrainer(training_rows(labelled), AMOUNTS, CATEGORIES).grow()
@@ -69,7 +75,11 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated accuracy of four forest sizes on the two charges, and the test accuracy of the best."""
+    """Cross-validated accuracy of four forest sizes on the two charges, and the test accuracy of the best.
+
+    One row per size. All sizes share three folds of the training rows. The ``chosen`` one has the
+    highest mean, ties to the smaller forest, and only it is refitted and judged on the test rows.
+    """
     dealt = with_folds(with_split(with_churn_label(usable(read_cleaned(spark, data_dir))), "record_id"), "record_id")
     with cached(dealt.select("split", "fold", "label", *CHARGES)) as rows:
         row_count = rows.count()
@@ -88,7 +98,11 @@ def churn_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_customer_states(
     spark: SparkSession, model_dir: str, location: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score Parquet files of customer updates with a stored churn forest, and write the scores as a table."""
+    """Score Parquet files of customer updates with a stored churn forest, and write the scores as a table.
+
+    One row per distinct update. An update that lacks either charge is kept, with ``scored`` false and
+    no probability.
+    """
     model = load_risk_model(spark, model_dir)
     updates = spark.read.parquet(location).select("update_id", "customer_id", *CHARGES).distinct()
     verdict = F.when(F.col("prediction") == 1, "Yes").when(F.col("prediction") == 0, "No").alias("predicted_churn")
@@ -104,7 +118,11 @@ def churn_score_updates(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four k-means segments by tenure and charges, in order of tenure, and how many of each have churned."""
+    """Four k-means segments by tenure and charges, in order of tenure, and how many of each have churned.
+
+    Churn is no input. ``centre`` and ``cost``, the members' summed squared distance to it, are in units
+    of each amount's deviation.
+    """
     rows = usable(read_cleaned(spark, data_dir), AMOUNTS)
     scaler = ColumnScaler.fit(rows, AMOUNTS)
     points = scaler.transform(rows)

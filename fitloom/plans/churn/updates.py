@@ -83,7 +83,12 @@ class CustomerTable:
 
 
 def churn_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the customer table up to date with all updates. Rows without a customer id are set aside."""
+    """Bring the customer table up to date with all updates. Rows without a customer id are set aside.
+
+    One row per customer: their latest change, ties to the highest update id, or else their last row of
+    the extract. The winner is taken whole, nulls included. Running again with the same ``output_dir``
+    takes in only what is new.
+    """
     folder = job_folder(spark, output_dir)
     subscribers = read_table(spark, data_dir, "subscribers")
     updates = read_table(spark, data_dir, "subscriber_updates")
@@ -98,7 +103,11 @@ def churn_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def churn_update_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each raw attribute of the updates has moved from the extract, to tell when to train again."""
+    """How far each raw attribute of the updates has moved from the extract, to tell when to train again.
+
+    One row per attribute, with the ``measure`` that suits it and a ``distance`` from 0 to 1. An update
+    that was delivered twice counts once.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     updates = read_table(spark, data_dir, "subscriber_updates")
     categories = category_drift(subscribers, updates.select("update_id", *CATEGORIES).distinct(), CATEGORIES)

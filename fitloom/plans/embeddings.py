@@ -16,7 +16,11 @@ from fitloom.sources.tables import read_table
 def embedding_kmeans(
     spark: SparkSession, data_dir: str, report: Report | None = None, dimensions: int = 64, k: int = 4
 ) -> DataFrame:
-    """Every complete embedding's k-means cluster after scaling, and its squared distance to the centre."""
+    """Every complete embedding's k-means cluster after scaling, and its squared distance to the centre.
+
+    A vector is complete if it has exactly ``dimensions`` finite numbers. Sizes and centres go to the
+    report.
+    """
     is_complete = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
     kept = read_table(spark, data_dir, "embeddings").where(is_complete)
     scaler = ArrayScaler.fit(kept, "embedding")

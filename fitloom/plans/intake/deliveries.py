@@ -21,7 +21,11 @@ def load_deliveries(spark: SparkSession, dataset: str, csv_dir: str, output_dir:
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every file against its expected header and width, and quarantine the lines that do not fit."""
+    """Check every file against its expected header and width, and quarantine the lines that do not fit.
+
+    One row per file, with its lines counted by kind. Short lines, long lines and repeated headers are
+    stored as ``quarantined_lines``, with their place and the reason.
+    """
     lines = read_table(spark, data_dir, "csv_lines")
     quarantine = StoredTable(spark, f"{job_folder(spark, output_dir)}/quarantined_lines")
     quarantine.replace(csv_checks.misfit_lines(lines, CSV_LAYOUTS))
@@ -29,5 +33,9 @@ def csv_file_validation(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file's column types by all its values, which shows where a sentinel turns numbers into text."""
+    """Every file's column types by all its values, which shows where a sentinel turns numbers into text.
+
+    One row per file and header field, with the narrowest of int, bigint, double and string that fits
+    all its ``filled`` fields.
+    """
     return csv_checks.inferred_columns(read_table(spark, data_dir, "csv_lines"))

@@ -1,4 +1,8 @@
-"""Quality measures for every run and model in the prediction log. A repeated log entry counts once."""
+"""Quality measures for every run and model in the prediction log.
+
+Only entries whose true label is 0 or 1 are judged, and only if they have a prediction of 0 or 1 or,
+for measures of scores, a finite score. An entry that was logged twice counts once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,10 @@ def confusion_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_prediction_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas under the ROC and precision-recall curves of every model's 0/1 predictions."""
+    """Areas under the ROC and precision-recall curves of every model's 0/1 predictions.
+
+    ``roc_area`` is null unless both labels occur, and ``pr_area`` unless label 1 does.
+    """
     return evaluation.area_table(_logged_cells(spark, data_dir), MODEL)
 
 
@@ -27,18 +34,27 @@ def f1_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def better_model_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The better of each run's TF-IDF and word-count models by balanced accuracy; a tie goes to the counts."""
+    """The better of each run's TF-IDF and word-count models by balanced accuracy; a tie goes to the counts.
+
+    Runs that lack either model are left out. ``better_model`` is null if a model met only one label.
+    """
     cells = _logged_cells(spark, data_dir).where(F.col("model_name").isin("tfidf", "counts"))
     return evaluation.compare_models(cells, challenger="tfidf", default="counts", by=["run_name"])
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's full ROC and precision-recall curves: what each possible threshold would give."""
+    """Every model's full ROC and precision-recall curves: what each possible threshold would give.
+
+    One row per distinct score, as ``threshold``. Scores at or above it are called positive.
+    """
     return curves.threshold_curve(_logged_scores(spark, data_dir), MODEL)
 
 
 def score_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact areas under the ROC and precision-recall curves of every model's scores."""
+    """Exact areas under the ROC and precision-recall curves of every model's scores.
+
+    ``roc_area`` is the chance that a positive outscores a negative, ties counting half.
+    """
     return curves.curve_areas(_logged_scores(spark, data_dir), MODEL)
 
 
@@ -48,7 +64,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many positives each model's top tenth, fifth and so on catch, for sizing a campaign or a review queue."""
+    """How many positives each model's top tenth, fifth and so on catch, to decide how many cases to act on."""
     return curves.gains(_logged_scores(spark, data_dir), MODEL, parts=10).withColumnRenamed("part", "decile")
 
 

@@ -13,6 +13,7 @@ from fitloom.sources.tables import read_table
 
 
 def label_counts(tweets: DataFrame) -> DataFrame:
+    """Rows per label, counted through the SQL view ``training_tweets``."""
     return class_shares(tweets, view="training_tweets", column="label")
 
 
@@ -27,12 +28,20 @@ def tweet_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tweet's words, with and without stop words."""
+    """Every tweet's words, with and without stop words.
+
+    ``tokens`` are the runs of a-z and 0-9 once punctuation is deleted, so "Don't" gives 'dont'.
+    ``terms`` are those that are no stop words. Both are empty for null text.
+    """
     return read_tokenised(spark, data_dir).select("tweet_id", "tokens", "terms")
 
 
 def tweet_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tweet's terms hashed into 400 buckets, with each bucket's count and TF-IDF weight."""
+    """Every tweet's terms hashed into 400 buckets, with each bucket's count and TF-IDF weight.
+
+    ``term_buckets`` runs alongside ``terms``; ``counts`` and ``weights`` run alongside the distinct
+    ``buckets``. A bucket that only one tweet uses weighs 0.
+    """
     weighted = with_bucket_weights(read_tokenised(spark, data_dir), read_table(spark, data_dir, "tweets").count())
     return weighted.select("tweet_id", "terms", "term_buckets", "buckets", "counts", "weights")
 
@@ -43,7 +52,10 @@ def tweet_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5,000 commonest terms among those that occur in at least two tweets."""
+    """The 5,000 commonest terms among those that occur in at least two tweets.
+
+    ``term_index`` counts from 0 by falling ``occurrences``, ties by term. Tweets of any label count.
+    """
     vocabulary = vocabulary_table(read_tokenised(spark, data_dir))
     return vocabulary.select("term", "term_index", "occurrences", F.col("holders").alias("tweet_count"))
 
@@ -55,7 +67,10 @@ def tweet_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tweets of each label hold each term, and how strongly the term marks a label."""
+    """How many tweets of each label hold each term, and how strongly the term marks a label.
+
+    ``correlation`` is that between holding the term and label 1. Terms in only one tweet are left out.
+    """
     tweets = labelled(read_table(spark, data_dir, "tweets"))
     class_sizes = tweets.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     table = terms_by_label(tokenised(tweets, read_stop_words(spark, data_dir)), class_sizes)

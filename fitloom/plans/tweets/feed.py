@@ -62,7 +62,10 @@ def store_post_classifier(spark: SparkSession, data_dir: str, path: str) -> None
 
 
 def score_posts(spark: SparkSession, model_dir: str, location: str, output_dir: str | None = None) -> DataFrame:
-    """Score Parquet files of posts with a stored classifier, and write the scores as a table."""
+    """Score Parquet files of posts with a stored classifier, and write the scores as a table.
+
+    One row per distinct post. One without ``known_terms`` gets the probability of the intercept alone.
+    """
     scores = _scores(PostClassifier.load(spark, model_dir), spark.read.parquet(location).select("tweet_id", "tweet"))
     return StoredTable(spark, f"{job_folder(spark, output_dir)}/post_scores").replace(scores)
 
@@ -88,7 +91,10 @@ def feed_author_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's vocabulary terms with TF-IDF weights, by the document frequencies of the labelled tweets."""
+    """Each post's vocabulary terms with TF-IDF weights, by the document frequencies of the labelled tweets.
+
+    One row per post and term, with its ``n`` occurrences. The feed itself does not affect the weights.
+    """
     tweets, stop_words = read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir)
     vocabulary = Vocabulary.fit(tokenised(tweets, stop_words))
     idf = array_literal(vocabulary.idf(tweets.count()), "double")[F.col("term_index")]
@@ -97,7 +103,10 @@ def feed_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_author_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's five most telling terms, by TF-IDF with all of an author's posts as one document."""
+    """Each author's five most telling terms, by TF-IDF with all of an author's posts as one document.
+
+    Terms that only one author uses are ignored, and so are posts without an author. Ties go by term.
+    """
     signed = read_table(spark, data_dir, "tweet_feed").dropna(subset="author_id")
     posts = with_terms(once_per_post(signed), "tweet", read_stop_words(spark, data_dir))
     return top_terms_per_group(posts, "author_id", signed.select("author_id").distinct().count(), TERMS_PER_AUTHOR)

@@ -24,7 +24,7 @@ def run_tweet_job(
     report: Report | None = None,
     stop_words: list[str] | None = None,
 ) -> DataFrame:
-    """Run the job on Parquet files, header CSV files or a catalog table of labelled tweets.
+    """Tune a TF-IDF and a word-count classifier on labelled tweets, judge both, and name the better.
 
     Returns every tweet with label 0 or 1, its side of the 70:30 split, both models' predictions, and
     the name of the model with the higher balanced accuracy on the test rows; a tie goes to 'counts'.

@@ -45,17 +45,29 @@ def tune(training: DataFrame, model_name: str) -> Search:
 
 
 def tweet_tfidf_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated scores of six penalties on hashed TF-IDF, and the test score of the best."""
+    """The cross-validated scores of six penalties on hashed TF-IDF, and the test score of the best.
+
+    Scores are balanced accuracies on three shared folds. The ``chosen`` setting has the highest mean,
+    ties to the first.
+    """
     return _search_table(spark, data_dir, "tfidf")
 
 
 def tweet_counts_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated scores of six penalties on vocabulary counts, and the test score of the best."""
+    """The cross-validated scores of six penalties on vocabulary counts, and the test score of the best.
+
+    Scores are balanced accuracies on three shared folds, each with a vocabulary learnt from the other
+    two.
+    """
     return _search_table(spark, data_dir, "counts")
 
 
 def tweet_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vocabulary term's weight under a ridge and an elastic-net penalty; empty unless both labels occur."""
+    """Every vocabulary term's weight under a ridge and an elastic-net penalty; empty unless both labels occur.
+
+    A weight is the change in the log odds of label 1 per occurrence. The term '(intercept)' holds the
+    constant.
+    """
     tweets, penalties = labelled(read_table(spark, data_dir, "tweets")), {"ridge": RIDGE, "elastic": ELASTIC}
     table = []
     if tweets.select("label").distinct().count() == 2:

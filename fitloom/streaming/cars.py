@@ -124,6 +124,10 @@ def profile_car_files(
 def stream_car_kmeans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """The centres of the four car types, moved from the prototypes by the cars read as a stream."""
+    """The centres of the four car types, moved from the prototypes by the cars read as a stream.
+
+    One row per prototype: its ``members`` so far, and their mean in scaled units (``centre``) and in
+    raw units.
+    """
     job = RunningCarTypes(spark, f"{job_folder(spark, output_dir)}/car_types", Prototypes.read(spark, data_dir))
     return job.run(stream_table(spark, data_dir, "cars"), interval)

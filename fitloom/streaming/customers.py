@@ -80,7 +80,11 @@ class ContractCrosstab(StreamJob):
 def stream_churn_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Every updated customer's current churn risk, from a forest that is trained once, before the first batch."""
+    """Every updated customer's current churn risk, from a forest that is trained once, before the first batch.
+
+    One row per customer, for their latest change. An older change that arrives later does not replace
+    it.
+    """
     folder = f"{job_folder(spark, output_dir)}/churn_risks"
     if Journal(spark, f"{folder}/model").latest() is None:
         store_risk_model(read_cleaned(spark, data_dir), f"{folder}/model")
@@ -91,7 +95,11 @@ def stream_churn_scoring(
 def stream_churn_crosstab(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """The churn by contract cross-tab of the extract, kept current with the updates read as a stream."""
+    """The churn by contract cross-tab of the extract, kept current with the updates read as a stream.
+
+    Each customer with total charges counts once, in the cell of their latest state. Cells that empty
+    disappear.
+    """
     job = ContractCrosstab(spark, f"{job_folder(spark, output_dir)}/contract_crosstab")
     job.start_from(read_table(spark, data_dir, "subscribers"))
     return job.run(stream_table(spark, data_dir, "subscriber_updates"), interval)

@@ -96,9 +96,12 @@ def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) < batch_id
 
 
-def table_of_counts(spark: SparkSession, path: str, group: Sequence[str]) -> KeyedTable:
-    """A table with a row per group, to whose other columns each batch adds its own counts."""
-    return KeyedTable(spark, path, partial(_add_up, group=group))
+def table_of_counts(spark: SparkSession, path: str, group: Sequence[str], max_parts: int = 1) -> KeyedTable:
+    """A table with a row per group, to whose other columns each batch adds its own counts.
+
+    By default each batch stores all rows as corrected. With very many groups, allow more parts.
+    """
+    return KeyedTable(spark, path, partial(_add_up, group=group), max_parts)
 
 
 def _add_up(counts: DataFrame, group: Sequence[str]) -> DataFrame:

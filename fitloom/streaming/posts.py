@@ -10,7 +10,7 @@ from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.tweets.feed import PostClassifier, store_post_classifier
 from fitloom.plans.tweets.prepare import read_stop_words, tokenised
 from fitloom.sources.folders import Journal, job_folder
-from fitloom.sources.stored import StoredTable
+from fitloom.sources.stored import MAX_PARTS, StoredTable
 from fitloom.sources.tables import read_table, stream_table
 from fitloom.streaming.job import OncePerKeyJob, table_of_counts
 
@@ -38,7 +38,7 @@ class TermFrequencies(OncePerKeyJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: list[str]):
-        super().__init__(spark, folder, "tweet_id", table_of_counts(spark, f"{folder}/table", ["term"]))
+        super().__init__(spark, folder, "tweet_id", table_of_counts(spark, f"{folder}/table", ["term"], MAX_PARTS))
         self.stop_words = stop_words
 
     def measure(self, rows: DataFrame) -> DataFrame:
@@ -86,7 +86,10 @@ class VocabularyCoverage(OncePerKeyJob):
 def stream_tweet_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Every post's label from the stored classifier, which is trained once, before the first batch."""
+    """Every post's label from the stored classifier, which is trained once, before the first batch.
+
+    One row per post, however late or often it is delivered, with the UTC day it was posted.
+    """
     folder = f"{job_folder(spark, output_dir)}/post_scoring"
     if Journal(spark, f"{folder}/model").latest() is None:
         store_post_classifier(spark, data_dir, f"{folder}/model")
@@ -105,7 +108,11 @@ def stream_term_idf(
 def stream_vocabulary_coverage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Hour by hour, how much of the feed the labelled tweets' vocabulary covers. A fall calls for retraining."""
+    """Hour by hour, how much of the feed the labelled tweets' vocabulary covers. A fall calls for retraining.
+
+    ``coverage`` is the share of term occurrences that are known, and ``uncovered_posts`` have none.
+    Late posts correct their hour.
+    """
     folder = f"{job_folder(spark, output_dir)}/vocabulary_coverage"
     words = Journal(spark, f"{folder}/words")
     if words.latest() is None:
