@@ -17,6 +17,7 @@ from fitloom.plans.tweets.feed import score_posts
 from fitloom.plans.tweets.job import run_tweet_job
 from fitloom.report import RESULT_PREVIEW_ROWS, Report
 from fitloom.session import build_session
+from fitloom.sources.folders import job_folder
 from fitloom.sources.inputs import INPUT_FORMATS
 from fitloom.sources.schemas import CSV_LAYOUTS
 from fitloom.streaming.cars import profile_car_files
@@ -56,6 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark, report = build_session(arguments.pop("master")), Report(sys.stdout)
     if "report" in inspect.signature(job).parameters:
         arguments["report"] = report
+    if "output_dir" in arguments:
+        arguments["output_dir"] = job_folder(spark, arguments["output_dir"])
+        report.value("Tables and models are kept in", arguments["output_dir"])
 
     result = job(spark, **arguments)
     if result_dir:

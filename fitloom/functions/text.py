@@ -17,9 +17,9 @@ def clean_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), PUNCTUATION_PATTERN, "")
 
 
-def tokens(text: Column) -> Column:
-    """The runs of a-z and 0-9 in the cleaned text, in order. Null text has none."""
-    return F.array_remove(F.split(clean_text(F.coalesce(text, F.lit(""))), SEPARATOR_PATTERN), "")
+def split_words(text: Column) -> Column:
+    """The runs of a-z and 0-9 in the cleaned text, in order, with empty text between adjacent separators."""
+    return F.split(clean_text(F.coalesce(text, F.lit(""))), SEPARATOR_PATTERN)
 
 
 def words_among(array_name: str, words: Iterable[str]) -> Column:

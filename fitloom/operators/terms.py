@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.execution import staged
-from fitloom.functions.text import inverse_document_frequency, tokens, words_except
+from fitloom.functions.text import inverse_document_frequency, split_words, words_except
 from fitloom.operators.lookup import lookup_join
 from fitloom.operators.ordered import top_per_group
 
@@ -16,7 +16,8 @@ MIN_DOCUMENTS = 2
 
 def with_terms(rows: DataFrame, text: str, stop_words: Iterable[str]) -> DataFrame:
     """Add the arrays ``tokens`` and ``terms``, the latter without stop words. Neither is ever null."""
-    return rows.withColumn("tokens", tokens(F.col(text))).withColumn("terms", words_except("tokens", stop_words))
+    arrays = {"tokens": F.array_remove("_pieces", ""), "terms": words_except("_pieces", ["", *stop_words])}
+    return rows.withColumn("_pieces", split_words(F.col(text))).withColumns(arrays).drop("_pieces")
 
 
 def term_counts(documents: DataFrame) -> DataFrame:

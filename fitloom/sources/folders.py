@@ -51,7 +51,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._file_system, self._folder = _locate(spark, path)
-        self._length = len(self._file_system.globStatus(self._folder.suffix("/[0-9]*.json")) or [])
+        self._length = 0
 
     def append(self, entry: dict[str, Any]) -> None:
         draft = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}")
@@ -74,9 +74,13 @@ class Journal:
         return [self._read(number) for number in range(self._count())]
 
     def _count(self) -> int:
-        """Looks only past the entries known already, so a long-running job never lists the folder again."""
-        while self._file_system.exists(self._file(self._length)):
-            self._length += 1
+        """Probes past the entries known already, in growing steps, so that a long journal is never listed."""
+        step = 1
+        while step:
+            if self._file_system.exists(self._file(self._length + step - 1)):
+                self._length, step = self._length + step, step * 2
+            else:
+                step //= 2
         return self._length
 
     def _file(self, number: int):

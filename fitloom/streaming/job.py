@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fitloom.execution import spread
 from fitloom.sources.stored import KeyedTable, StoredTable
+from fitloom.sources.tables import local_table
 
 
 class StreamJob(ABC):
@@ -69,7 +69,8 @@ class OncePerKeyJob(StreamJob):
         return measured
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        self.table.create(self.summarise(self.measure(source)).schema)
+        no_rows = local_table(self.spark, [], source.schema.toDDL())
+        self.table.create(self.summarise(self.measure(no_rows)).schema)
         return source.writeStream.foreachBatch(self._take_in)
 
     def result(self) -> DataFrame:
@@ -79,7 +80,7 @@ class OncePerKeyJob(StreamJob):
         # The keys are written last, so a replay that still has to add the rows does not find them seen.
         keys = batch.select(self.key, F.unix_micros("received_at").alias("arrival"))
         if lacks_batch(self.table, batch_id):
-            arrived = self.measure(spread(batch)).dropDuplicates([self.key])
+            arrived = self.measure(batch).dropDuplicates([self.key])
             self.table.append(self.summarise(self._unseen(arrived, keys)), batch_id=batch_id)
         if lacks_batch(self.seen, batch_id):
             self.seen.append(keys.distinct(), batch_id=batch_id)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.execution import spread
 from fitloom.functions.text import inverse_document_frequency, words_among
 from fitloom.functions.times import utc_date, utc_hour
 from fitloom.operators.terms import MIN_DOCUMENTS, term_counts, with_terms
@@ -27,7 +28,7 @@ class PostScoring(OncePerKeyJob):
 
     def measure(self, rows: DataFrame) -> DataFrame:
         posts = rows.select("tweet_id", utc_date(F.col("posted_at")).alias("posted_day"), "tweet")
-        return self.classifier.score(posts).drop("known_terms")
+        return self.classifier.score(spread(posts)).drop("known_terms")
 
 
 class TermFrequencies(OncePerKeyJob):
@@ -64,7 +65,7 @@ class VocabularyCoverage(OncePerKeyJob):
         self.vocabulary = vocabulary
 
     def measure(self, rows: DataFrame) -> DataFrame:
-        return with_terms(rows, "tweet", self.stop_words).select(
+        return with_terms(spread(rows), "tweet", self.stop_words).select(
             "tweet_id",
             utc_hour(F.col("posted_at")).alias("hour_start"),
             F.size("terms").alias("used"),

@@ -53,10 +53,11 @@ def test_journal_shows_entries_that_others_added(spark, tmp_path):
     reader, writer = Journal(spark, f"{tmp_path}/odd [name]"), Journal(spark, f"{tmp_path}/odd [name]")
     with pytest.raises(FileNotFoundError):
         reader.require_latest()
-    writer.append({"step": 0.1})
-    writer.append({"step": "é"})
+    entries = [{"step": step} for step in (*range(10), 0.1, "é")]
+    for entry in entries:
+        writer.append(entry)
     assert reader.latest() == {"step": "é"}
-    assert Journal(spark, f"{tmp_path}/odd [name]").entries() == [{"step": 0.1}, {"step": "é"}]
+    assert Journal(spark, f"{tmp_path}/odd [name]").entries() == entries
 
 
 def test_jobs_work_under_the_folder_that_the_session_names(spark, tmp_path):
