@@ -17,7 +17,7 @@ from fitloom.plans.tweets.feed import score_posts
 from fitloom.plans.tweets.job import run_tweet_job
 from fitloom.report import RESULT_PREVIEW_ROWS, Report
 from fitloom.session import build_session
-from fitloom.sources.folders import job_folder
+from fitloom.sources.folders import job_folder, path_exists
 from fitloom.sources.inputs import INPUT_FORMATS
 from fitloom.sources.schemas import CSV_LAYOUTS
 from fitloom.streaming.cars import profile_car_files
@@ -55,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, result_dir, shown = arguments.pop("job"), arguments.pop("result"), arguments.pop("show")
     spark, report = build_session(arguments.pop("master")), Report(sys.stdout)
+    if result_dir and path_exists(spark, result_dir):
+        sys.exit(f"{result_dir} exists already; choose a new folder for the result.")
     if "report" in inspect.signature(job).parameters:
         arguments["report"] = report
     if "output_dir" in arguments:

@@ -17,7 +17,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 QUEUED_TASKS_PER_CORE = 4
-SMALL_INPUT_TASKS = 8
+# Training tasks come in multiples of this, as cores usually do, so that no last wave runs nearly empty.
+TASK_STEP = 8
 MAX_TRAINING_TASKS = 50_000
 
 
@@ -44,9 +45,13 @@ def staged(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for repeated passes. Blocks that get lost are computed again."""
+    """Keep the rows on the executors for repeated passes. Blocks that get lost are computed again.
+
+    The cache is filled at once, so that concurrent passes do not each fill it and joins know its size.
+    """
     rows = rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -72,8 +77,8 @@ class TaskSize:
 
     def tasks_for(self, row_count: int) -> int:
         """Every task of every pass sends statistics of the whole model, so tasks fill up before more are added."""
-        worthwhile = min(row_count // self.least, SMALL_INPUT_TASKS)
-        return min(max(1, worthwhile, math.ceil(row_count / self.most)), MAX_TRAINING_TASKS)
+        needed = TASK_STEP * math.ceil(row_count / (self.most * TASK_STEP))
+        return max(1, min(row_count // self.least, needed, MAX_TRAINING_TASKS))
 
 
 def in_training_order(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
@@ -93,7 +98,10 @@ def concurrently(
     Work with so many tasks that it fills the cluster alone runs one item at a time, since several
     would only compete for the room to cache their rows.
     """
-    room = QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism // tasks_each
-    with ThreadPoolExecutor(min(max(room, 1), MAX_CONCURRENT_JOBS)) as pool:
+    room = QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism // max(tasks_each, 1)
+    pool = ThreadPoolExecutor(min(max(room, 1), MAX_CONCURRENT_JOBS))
+    try:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -10,6 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar sign is escaped too, since Spark would substitute ${name} even inside a string.
+_SQL_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array of the given SQL element type."""
@@ -23,4 +26,4 @@ def sql_name(column_name: str) -> str:
 
 def sql_strings(values: Iterable[str]) -> str:
     """A comma-separated list of SQL string literals."""
-    return ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return ", ".join(f"'{value.translate(_SQL_ESCAPES)}'" for value in values)

@@ -37,7 +37,7 @@ class Trainer(ABC):
     @property
     def tasks(self) -> int:
         """How many tasks each pass of a fit takes."""
-        return max(self.examples.rdd.getNumPartitions(), 1)
+        return self.examples.rdd.getNumPartitions()
 
     @abstractmethod
     def fit(self, setting) -> Classifier:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import TaskSize, cached, concurrently, in_training_order
+from fitloom.execution import TaskSize, cached, checkpoint, concurrently, in_training_order
 from fitloom.functions.literals import array_literal
 from fitloom.functions.vectors import array_distance
 from fitloom.operators.centres import Centres, ClusterTotals, centre_of, cluster_totals
@@ -53,16 +53,14 @@ def fit_clusterings(
     """Cluster the ``features`` vectors for each k, numbering the centres by their coordinate ``sort_axis``.
 
     The same rows always give the same clusters. There are fewer than k centres only if there are
-    fewer distinct vectors. All fits share one cached copy of the vectors and run side by side.
+    fewer distinct vectors. All fits share one stored copy of the vectors and run side by side.
     """
     if row_count == 0:
         return [Clustering([], None, []) for _ in ks]
     tasks = ROWS_PER_TASK.tasks_for(row_count)
     ordered = in_training_order(points.select(key, "features"), [key], tasks)
-    with cached(ordered) as rows:
-        # Given a cached DataFrame itself, KMeans would decode it in every iteration instead of keeping the vectors.
-        vectors = rows.select("features").withMetadata("features", {})
-        return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis), ks, tasks)
+    vectors = checkpoint(ordered.select("features").withMetadata("features", {}))
+    return concurrently(points.sparkSession, lambda k: _fit(vectors, k, sort_axis), ks, tasks)
 
 
 def refine_centres(

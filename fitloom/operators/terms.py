@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fitloom.execution import staged
 from fitloom.functions.text import inverse_document_frequency, split_words, words_except
-from fitloom.operators.lookup import lookup_join
 from fitloom.operators.ordered import top_per_group
+from fitloom.operators.skew import lookup_join
 
 # A term or bucket that fewer documents hold says nothing about other documents.
 MIN_DOCUMENTS = 2
@@ -48,16 +48,17 @@ def terms_by_label(documents: DataFrame, class_sizes: Sequence[int], min_documen
     return counts.where(holders >= min_documents).withColumn("correlation", correlation)
 
 
+def term_usage(documents: DataFrame, group: str) -> DataFrame:
+    """How often, as ``n``, each group's documents use each ``term``. A group's text is never gathered."""
+    used = documents.select(group, F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
+    return used.groupBy(group, "term").agg(F.count("*").alias("n"))
+
+
 def top_terms_per_group(
-    documents: DataFrame, group: str, group_count: int, count: int, min_groups: int = MIN_DOCUMENTS
+    usage: DataFrame, group: str, group_count: int, count: int, min_groups: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """Each group's terms of highest TF-IDF, where all documents of a group count as one.
-
-    A group's text is never gathered: it is counted by group and term, which spreads a large group
-    over as many tasks as it has terms.
-    """
-    used = documents.select(group, F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
-    usage = staged(used.groupBy(group, "term").agg(F.count("*").alias("n")))
+    """Each group's terms of highest TF-IDF, from its ``term_usage``. A group counts as one document."""
+    usage = staged(usage)
     holders = usage.groupBy("term").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_groups)
 
     weight = F.col("n") * inverse_document_frequency(F.col("holders"), F.lit(group_count).cast("bigint"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fitloom.operators.cleaning import to_numbers
 from fitloom.operators.encoding import CategoryEncoder, category_indexes
 from fitloom.operators.formula import formula_features
-from fitloom.operators.lookup import lookup_join
 from fitloom.operators.scaling import ColumnScaler
+from fitloom.operators.skew import lookup_join
 from fitloom.operators.splitting import with_split
 from fitloom.plans.churn.prepare import CATEGORIES, has_known_churn, read_cleaned, usable
 from fitloom.sources.folders import job_folder

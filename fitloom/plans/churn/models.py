@@ -60,6 +60,7 @@ def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report
     rows = with_split(usable(read_cleaned(spark, data_dir), AMOUNTS), "record_id")
     labelled = rows.withColumn("label", CategoryEncoder.fit(rows, ["churn"]).index("churn"))
     forest = ForestTrainer(training_rows(labelled), AMOUNTS, CATEGORIES).grow()
+    # Similar rows take the same paths through the trees, and are scored much faster one after another.
     alike_together = spread(labelled).sortWithinPartitions(*AMOUNTS)
     predictions = staged(forest.score(alike_together).select(*PREDICTION_COLUMNS))
     (report or Report()).table("Test confusion counts and accuracy", held_out_accuracy(predictions))

@@ -14,7 +14,8 @@ from fitloom.functions.vectors import vector_sum
 from fitloom.operators.classifiers import predicted_label
 from fitloom.operators.logistic import TextClassifier, TextTrainer
 from fitloom.operators.ordered import top_ranked
-from fitloom.operators.terms import top_terms_per_group, with_terms
+from fitloom.operators.skew import KeyProfile
+from fitloom.operators.terms import term_usage, top_terms_per_group, with_terms
 from fitloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fitloom.plans.tweets.models import RIDGE, training_terms
 from fitloom.plans.tweets.prepare import labelled, once_per_post, read_stop_words, tokenised
@@ -108,8 +109,15 @@ def feed_author_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     Terms that only one author uses are ignored, and so are posts without an author. Ties go by term.
     """
     signed = read_table(spark, data_dir, "tweet_feed").dropna(subset="author_id")
-    posts = with_terms(once_per_post(signed), "tweet", read_stop_words(spark, data_dir))
-    return top_terms_per_group(posts, "author_id", signed.select("author_id").distinct().count(), TERMS_PER_AUTHOR)
+    authors, stop_words = KeyProfile.of(signed, "author_id"), read_stop_words(spark, data_dir)
+
+    def usage_in(posts: DataFrame) -> DataFrame:
+        return term_usage(with_terms(posts.dropDuplicates(["author_id", "tweet_id"]), "tweet", stop_words), "author_id")
+
+    # One shuffle by author serves to drop repeats, count and rank. Prolific authors are spread by post and term.
+    ordinary, prolific = signed.where(~authors.is_hot).repartition("author_id"), signed.where(authors.is_hot)
+    usage = usage_in(ordinary).union(usage_in(prolific))
+    return top_terms_per_group(usage, "author_id", authors.values, TERMS_PER_AUTHOR)
 
 
 def feed_approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole text job: tune a TF-IDF and a word-count classifier, evaluate both, and name the better."""
 
+from functools import partial
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def run_tweet_job(
 
     tweets = split_and_folded(raw)
     with training_terms(training_rows(tweets), stop_words) as training:
-        searches = concurrently(spark, lambda model_name: tune(training, model_name), FEATURE_LEARNERS)
+        searches = concurrently(spark, partial(tune, training), FEATURE_LEARNERS, training.rdd.getNumPartitions())
 
     scored = tokenised(tweets, stop_words)
     for model_name, search in zip(FEATURE_LEARNERS, searches):

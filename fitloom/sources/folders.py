@@ -36,6 +36,11 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else f"{shared_folder(spark)}/fitloom-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a folder."""
     file_system, folder = _locate(spark, path)

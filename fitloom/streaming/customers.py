@@ -69,9 +69,6 @@ class ContractCrosstab(StreamJob):
         # The cross-tab is written first, with the batch's id. A replayed batch thus either finds it
         # done, or finds the placements still as they were before the batch.
         with cached(current_states(batch)) as arrived:
-            # Counting also tells Spark the batch's size, so that a small one is looked up without a shuffle.
-            if arrived.count() == 0:
-                return
             if lacks_batch(self.table, batch_id):
                 with cached(self.placements.look_up(arrived.select("customer_id"))) as before:
                     after = current_states(before.unionByName(arrived))

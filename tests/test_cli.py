@@ -75,5 +75,18 @@ def test_query_options_are_passed_on(run, small_dir, tmp_path):
 
 
 def test_an_existing_result_folder_is_never_overwritten(run, small_dir, tmp_path):
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(SystemExit, match="exists already"):
         run("run", "tweet_label_counts", small_dir, "--result", tmp_path)
+
+
+def test_a_stored_classifier_scores_other_files(run, odd_dir, small_dir, tmp_path):
+    run("run", "feed_batch_scoring", odd_dir, "--output-dir", tmp_path)
+    run("score-posts", tmp_path / "post_classifier", f"{small_dir}/tweets.parquet", "--result", tmp_path / "result")
+    assert pq.read_table(tmp_path / "result").num_rows == len(table_rows(small_dir, "tweets"))
+
+
+def test_tweet_job_reads_a_csv_file(run, odd_dir, tmp_path):
+    source = write_csv(tmp_path / "tweets.csv", "tweets", table_rows(odd_dir, "tweets"))
+    assert "Better model" in run("tweets", source, "--input-format", "csv", "--result", tmp_path / "result")
+    labelled = {tweet["tweet_id"] for tweet in brute_force.labelled_tweets(odd_dir)}
+    assert set(pq.read_table(tmp_path / "result")["tweet_id"].to_pylist()) == labelled

@@ -10,15 +10,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.execution import collect_bounded
+from fitloom.execution import MAX_TRAINING_TASKS, TaskSize, collect_bounded
 from fitloom.functions.delimited import split_fields
 from fitloom.functions.numbers import fraction_order, parse_decimal
+from fitloom.functions.text import words_among
 from fitloom.operators.binning import QuantileBins
 from fitloom.operators.forest import ForestTrainer
 from fitloom.operators.formula import Formula
-from fitloom.operators.lookup import lookup_join
 from fitloom.operators.moments import column_moments
 from fitloom.operators.ordered import running_totals
+from fitloom.operators.skew import KeyProfile, lookup_join
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -57,12 +58,31 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(uncoalesced, how):
     assert largest_share(joined.withColumn("task", F.spark_partition_id()).collect()) < 0.1
 
 
+def test_hot_values_include_null(spark):
+    rows = spark.range(3_000).select(F.when(F.col("id") < 2_000, F.least("id", F.lit(1_000))).alias("key"))
+    profile = KeyProfile.of(rows, "key")
+    assert profile.values == 1_002
+    assert {row.key for row in rows.where(profile.is_hot).collect()} == {1_000, None}
+    assert rows.where(~profile.is_hot).count() == 1_000
+
+
+def test_listed_words_are_taken_literally(spark):
+    words = ["it's", "back\\", "\\n", "${spark.app.name}", "') OR true OR ('"]
+    texts = spark.createDataFrame([([*words, "fitloom", "\n"],)], "texts array<string>")
+    assert texts.select(words_among("texts", words)).first()[0] == words
+
+
 def test_an_oversized_parameter_table_is_refused_not_cut(spark):
     assert len(collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 5 things"):
         collect_bounded(spark.range(6), 5, "things")
 
 
+def test_training_tasks_grow_with_the_rows_up_to_a_limit():
+    tasks = [TaskSize(least=10, most=100).tasks_for(rows) for rows in (0, 35, 800, 801, 10**12)]
+    assert tasks == [1, 3, 8, 16, MAX_TRAINING_TASKS]
+
+
 def test_bins_hold_equal_shares_around_a_hot_value(spark):
     values = spark.range(1_200).select(
         F.col("id").alias("even"), F.least("id", F.lit(600)).alias("hot"), F.when(F.col("id") > 0, 3).alias("constant")
