@@ -6,17 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fitloom.sources.folders import job_folder, shared_folder
+from fitloom.sources.folders import folder_bytes, job_folder, shared_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 QUEUED_TASKS_PER_CORE = 4
+SMALL_SCAN_BYTES_PER_CORE = 128 * 2**20
 # Training tasks come in multiples of this, as cores usually do, so that no last wave runs nearly empty.
 TASK_STEP = 8
 MAX_TRAINING_TASKS = 50_000
@@ -62,10 +64,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
     An input with enough files or bytes to occupy the cluster is left alone and never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
         return rows
-    return rows.repartition(cores)
+    scanned = sum(folder_bytes(spark, unquote(file)) for file in files)
+    return rows.repartition(cores) if scanned <= cores * SMALL_SCAN_BYTES_PER_CORE else rows
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,14 @@ PUNCTUATION_PATTERN = r"\pP"
 SEPARATOR_PATTERN = r"\W"
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower case. Plain ``lower`` follows the JVM's locale, which in Turkish turns I into a dotless i."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+
+
 def clean_text(text: Column) -> Column:
     """The text in lower case with punctuation deleted. Symbols, emoji and white space stay."""
-    return F.regexp_replace(F.lower(text), PUNCTUATION_PATTERN, "")
+    return F.regexp_replace(lower_case(text), PUNCTUATION_PATTERN, "")
 
 
 def split_words(text: Column) -> Column:
