@@ -23,6 +23,10 @@ class Classifier(ABC):
     def probability(self) -> Column:
         """The estimate for label 1, over prepared rows."""
 
+    def prepares_like(self, other: "Classifier | None") -> bool:
+        """Whether rows that the other model has prepared serve this one too."""
+        return other is self
+
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add ``probability`` and ``prediction``, with a prefix where several models meet."""
         scored = self.prepare(rows).select(*rows.columns, self.probability().alias(f"{prefix}probability"))
@@ -41,4 +45,4 @@ class Trainer(ABC):
 
     @abstractmethod
     def fit(self, setting) -> Classifier:
-        """A model under one setting. All models of a trainer prepare rows alike."""
+        """A model under one setting."""

@@ -5,10 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import checkpoint, collect_bounded
-from fitloom.functions.literals import array_literal, sql_name
-
-MAX_CLASSES = 100_000
+from fitloom.execution import checkpoint
+from fitloom.functions.literals import sql_name
 
 
 def as_category(name: str) -> Column:
@@ -40,9 +38,8 @@ def crosstabs(rows: DataFrame, target: str, attributes: Sequence[str]) -> DataFr
     pairs = texts.unpivot(target, list(attributes), "attribute", "attribute_value")
     counts = checkpoint(pairs.groupBy("attribute", "attribute_value", target).agg(F.count("*").alias("n")))
 
-    classes = collect_bounded(counts.select(target).distinct(), MAX_CLASSES, f"classes in {target}")
-    every_class = F.explode(array_literal((row[target] for row in classes), "string")).alias(target)
-    zeros = counts.select("attribute", "attribute_value").distinct().select("*", every_class, F.lit(0).alias("n"))
+    values, classes = (counts.select("attribute", name).distinct() for name in ("attribute_value", target))
+    zeros = values.join(classes, "attribute").withColumn("n", F.lit(0))
     return counts.unionByName(zeros).groupBy("attribute", "attribute_value", target).agg(F.sum("n").alias("n"))
 
 

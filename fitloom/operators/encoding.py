@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import collect_bounded
+from fitloom.execution import staged
 from fitloom.functions.literals import array_literal
 from fitloom.operators.ordered import running_totals
+from fitloom.operators.skew import lookup_join
 
-MAX_MODEL_CATEGORIES = 100_000
+MAX_LISTED_CATEGORIES = 256
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], with_null: bool = False) -> DataFrame:
@@ -24,45 +25,70 @@ def category_counts(rows: DataFrame, columns: Sequence[str], with_null: bool = F
     return counted.groupBy("column_name", "category").agg(F.count("*").alias("n"))
 
 
-def category_indexes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The counts of non-null categories with their ``category_index``, as a table of any size."""
-    order = [F.desc("n"), F.asc("category")]
-    ranked = running_totals(category_counts(rows, columns), ["column_name"], order, {"categories": F.lit(1)})
+def category_indexes(rows: DataFrame, columns: Sequence[str], with_null: bool = False) -> DataFrame:
+    """The counts of the categories with their ``category_index``, as a table of any size."""
+    counts, order = category_counts(rows, columns, with_null), [F.desc("n"), F.asc_nulls_last("category")]
+    ranked = running_totals(counts, ["column_name"], order, {"categories": F.lit(1)})
     index = (F.col("running_categories") - 1).cast("int")
     return ranked.select("column_name", "category", "n", index.alias("category_index"))
 
 
 @dataclass(frozen=True)
 class CategoryEncoder:
-    """Each column's categories in index order, for columns with few enough to be model inputs.
+    """How many categories each column has, and their indexes.
 
-    Encoding is a plain projection. For columns without such a bound, join ``category_indexes``.
+    A few categories are ``listed`` in index order and searched within the row. Any larger number
+    stays a ``table`` on shared storage and is joined. The indexes are the same either way.
     """
 
-    categories: dict[str, list[str | None]]
+    sizes: dict[str, int]
+    listed: dict[str, list[str | None]]
+    table: DataFrame | None = None
+
+    @classmethod
+    def listing(cls, categories: dict[str, list[str | None]]) -> "CategoryEncoder":
+        return cls({name: len(known) for name, known in categories.items()}, categories)
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], with_null: bool = False) -> "CategoryEncoder":
-        """Learn from one pass. ``with_null`` makes null a category like any other."""
-        categories = {name: [] for name in columns}
-        if columns:
-            counts = collect_bounded(category_counts(rows, columns, with_null), MAX_MODEL_CATEGORIES, "categories")
-            for row in sorted(counts, key=lambda row: (-row.n, row.category is None, row.category)):
-                categories[row.column_name].append(row.category)
-        return cls(categories)
-
-    def position(self, name: str) -> Column:
-        """The value's place among the categories, from 1; 0 if it was not learnt."""
-        known = self.categories[name]
-        found = F.array_position(array_literal(known, "string"), F.col(name).cast("string"))
-        return F.coalesce(found, F.lit(known.index(None) + 1 if None in known else 0))
+        """``with_null`` makes null a category like any other."""
+        counts = category_counts(rows, columns, with_null).take(MAX_LISTED_CATEGORIES + 1) if columns else []
+        if len(counts) <= MAX_LISTED_CATEGORIES:
+            counts.sort(key=lambda row: (-row.n, row.category is None, row.category))
+            return cls.listing({name: [row.category for row in counts if row.column_name == name] for name in columns})
+        table = staged(category_indexes(rows, columns, with_null))
+        return cls(dict.fromkeys(columns, 0) | dict(table.groupBy("column_name").count().collect()), {}, table)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that ``index`` and ``one_hot`` read."""
+        if self.table is None:
+            return rows.withColumns({self._index_name(name): self._place_in_list(name) for name in self.sizes})
+        for name in self.sizes:
+            known = self.table.where(F.col("column_name") == name).select(_joinable("category"), "category_index")
+            keyed = rows.withColumn("_category", _joinable(name))
+            rows = lookup_join(keyed, known.toDF("_category", self._index_name(name)), "_category", "left")
+        return rows.drop("_category")
 
     def index(self, name: str) -> Column:
         """The value's index, from 0; null if it was not learnt."""
-        return F.get(array_literal([None, *range(len(self.categories[name]))], "int"), self.position(name))
+        return F.col(self._index_name(name))
 
     def one_hot(self, name: str) -> Column:
         """Indicators for all categories but the last, which is all zeros; null where the index is."""
-        width = max(len(self.categories[name]) - 1, 0)
-        lone_one = array_literal([0.0] * width + [1.0] + [0.0] * width, "double")
-        return F.slice(lone_one, width + 1 - self.index(name), width)
+        width, index, zero = max(self.sizes[name] - 1, 0), self.index(name), F.lit(0.0)
+        indicators = F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, width - index))
+        return F.slice(indicators, 1, width)
+
+    def _index_name(self, name: str) -> str:
+        return f"_index_{list(self.sizes).index(name)}"
+
+    def _place_in_list(self, name: str) -> Column:
+        known = self.listed[name]
+        found = F.array_position(array_literal(known, "string"), F.col(name).cast("string"))
+        position = F.coalesce(found, F.lit(known.index(None) + 1 if None in known else 0))
+        return F.get(array_literal([None, *range(len(known))], "int"), position)
+
+
+def _joinable(name: str) -> Column:
+    """A category as a key that is never null, and under which null differs from every text."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))

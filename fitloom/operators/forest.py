@@ -1,34 +1,25 @@
-"""Random forests, grown by Spark ML from counts of rows instead of from the rows themselves.
+"""Random forests over number and category columns, grown by Spark ML on all the training rows."""
 
-Spark ML's trees split only between 32 quantile bins per number, so they cannot tell apart rows with
-the same bins, categories and label. One aggregate counts the rows of each such cell, and the ten
-passes of growing then cost no more however many rows share a cell.
-"""
-
-import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import TaskSize, checkpoint, concurrently, in_training_order
-from fitloom.functions.literals import array_literal
-from fitloom.operators.binning import QuantileBins
+from fitloom.execution import TaskSize, checkpoint, in_training_order
 from fitloom.operators.classifiers import Classifier, Trainer
+from fitloom.operators.cleaning import all_present
 from fitloom.operators.encoding import CategoryEncoder
 from fitloom.operators.splitting import SEED
-from fitloom.sources.tables import local_table
+from fitloom.sources.folders import Journal
 
 BINS = 32
-BUNDLES_PER_CELL = 32
-MAX_TABULATED_CELLS = BINS**3
-BUNDLES_PER_TASK = TaskSize(least=10_000, most=500_000)
+MAX_CATEGORIES = 100_000
+ROWS_PER_TASK = TaskSize(least=5_000, most=500_000)
 
 
 @dataclass(frozen=True)
@@ -38,135 +29,103 @@ class ForestSize:
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Describes rows by whole numbers: the bin of each number column and the index of each category.
+class Forest(Classifier):
+    """A grown forest with its inputs. Without any training rows there is no model and every probability is 0.
 
-    Null is a category. One that training never saw is taken as the commonest.
+    A row that lacks a number gets a null probability. Null is a category, and one that training
+    never saw is taken as the commonest.
     """
 
-    bins: QuantileBins
+    numbers: list[str]
     encoder: CategoryEncoder
-
-    @property
-    def attributes(self) -> list[str]:
-        return [*self.bins.edges, *self.encoder.categories]
-
-    @property
-    def levels(self) -> dict[str, int]:
-        """The index columns, with their numbers of categories."""
-        return {f"_index_{place}": len(known) for place, known in enumerate(self.encoder.categories.values())}
-
-    @property
-    def names(self) -> list[str]:
-        return [*self.bins.bin_names, *self.levels]
-
-    @property
-    def count(self) -> int:
-        return math.prod([*self.bins.sizes, *self.levels.values()])
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        indexes = [F.greatest(self.encoder.position(name) - 1, F.lit(0)) for name in self.encoder.categories]
-        return self.bins.transform(rows).withColumns(dict(zip(self.levels, indexes)))
-
-
-@dataclass(frozen=True)
-class Forest(Classifier):
-    """A grown forest. Without any training rows there is no model and every probability is 0."""
-
-    cells: Cells
-    model: PipelineModel | None
+    model: RandomForestClassificationModel | None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Forest":
+        """The latest version stored under the path."""
+        stored = Journal(spark, path).require_latest()
+        model = stored["trees"] and RandomForestClassificationModel.load(f"{path}/{stored['trees']}")
+        return cls(stored["numbers"], CategoryEncoder.listing(stored["categories"]), model)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Add a version under the path. It counts only once it is complete."""
+        if self.encoder.table is not None:
+            raise ValueError("A forest over so many categories cannot be stored.")
+        trees = self.model and f"trees-{uuid.uuid4().hex}"
+        if trees:
+            self.model.save(f"{path}/{trees}")
+        Journal(spark, path).append({"numbers": self.numbers, "categories": self.encoder.listed, "trees": trees})
+
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``_inputs``: the numbers, then the categories' indexes."""
+        levels = {
+            f"_level_{place}": _nominal(F.coalesce(self.encoder.index(name), F.lit(0)), f"_level_{place}", size)
+            for place, (name, size) in enumerate(self.encoder.sizes.items())
+        }
+        assembler = VectorAssembler(inputCols=[*self.numbers, *levels], outputCol="_inputs", handleInvalid="keep")
+        return assembler.transform(self.encoder.transform(rows).select("*", *levels.values()))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows if self.model is None else self.model.transform(self.cells.transform(rows))
+        return rows if self.model is None else self.model.transform(self.with_inputs(rows))
 
     def probability(self) -> Column:
-        return F.lit(0.0) if self.model is None else vector_to_array(F.col("_class_shares"))[1]
+        share = 0.0 if self.model is None else vector_to_array(F.col("_class_shares"))[1]
+        return F.when(all_present(self.numbers), share)
 
     def importances(self) -> dict[str, float]:
         """Each attribute's share of the decrease in impurity; all 0 if no tree splits."""
+        attributes = [*self.numbers, *self.encoder.sizes]
         if self.model is None:
-            return dict.fromkeys(self.cells.attributes, 0.0)
-        return dict(zip(self.cells.attributes, self.model.stages[-1].featureImportances.toArray().tolist()))
-
-
-@dataclass(frozen=True)
-class TabulatedForest(Classifier):
-    """A forest over a few numbers, held as its answer for every combination of bins.
-
-    Scoring looks up one array element instead of walking every tree. A row with a null in one of
-    the columns gets a null probability.
-    """
-
-    bins: QuantileBins
-    probabilities: list[float]
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return self.bins.transform(rows)
-
-    def probability(self) -> Column:
-        sizes = self.bins.sizes
-        cell = sum(F.col(name) * math.prod(sizes[place + 1 :]) for place, name in enumerate(self.bins.bin_names))
-        return F.get(array_literal(self.probabilities, "double"), cell)
+            return dict.fromkeys(attributes, 0.0)
+        return dict(zip(attributes, self.model.featureImportances.toArray().tolist()))
 
 
 class ForestTrainer(Trainer):
-    """Counts labelled rows without missing numbers once, and grows any number of forests from the counts.
+    """Prepares labelled rows without missing numbers once, and grows any number of forests on them.
 
-    A cell's count is dealt into weighted bundles, so that every row keeps its full weight. A cell
-    with few rows has one bundle per row; in a fuller one each tree's bootstrap draws whole bundles.
+    The rows are laid out by their unique ``key``, so the same rows always give the same forest.
+    Every node keeps counts for every category, so a column with over ``max_categories`` is refused.
     """
 
-    def __init__(self, training: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()):
-        passes = [
-            training.count,
-            lambda: QuantileBins.fit(training, numbers, BINS),
-            lambda: CategoryEncoder.fit(training, categories, with_null=True),
-        ]
-        self.row_count, bins, encoder = concurrently(training.sparkSession, lambda run: run(), passes)
-        self.cells = Cells(bins, encoder)
-        tasks = BUNDLES_PER_TASK.tasks_for(min(self.row_count, 2 * self.cells.count * BUNDLES_PER_CELL))
-
-        cell = [*self.cells.names, "label"]
-        counts = in_training_order(self.cells.transform(training).groupBy(*cell).count(), cell, tasks)
-        bundles = F.least("count", F.lit(BUNDLES_PER_CELL))
-        dealt = counts.withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
-        weight = F.call_function("div", F.col("count") + F.col("bundle"), bundles).alias("weight")
-        unordered = [_nominal(name, levels) for name, levels in (self.cells.levels | {"label": 2}).items()]
-        self.examples = checkpoint(dealt.select(*bins.bin_names, *unordered, weight))
-
-    def grow(self, size: ForestSize = ForestSize()) -> Forest:
+    def __init__(
+        self,
+        training: DataFrame,
+        key: str,
+        numbers: Sequence[str],
+        categories: Sequence[str] = (),
+        max_categories: int = MAX_CATEGORIES,
+        rows_per_task: TaskSize = ROWS_PER_TASK,
+    ):
+        self.row_count = training.count()
+        self._untrained = Forest(list(numbers), CategoryEncoder.fit(training, categories, with_null=True), None)
+        self._bins = max([BINS, *self._untrained.encoder.sizes.values()])
+        for name, size in self._untrained.encoder.sizes.items():
+            if size > max_categories:
+                raise ValueError(f"{name} has {size:,} categories; raise max_categories or leave it out.")
+        vectors = self._untrained.with_inputs(training).select(key, "_inputs", _nominal(F.col("label"), "label", 2))
+        self.examples = checkpoint(in_training_order(vectors, [key], rows_per_task.tasks_for(self.row_count)).drop(key))
+
+    def fit(self, setting: ForestSize = ForestSize()) -> Forest:
         if self.row_count == 0:
-            return Forest(self.cells, None)
+            return self._untrained
         forest = RandomForestClassifier(
             impurity="gini",
-            maxDepth=size.max_depth,
-            numTrees=size.trees,
+            maxDepth=setting.max_depth,
+            numTrees=setting.trees,
             featureSubsetStrategy="auto",
-            maxBins=max([BINS, *self.cells.levels.values()]),
+            maxBins=self._bins,
             seed=SEED,
             cacheNodeIds=True,
             checkpointInterval=-1,
             featuresCol="_inputs",
-            weightCol="weight",
             probabilityCol="_class_shares",
             rawPredictionCol="",
             predictionCol="_class",
         )
-        assembler = VectorAssembler(inputCols=self.cells.names, outputCol="_inputs")
-        return Forest(self.cells, Pipeline(stages=[assembler, forest]).fit(self.examples))
-
-    def fit(self, setting: ForestSize = ForestSize()) -> TabulatedForest:
-        """Grow a forest over at most three numbers, and tabulate it."""
-        if self.cells.levels or self.cells.count > MAX_TABULATED_CELLS:
-            raise ValueError("Only a forest over at most three numbers can be tabulated; use grow.")
-        forest, names = self.grow(setting), self.cells.names
-        every_cell = list(product(*map(range, self.cells.bins.sizes)))
-        grid = local_table(self.examples.sparkSession, every_cell, ", ".join(f"{name} int" for name in names))
-        answers = (forest.model.transform(grid) if forest.model else grid).select(*names, forest.probability())
-        return TabulatedForest(self.cells.bins, [answer[-1] for answer in sorted(answers.collect())])
+        return replace(self._untrained, model=forest.fit(self.examples))
 
 
-def _nominal(name: str, levels: int) -> Column:
+def _nominal(level: Column, name: str, levels: int) -> Column:
     """Tell Spark ML that a column holds unordered levels, and how many. It refuses a single level."""
     metadata = {"ml_attr": {"type": "nominal", "num_vals": levels}} if levels > 1 else {}
-    return F.col(name).cast("double").alias(name, metadata=metadata)
+    return level.cast("double").alias(name, metadata=metadata)

@@ -63,4 +63,4 @@ def formula_features(rows: DataFrame, formula: str, keep: Sequence[str] = ()) ->
 
     label = encoder.index(resolved.response) if resolved.response in encoder.categories else F.col(resolved.response)
     features = F.concat(*map(values, resolved.predictors))
-    return complete.select(*keep, label.alias("label"), features.alias("features"))
+    return encoder.transform(complete).select(*keep, label.alias("label"), features.alias("features"))

@@ -77,7 +77,12 @@ def grid_search(
 
 
 def judge(models: Sequence[Classifier], rows: DataFrame, measure: Measure) -> list[float | None]:
-    """Each model's score on labelled rows, from one pass. The models must come from one trainer."""
-    predictions = {f"_prediction_{place}": predicted_label(model.probability()) for place, model in enumerate(models)}
-    scores = [measure(Confusion.counting(F.col("label"), F.col(name))).alias(name) for name in predictions]
-    return list(models[0].prepare(rows).withColumns(predictions).agg(*scores).first())
+    """Each model's score on labelled rows, from one pass. Models in a row that share their features prepare once."""
+    predicted, names = rows, []
+    for previous, model in zip([None, *models], models):
+        if not model.prepares_like(previous):
+            predicted = model.prepare(predicted.select(*rows.columns, *names))
+        names.append(f"_prediction_{len(names)}")
+        predicted = predicted.withColumn(names[-1], predicted_label(model.probability()))
+    scores = [measure(Confusion.counting(F.col("label"), F.col(name))).alias(name) for name in names]
+    return list(predicted.agg(*scores).first())

@@ -23,7 +23,7 @@ FORMULA = "churn ~ tenure + monthly_charges + contract + internet_service + paym
 
 def with_model_columns(rows: DataFrame, encoder: CategoryEncoder, scaler: ColumnScaler) -> DataFrame:
     """Add the encoded contract, scaled total charges, the feature array, and ``label``, 0 for the commoner class."""
-    encoded = rows.withColumns(
+    encoded = encoder.transform(rows).withColumns(
         {
             "contract_index": encoder.index("contract"),
             "contract_one_hot": encoder.one_hot("contract"),

@@ -1,6 +1,5 @@
 """Models of churn: forests on all attributes or on the two charges, their tuning, and customer segments."""
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +7,18 @@ from pyspark.sql import functions as F
 
 from fitloom.execution import cached, spread, staged
 from fitloom.functions.metrics import Confusion
-from fitloom.operators.binning import QuantileBins
 from fitloom.operators.centres import assign, cluster_profile
 from fitloom.operators.cleaning import to_numbers
 from fitloom.operators.encoding import CategoryEncoder
 from fitloom.operators.evaluation import accuracy_table, confusion_cells
-from fitloom.operators.forest import ForestSize, ForestTrainer, TabulatedForest
+from fitloom.operators.forest import MAX_CATEGORIES, Forest, ForestSize, ForestTrainer
 from fitloom.operators.kmeans import fit_clusterings, with_features
 from fitloom.operators.scaling import ColumnScaler
 from fitloom.operators.splitting import held_out_rows, training_rows, with_folds, with_split
 from fitloom.operators.tuning import grid_search, judge
 from fitloom.plans.churn.prepare import AMOUNTS, CATEGORIES, CHARGES, read_cleaned, usable, with_churn_label
 from fitloom.report import Report
-from fitloom.sources.folders import Journal, job_folder
+from fitloom.sources.folders import job_folder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table, table_path
 
@@ -34,32 +32,33 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     return accuracy_table(confusion_cells(held_out_rows(predictions)))
 
 
-def store_risk_model(cleaned: DataFrame, path: str) -> None:
-    """Learn churn from the two charges of all usable rows, and store the forest with its bins."""
-    forest = ForestTrainer(with_churn_label(usable(cleaned)), CHARGES).fit()
-    Journal(cleaned.sparkSession, path).append(asdict(forest))
+def risk_trainer(cleaned: DataFrame, key: str = "record_id") -> ForestTrainer:
+    """Ready to learn churn from the two charges of all usable rows."""
+    return ForestTrainer(with_churn_label(usable(cleaned)), key, CHARGES)
 
 
-def load_risk_model(spark: SparkSession, path: str) -> TabulatedForest:
-    """The latest version stored under the path."""
-    stored = Journal(spark, path).require_latest()
-    return TabulatedForest(QuantileBins(**stored["bins"]), stored["probabilities"])
+def store_risk_model(cleaned: DataFrame, path: str) -> None:
+    """Grow the forest on the two charges, and store it as a new version under the path."""
+    risk_trainer(cleaned).fit().save(cleaned.sparkSession, path)
 
 
-def with_risk(states: DataFrame, model: TabulatedForest) -> DataFrame:
+def with_risk(states: DataFrame, model: Forest) -> DataFrame:
     """Add the ``probability`` of churn to raw customer states. It is null, and ``scored`` false, without charges."""
     return model.score(to_numbers(states, CHARGES)).withColumn("scored", F.isnotnull("probability"))
 
 
-def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
+def churn_forest_all_features(
+    spark: SparkSession, data_dir: str, report: Report | None = None, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Predictions of a forest that learns from all 19 attributes of the training rows, not only the charges.
 
     One row per usable row that has a tenure, on either side of the split. ``label`` is 0 for the
     commoner class. The held-out confusion counts go to the report.
     """
     rows = with_split(usable(read_cleaned(spark, data_dir), AMOUNTS), "record_id")
-    labelled = rows.withColumn("label", CategoryEncoder.fit(rows, ["churn"]).index("churn"))
-    forest = ForestTrainer(training_rows(labelled), AMOUNTS, CATEGORIES).grow()
+    classes = CategoryEncoder.fit(rows, ["churn"])
+    labelled = classes.transform(rows).select(*rows.columns, classes.index("churn").alias("label"))
+    forest = ForestTrainer(training_rows(labelled), "record_id", AMOUNTS, CATEGORIES, max_categories).fit()
     # Similar rows take the same paths through the trees, and are scored much faster one after another.
     alike_together = spread(labelled).sortWithinPartitions(*AMOUNTS)
     predictions = staged(forest.score(alike_together).select(*PREDICTION_COLUMNS))
@@ -67,10 +66,11 @@ def churn_forest_all_features(spark: SparkSession, data_dir: str, report: Report
     return predictions
 
 
-def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_feature_importance(spark: SparkSession, data_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """The 19 attributes, ranked by their share in what a forest on all usable rows explains."""
-    trainer = ForestTrainer(with_churn_label(usable(read_cleaned(spark, data_dir), AMOUNTS)), AMOUNTS, CATEGORIES)
-    ranked = sorted(trainer.grow().importances().items(), key=lambda entry: (-entry[1], entry[0]))
+    rows = with_churn_label(usable(read_cleaned(spark, data_dir), AMOUNTS))
+    trainer = ForestTrainer(rows, "record_id", AMOUNTS, CATEGORIES, max_categories)
+    ranked = sorted(trainer.fit().importances().items(), key=lambda entry: (-entry[1], entry[0]))
     table = [(name, trainer.row_count, importance, rank) for rank, (name, importance) in enumerate(ranked, start=1)]
     return local_table(spark, table, "attribute string, usable_rows bigint, importance double, importance_rank int")
 
@@ -82,9 +82,9 @@ def churn_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     highest mean, ties to the smaller forest, and only it is refitted and judged on the test rows.
     """
     dealt = with_folds(with_split(with_churn_label(usable(read_cleaned(spark, data_dir))), "record_id"), "record_id")
-    with cached(dealt.select("split", "fold", "label", *CHARGES)) as rows:
+    with cached(dealt.select("record_id", "split", "fold", "label", *CHARGES)) as rows:
         row_count = rows.count()
-        make_trainer = partial(ForestTrainer, numbers=CHARGES)
+        make_trainer = partial(ForestTrainer, key="record_id", numbers=CHARGES)
         search = grid_search(training_rows(rows), make_trainer, FOREST_GRID, Confusion.accuracy)
         (test_accuracy,) = judge([search.model], held_out_rows(rows), Confusion.accuracy)
 
@@ -104,10 +104,10 @@ def score_customer_states(
     One row per distinct update. An update that lacks either charge is kept, with ``scored`` false and
     no probability.
     """
-    model = load_risk_model(spark, model_dir)
+    model = Forest.load(spark, model_dir)
     updates = spark.read.parquet(location).select("update_id", "customer_id", *CHARGES).distinct()
     verdict = F.when(F.col("prediction") == 1, "Yes").when(F.col("prediction") == 0, "No").alias("predicted_churn")
-    scores = with_risk(updates, model).select("update_id", "customer_id", "scored", "probability", verdict)
+    scores = with_risk(spread(updates), model).select("update_id", "customer_id", "scored", "probability", verdict)
     return StoredTable(spark, f"{job_folder(spark, output_dir)}/update_scores").replace(scores)
 
 

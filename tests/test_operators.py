@@ -14,12 +14,13 @@ from fitloom.execution import MAX_TRAINING_TASKS, TaskSize, collect_bounded
 from fitloom.functions.delimited import split_fields
 from fitloom.functions.numbers import fraction_order, parse_decimal
 from fitloom.functions.text import words_among
-from fitloom.operators.binning import QuantileBins
-from fitloom.operators.forest import ForestTrainer
+from fitloom.operators.crosstabs import crosstabs
+from fitloom.operators.encoding import CategoryEncoder
 from fitloom.operators.formula import Formula
 from fitloom.operators.moments import column_moments
 from fitloom.operators.ordered import running_totals
 from fitloom.operators.skew import KeyProfile, lookup_join
+from fitloom.operators.terms import with_terms
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -83,21 +84,39 @@ def test_training_tasks_grow_with_the_rows_up_to_a_limit():
     assert tasks == [1, 3, 8, 16, MAX_TRAINING_TASKS]
 
 
-def test_bins_hold_equal_shares_around_a_hot_value(spark):
-    values = spark.range(1_200).select(
-        F.col("id").alias("even"), F.least("id", F.lit(600)).alias("hot"), F.when(F.col("id") > 0, 3).alias("constant")
-    )
-    bins = QuantileBins.fit(values, values.columns, 4)
-    assert bins.edges == {"even": [299, 599, 899], "hot": [299, 599], "constant": []}
-    cells = {tuple(cell): size for *cell, size in bins.transform(values).groupBy(*bins.bin_names).count().collect()}
-    assert cells == {(0, 0, None): 1, (0, 0, 0): 299, (1, 1, 0): 300, (2, 2, 0): 300, (3, 2, 0): 300}
+@pytest.mark.parametrize("with_null", [False, True])
+def test_listed_and_joined_categories_encode_alike(spark, monkeypatch, with_null):
+    learnt = spark.createDataFrame([(value, "x") for value in ("b", "b", "", None, "a", "=")], "one string, two string")
+    later = learnt.union(spark.createDataFrame([("new", None)], learnt.schema))
 
+    def encoded():
+        encoder = CategoryEncoder.fit(learnt, learnt.columns, with_null)
+        columns = encoder.transform(later).select("one", *map(encoder.index, learnt.columns), encoder.one_hot("one"))
+        return encoder.table is None, rows_of(columns.toDF("value", "index", "other_index", "one_hot"))
 
-def test_bundles_keep_the_full_weight_of_every_cell(spark):
-    rows = spark.range(10_003).select((F.col("id") % 2).alias("x"), (F.col("id") < 9).cast("int").alias("label"))
-    bundles = ForestTrainer(rows, ["x"]).examples
-    weights = bundles.groupBy(bundles.columns[0], "label").agg(F.sum("weight")).collect()
-    assert sorted(map(tuple, weights)) == sorted(map(tuple, rows.groupBy("x", "label").count().collect()))
+    was_listed, listed = encoded()
+    monkeypatch.setattr("fitloom.operators.encoding.MAX_LISTED_CATEGORIES", 1)
+    is_listed, joined = encoded()
+    assert was_listed and not is_listed
+    assert_same_rows(joined, listed)
+
+
+def test_neither_encoding_nor_cross_tabs_limit_the_categories(spark):
+    rows = spark.range(100_500).selectExpr("CAST(id AS string) AS many", "id % 2 AS two")
+    encoder = CategoryEncoder.fit(rows, ["many"])
+    assert encoder.transform(rows).select(encoder.index("many")).distinct().count() == 100_500
+    assert tuple(crosstabs(rows, "many", ["two"]).agg(F.count("*"), F.sum("n")).first()) == (201_000, 100_500)
+
+
+def test_tokens_do_not_depend_on_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        tokens = with_terms(spark.createDataFrame(["BIG WIN é"], "string"), "value", []).select("tokens")
+        assert tokens.first().tokens == ["big", "win"] and tokens.dtypes == [("tokens", "array<string>")]
+    finally:
+        locales.setDefault(usual)
 
 
 def test_moments_of_parts_add_up_to_those_of_the_whole(spark):

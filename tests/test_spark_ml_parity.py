@@ -43,7 +43,8 @@ def matrix(rows, values) -> np.ndarray:
 def test_indexes_and_indicators(customers):
     indexer = ml.StringIndexer(inputCol="contract", outputCol="index")
     theirs = Pipeline(stages=[indexer, ml.OneHotEncoder(inputCol="index", outputCol="hot")]).fit(customers)
-    encoded, ours = theirs.transform(customers), CategoryEncoder.fit(customers, ["contract"])
+    ours = CategoryEncoder.fit(customers, ["contract"])
+    encoded = ours.transform(theirs.transform(customers))
     assert np.array_equal(matrix(encoded, ours.index("contract")), matrix(encoded, "index"))
     assert np.array_equal(matrix(encoded, ours.one_hot("contract")), matrix(encoded, vector_to_array("hot")))
 
