@@ -11,11 +11,13 @@ from fitloom.functions.literals import array_literal, sql_name
 from fitloom.functions.statistics import correlation
 from fitloom.operators.cleaning import as_number, is_text, to_numbers, with_blank_rows
 
-# 2^15 registers give a standard error of 0.6% in 16 KB per column.
-DISTINCT_SKETCH_BITS = 15
+# The 2^14 smallest hashes give a standard error of 0.8% in 128 KB per column.
+DISTINCT_SKETCH_BITS = 14
 # In 99 of 100 cases a quantile's rank is then off by less than 0.02% of the values.
 QUANTILE_SKETCH_SIZE = 16_384
 MERGE_LANES = 512
+# An aggregate over more columns than this is too wide for the JVM to compile.
+PROFILED_PER_SCAN = 7
 
 
 def overview(rows: DataFrame) -> DataFrame:
@@ -66,21 +68,20 @@ def raw_profile(rows: DataFrame, columns: Sequence[str], sentinel: str) -> DataF
     ``sentinels`` those equal to the given text. Text ranges are in code point order.
     """
 
-    def profile(name: str) -> DataFrame:
-        value = F.col(sql_name(name))
-        text = value if is_text(rows, name) else F.lit(None).cast("string")
-        values = rows.select(value.isNotNull(), text, as_number(rows, name)).toDF("given", "text", "number")
-        return values.agg(
-            F.lit(name).alias("column_name"),
-            F.count_if("given").alias("n"),
-            F.count_if(F.col("text") == sentinel).alias("sentinels"),
-            *_moments("number", count_name="numbers"),
-            F.min("text").alias("min_text"),
-            F.max("text").alias("max_text"),
-        )
+    def profile(names: Sequence[str]) -> DataFrame:
+        inputs, summaries = {}, []
+        for place, name in enumerate(names):
+            given, text, number = (f"{role}_{place}" for role in ("given", "text", "number"))
+            value = F.col(sql_name(name))
+            inputs[given], inputs[number] = value.isNotNull(), as_number(rows, name)
+            inputs[text] = value if is_text(rows, name) else F.lit(None).cast("string")
+            counts = F.count_if(given).alias("n"), F.count_if(F.col(text) == sentinel).alias("sentinels")
+            text_range = F.min(text).alias("min_text"), F.max(text).alias("max_text")
+            summaries.append([F.lit(name).alias("column_name"), *counts, *_moments(number, "numbers"), *text_range])
+        return _summarise(rows.select(*inputs.values()).toDF(*inputs), summaries)
 
-    # One aggregate over all columns is too wide for code generation. Each of these reads only its own column.
-    return reduce(DataFrame.union, map(profile, columns))
+    groups = (columns[first : first + PROFILED_PER_SCAN] for first in range(0, len(columns), PROFILED_PER_SCAN))
+    return reduce(DataFrame.union, map(profile, groups))
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,14 +100,17 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's exact number of values and a HyperLogLog estimate of how many are distinct."""
+    """Each column's exact number of values and a theta sketch's estimate of how many are distinct.
+
+    The merged sketch is the smallest hashes of the set of values, so repeats and row order cannot move it.
+    """
 
     def sketch(name: str) -> Column:
         # The sketch takes no doubles and ignores empty text, so it is fed the values' hashes.
-        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
+        return F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
 
     lanes = with_blank_rows(_sketches_by_lane(rows, columns, sketch), "column_name", columns).fillna(0, "n")
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)).alias("distinct_estimate")
     return lanes.groupBy("column_name").agg(F.sum("n").alias("n"), estimate)
 
 

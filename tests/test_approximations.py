@@ -13,7 +13,7 @@ from fitloom.plans.predictions.quality import approx_score_roc_area
 from fitloom.plans.predictions.sql import CURVE_AREAS
 from fitloom.sources.schemas import CUSTOMER
 from tests import brute_force
-from tests.support import by_key, column, rows_of, run_sql, table_rows, write_tables
+from tests.support import by_key, column, deliver, rows_of, run_sql, table_rows, write_tables
 
 
 def test_distinct_estimates_are_within_five_percent(spark, any_dir):
@@ -26,6 +26,17 @@ def test_distinct_estimates_are_within_five_percent(spark, any_dir):
         assert estimate["distinct_estimate"] == pytest.approx(len(set(values)), rel=0.05)
 
 
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_repeating_rows_in_another_file_does_not_move_an_estimate(spark, tmp_path, size):
+    rows = [{"record_id": key, "customer_id": f"c{key}", "monthly_charges": key / 7} for key in range(size)]
+    data_dir = write_tables(tmp_path, subscribers=rows)
+    before = dict(churn_approx_distinct(spark, data_dir).drop("n").collect())
+    deliver(data_dir, "subscribers", rows[::-1])
+    deliver(data_dir, "subscribers", rows[::3])
+    assert dict(churn_approx_distinct(spark, data_dir).drop("n").collect()) == before
+    assert before["customer_id"] == pytest.approx(size, rel=0.05)
+
+
 def test_quantiles_stand_near_their_ranks(spark, any_dir):
     groups = defaultdict(list)
     for row in brute_force.usable_customers(any_dir, ["total_charges"]):
