@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fitloom.sources.folders import folder_bytes, job_folder, shared_folder
+from fitloom.sources.folders import folder_bytes, scratch_folder, shared_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as Parquet. The partitioning is lost, but many rows are smaller and faster to read."""
-    folder = job_folder(rows.sparkSession, None)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -79,9 +79,12 @@ class TaskSize:
     least: int
     most: int
 
-    def tasks_for(self, row_count: int) -> int:
-        """Every task of every pass sends statistics of the whole model, so tasks fill up before more are added."""
-        needed = TASK_STEP * math.ceil(row_count / (self.most * TASK_STEP))
+    def tasks_for(self, row_count: int, wave: int = TASK_STEP) -> int:
+        """Every task of every pass sends statistics of the whole model, so a wave fills up before the next is added.
+
+        A fit that draws no random numbers can give the cluster's cores as the ``wave``.
+        """
+        needed = wave * math.ceil(row_count / (self.most * wave))
         return max(1, min(row_count // self.least, needed, MAX_TRAINING_TASKS))
 
 

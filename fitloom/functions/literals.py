@@ -5,7 +5,8 @@ for a vocabulary. These send the whole list in one call.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +28,22 @@ def sql_name(column_name: str) -> str:
 def sql_strings(values: Iterable[str]) -> str:
     """A comma-separated list of SQL string literals."""
     return ", ".join(f"'{value.translate(_SQL_ESCAPES)}'" for value in values)
+
+
+def within_stretches(column_name: str, values: Iterable[int], most: int) -> Column:
+    """Whether the column lies in one of at most ``most`` ranges that cover the values as tightly as possible.
+
+    Parquet skips pages by such ranges, whereas of a long IN list it heeds only the ends. They are
+    nested as a search tree, so a row takes a logarithmic number of comparisons.
+    """
+    ordered, name = sorted(set(values)), sql_name(column_name)
+    widest_gaps = sorted(range(1, len(ordered)), key=lambda place: ordered[place - 1] - ordered[place])[: most - 1]
+
+    def tree(stretches: Sequence[tuple[int, int]]) -> str:
+        middle = len(stretches) // 2
+        low, high = ordered[stretches[middle][0]], ordered[stretches[middle][1] - 1]
+        if middle == 0:
+            return f"{name} >= {low}L AND {name} <= {high}L"
+        return f"{name} < {low}L AND ({tree(stretches[:middle])}) OR {name} >= {low}L AND ({tree(stretches[middle:])})"
+
+    return F.expr(tree(list(pairwise([0, *sorted(widest_gaps), len(ordered)]))) if ordered else "false")

@@ -1,6 +1,5 @@
 """Keeping one current state per customer as updates arrive, late, repeated or out of order."""
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -23,7 +22,6 @@ VERSION = {"changed_at": "timestamp", "update_id": "bigint", "record_id": "bigin
 ATTRIBUTES = tuple(name for name in CUSTOMER if name != "customer_id")
 DELIVERY_PERIOD = timedelta(days=7)
 MAX_DELIVERIES = 100_000
-MAX_UPSERTS_PER_RUN = 4
 
 
 def as_states(rows: DataFrame) -> DataFrame:
@@ -55,8 +53,7 @@ class CustomerTable:
         """Upsert the updates in deliveries, one per period of ``received_at``.
 
         The table notes a fingerprint of each delivery it has taken in, so a rerun skips those that
-        are unchanged and takes up after a stop. Taking one in twice would do no harm either. A long
-        backlog is worked off several deliveries at a time.
+        are unchanged and takes up after a stop. Taking one in twice would do no harm either.
         """
         received = F.col("received_at")
         fingerprint = F.sum(F.xxhash64("update_id").cast("decimal(38,0)")).cast("string")
@@ -65,10 +62,9 @@ class CustomerTable:
         taken = self._table.notes().get("deliveries", {})
         backlog = [(number, content) for number, content in deliveries if taken.get(str(number)) != content]
 
-        step = max(math.ceil(len(backlog) / MAX_UPSERTS_PER_RUN), 1)
-        for due in (backlog[first : first + step] for first in range(0, len(backlog), step)):
-            start, end = (period_start(F.lit(number), period) for number in (due[0][0], due[-1][0] + 1))
-            taken |= {str(number): content for number, content in due}
+        for number, content in backlog:
+            start, end = (period_start(F.lit(bound), period) for bound in (number, number + 1))
+            taken[str(number)] = content
             changes = self._changes(updates.where((received >= start) & (received < end)), is_new=True)
             self._table.append(changes, deliveries=taken)
 

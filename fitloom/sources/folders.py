@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.fitloom.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder for rows that only the running job needs."""
+    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+
+
 def job_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job keeps its tables and models: the given folder, else a new one on shared storage.
+    """Where a job keeps its tables and models: the given folder, else a new one apart from all scratch.
 
-    Passing the same folder again is what lets a job resume or extend its earlier work.
+    That lies under ``spark.fitloom.output.dir``, or without it under ``outputs`` in the shared
+    folder. Passing the same folder again is what lets a job resume or extend its earlier work.
     """
-    return str(output_dir) if output_dir else f"{shared_folder(spark)}/fitloom-{uuid.uuid4().hex}"
+    if output_dir:
+        return str(output_dir)
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/outputs"
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

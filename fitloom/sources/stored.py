@@ -5,11 +5,17 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.functions.literals import within_stretches
 from fitloom.sources.folders import Journal, folder_bytes
 
 MAX_PARTS = 16
+MAX_SOUGHT_VALUES = 100_000
+MAX_STRETCHES = 512
+MAX_BROADCAST_KEYS = 1_000_000
+SORTED_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class StoredTable:
@@ -18,12 +24,15 @@ class StoredTable:
     Nothing is overwritten or deleted. A write counts from the moment its journal entry appears,
     so readers never see half of one and a failed one leaves the table as it was. Each write can
     carry a few ``notes``, for instance to tell a restarted job how far the table has got.
+
+    A table that is ``sorted_by`` a whole-number column can be searched without reading all of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS, sorted_by: str | None = None):
         self.spark = spark
         self.path = path
         self._max_parts = max_parts
+        self._sorted_by = sorted_by
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -47,6 +56,22 @@ class StoredTable:
         entry = self._journal.require_latest()
         return self._combine(entry["parts"], entry["schema"])
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of the keys, which should be cached, in all its columns.
+
+        The scan skips the pages in the widest gaps between the keys' values of the sort column, and
+        the keys are broadcast. Keys too many for either are joined with the stretch that they span.
+        """
+        entry, key_count = self._journal.require_latest(), keys.count()
+        rows = self._scan(entry["parts"], entry["schema"])
+        if self._sorted_by and key_count <= MAX_SOUGHT_VALUES:
+            sought = (value for (value,) in keys.select(self._sorted_by).collect())
+            rows = rows.where(within_stretches(self._sorted_by, sought, MAX_STRETCHES))
+        elif self._sorted_by:
+            span = keys.agg(F.min(self._sorted_by), F.max(self._sorted_by)).first()
+            rows = rows.where(F.col(self._sorted_by).between(*span))
+        return rows.join(F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make these rows the table's content, and return them as read back from storage."""
         parts, schema = [self._write(rows)], rows.schema.jsonValue()
@@ -67,7 +92,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, Any]:
         name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
+        if self._sorted_by:
+            rows.orderBy(self._sorted_by).write.options(**SORTED_PAGES).parquet(f"{self.path}/{name}")
+        else:
+            rows.write.parquet(f"{self.path}/{name}")
         return {"folder": name, "bytes": folder_bytes(self.spark, f"{self.path}/{name}")}
 
     def _paths(self, parts: list[dict]) -> list[str]:
@@ -89,22 +117,24 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        max_parts: int = MAX_PARTS,
+        sorted_by: str | None = None,
     ):
-        super().__init__(spark, path, max_parts)
+        super().__init__(spark, path, max_parts, sorted_by)
         self._merge = merge
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. Other rows are dropped before the merge."""
-        return self._merge(self._changes().join(keys, keys.columns, "left_semi"))
+        return self._merge(super().look_up(keys))
 
     def select(self, *columns: str) -> DataFrame:
         """The current rows in these columns, which must include all that the merge needs. No others are read."""
-        return self._merge(self._changes().select(*columns))
-
-    def _changes(self) -> DataFrame:
         entry = self._journal.require_latest()
-        return self._scan(entry["parts"], entry["schema"])
+        return self._merge(self._scan(entry["parts"], entry["schema"]).select(*columns))
 
     def _combine(self, parts: list[dict], schema: dict) -> DataFrame:
         rows = self._scan(parts, schema)

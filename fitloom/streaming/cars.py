@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fitloom.execution import cached
 from fitloom.operators.centres import Centres
 from fitloom.operators.cleaning import to_numbers
-from fitloom.operators.kmeans import TOLERANCE, largest_move
+from fitloom.operators.kmeans import MAX_ITERATIONS, TOLERANCE, largest_move
 from fitloom.operators.profiling import number_profile
 from fitloom.plans.cars.prepare import MEAN_COLUMNS, CarPoints, CarStatistics
 from fitloom.plans.cars.prototypes import Prototypes
@@ -20,8 +20,6 @@ from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table, stream_table
 from fitloom.streaming.job import StreamJob
 
-PASSES_PER_BATCH = 5
-
 
 class CarFileProfile(StreamJob):
     """The means and deviations that filling and scaling need, over all lines of the right width so far."""
@@ -61,14 +59,14 @@ class RunningCarTypes(StreamJob):
     """Incremental k-means: each centre is the mean of all cars assigned to it so far.
 
     The centres start at the prototypes. A batch first updates the horsepower mean and the scale. Its
-    cars are then assigned, and the centres moved, a few times over, so that a large first batch is
-    not held to the prototypes. Earlier cars keep their cluster and are never read again.
+    cars are then assigned, and the centres moved, until they settle or for ``max_passes``, as in the
+    batch jobs. Earlier cars keep their cluster and are never read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prototypes: Prototypes, passes: int = PASSES_PER_BATCH):
+    def __init__(self, spark: SparkSession, folder: str, prototypes: Prototypes, max_passes: int = MAX_ITERATIONS):
         super().__init__(spark, folder)
         self.prototypes = prototypes
-        self.passes = passes
+        self.max_passes = max_passes
         self.journal = Journal(spark, f"{folder}/centres")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -100,7 +98,7 @@ class RunningCarTypes(StreamJob):
 
     def _moved(self, known: CarTypes, cars: CarPoints) -> tuple[list[int], Centres]:
         scaled = [cars.scaler.scale_point(centre) for centre in known.centres]
-        for _ in range(self.passes):
+        for _ in range(self.max_passes):
             members, centres = list(known.members), list(known.centres)
             clusters = cars.assign(scaled).groupBy("cluster").agg(F.count("*"), F.array(*map(F.avg, CAR_FEATURES)))
             for cluster, arrived, means in clusters.collect():
@@ -122,12 +120,17 @@ def profile_car_files(
 
 
 def stream_car_kmeans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_passes: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The centres of the four car types, moved from the prototypes by the cars read as a stream.
 
     One row per prototype: its ``members`` so far, and their mean in scaled units (``centre``) and in
     raw units.
     """
-    job = RunningCarTypes(spark, f"{job_folder(spark, output_dir)}/car_types", Prototypes.read(spark, data_dir))
+    folder = f"{job_folder(spark, output_dir)}/car_types"
+    job = RunningCarTypes(spark, folder, Prototypes.read(spark, data_dir), max_passes)
     return job.run(stream_table(spark, data_dir, "cars"), interval)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fitloom.execution import cached
 from fitloom.functions.numbers import parse_decimal
 from fitloom.operators.crosstabs import as_category
-from fitloom.operators.forest import TabulatedForest
-from fitloom.plans.churn.models import load_risk_model, store_risk_model, with_risk
+from fitloom.operators.forest import Forest
+from fitloom.plans.churn.models import store_risk_model, with_risk
 from fitloom.plans.churn.prepare import CHARGES, read_cleaned
 from fitloom.plans.churn.updates import VERSION, as_states, current_states
 from fitloom.sources.folders import Journal, job_folder
@@ -26,7 +26,7 @@ CELL = ["contract", "churn"]
 class RiskScoring(StreamJob):
     """Every updated customer's probability of churn, by their latest change."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: TabulatedForest):
+    def __init__(self, spark: SparkSession, folder: str, model: Forest):
         super().__init__(spark, folder)
         self.model = model
         self.table = KeyedTable(spark, f"{folder}/table", current_states)
@@ -44,13 +44,14 @@ class RiskScoring(StreamJob):
 class ContractCrosstab(StreamJob):
     """How many billed customers there are for each contract and churn value.
 
-    A second table holds every customer's cell. A batch looks up only the customers it names, takes
-    them out of their old cells and puts them into their new ones; nobody else is counted again.
+    A second table holds every customer's cell, sorted by a hash of the id. A batch reads only the
+    pages with the customers it names, takes them out of their old cells and puts them into their new
+    ones; nobody else is counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.placements = KeyedTable(spark, f"{folder}/placements", current_states)
+        self.placements = KeyedTable(spark, f"{folder}/placements", current_states, sorted_by="id_hash")
         self.table = StoredTable(spark, f"{folder}/table")
 
     def start_from(self, subscribers: DataFrame) -> None:
@@ -70,7 +71,7 @@ class ContractCrosstab(StreamJob):
         # done, or finds the placements still as they were before the batch.
         with cached(current_states(batch)) as arrived:
             if lacks_batch(self.table, batch_id):
-                with cached(self.placements.look_up(arrived.select("customer_id"))) as before:
+                with cached(self.placements.look_up(arrived.select("customer_id", "id_hash"))) as before:
                     after = current_states(before.unionByName(arrived))
                     moved = self.table.read().unionByName(_cells(before, -1)).unionByName(_cells(after, 1))
                     self.table.replace(_sum_cells(moved), batch_id=batch_id)
@@ -88,7 +89,7 @@ def stream_churn_scoring(
     folder = f"{job_folder(spark, output_dir)}/churn_risks"
     if Journal(spark, f"{folder}/model").latest() is None:
         store_risk_model(read_cleaned(spark, data_dir), f"{folder}/model")
-    job = RiskScoring(spark, folder, load_risk_model(spark, f"{folder}/model"))
+    job = RiskScoring(spark, folder, Forest.load(spark, f"{folder}/model"))
     return job.run(stream_table(spark, data_dir, "subscriber_updates"), interval)
 
 
@@ -107,7 +108,8 @@ def stream_churn_crosstab(
 
 def _placements(rows: DataFrame) -> DataFrame:
     billed = parse_decimal(F.col("total_charges")).isNotNull().alias("billed")
-    return as_states(rows).select("customer_id", *VERSION, *(as_category(name).alias(name) for name in CELL), billed)
+    cell = [as_category(name).alias(name) for name in CELL]
+    return as_states(rows).select("customer_id", F.xxhash64("customer_id").alias("id_hash"), *VERSION, *cell, billed)
 
 
 def _cells(placements: DataFrame, change: int) -> DataFrame:

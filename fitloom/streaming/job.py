@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fitloom.execution import cached
 from fitloom.sources.stored import KeyedTable, StoredTable
 from fitloom.sources.tables import local_table
 
@@ -51,14 +53,15 @@ class OncePerKeyJob(StreamJob):
 
     A watermark would drop late rows, and without one Spark's state would keep every key on the
     executors for ever. So the keys seen are a Parquet table instead. Copies of a row share its time
-    of first arrival, ``received_at``, and a batch reads only the stretch of that table which it spans.
+    of first arrival, ``received_at``, by which that table is sorted. Rows that arrived after all in
+    it are new, and only the pages that hold the arrival times of the others are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, table: StoredTable):
         super().__init__(spark, folder)
         self.key = key
         self.table = table
-        self.seen = StoredTable(spark, f"{folder}/seen")
+        self.seen = StoredTable(spark, f"{folder}/seen", sorted_by="arrival")
 
     @abstractmethod
     def measure(self, rows: DataFrame) -> DataFrame:
@@ -79,17 +82,18 @@ class OncePerKeyJob(StreamJob):
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         # The keys are written last, so a replay that still has to add the rows does not find them seen.
         keys = batch.select(self.key, F.unix_micros("received_at").alias("arrival"))
+        newest_seen = F.lit(self.seen.notes().get("newest_arrival")).cast("bigint")
         if lacks_batch(self.table, batch_id):
-            arrived = self.measure(batch).dropDuplicates([self.key])
-            self.table.append(self.summarise(self._unseen(arrived, keys)), batch_id=batch_id)
+            arrived = self.measure(batch).distinct()
+            with ExitStack() as caches:
+                if self.seen.exists():
+                    doubtful = caches.enter_context(cached(keys.where(F.col("arrival") <= newest_seen).distinct()))
+                    repeats = caches.enter_context(cached(self.seen.look_up(doubtful)))
+                    arrived = arrived.join(repeats, self.key, "left_anti")
+                self.table.append(self.summarise(arrived), batch_id=batch_id)
         if lacks_batch(self.seen, batch_id):
-            self.seen.append(keys.distinct(), batch_id=batch_id)
-
-    def _unseen(self, arrived: DataFrame, keys: DataFrame) -> DataFrame:
-        if not self.seen.exists():
-            return arrived
-        earliest, latest = keys.agg(F.min("arrival"), F.max("arrival")).first()
-        return arrived.join(self.seen.read().where(F.col("arrival").between(earliest, latest)), self.key, "left_anti")
+            (newest,) = keys.agg(F.greatest(F.max("arrival"), newest_seen)).first()
+            self.seen.append(keys.distinct(), batch_id=batch_id, newest_arrival=newest)
 
 
 def lacks_batch(table: StoredTable, batch_id: int) -> bool:

@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fitloom.sources.folders import CHECKPOINT_SETTING, Journal, job_folder, shared_folder
+from fitloom.sources.folders import (
+    CHECKPOINT_SETTING,
+    OUTPUT_SETTING,
+    Journal,
+    job_folder,
+    scratch_folder,
+    shared_folder,
+)
 from fitloom.sources.stored import KeyedTable, StoredTable
 from tests.support import column, rows_of
 
@@ -49,6 +56,22 @@ def test_keyed_table_merges_on_reading_and_on_folding(spark, tmp_path):
     assert dict(table.look_up(spark.range(3, 9)).collect()) == {3: 2, 4: 1}
 
 
+@pytest.mark.parametrize("most_sought", [1_000, 0])
+def test_a_sorted_table_is_searched_without_reading_or_shuffling_it_all(spark, tmp_path, monkeypatch, most_sought):
+    monkeypatch.setattr("fitloom.sources.stored.MAX_SOUGHT_VALUES", most_sought)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = StoredTable(session, str(tmp_path), sorted_by="id")
+    table.replace(session.range(1_000_000).repartition(3))
+    keys = range(7, 1_000_000 if most_sought else 40_000, 20_000)
+
+    found = table.look_up(session.range(keys.start, keys.stop, keys.step))
+    assert sorted(row.id for row in found.collect()) == list(keys)
+    plan = found._jdf.queryExecution().executedPlan()
+    assert plan.collectLeaves().head().longMetric("numOutputRows").value() <= 50_000
+    assert "Exchange hashpartitioning" not in plan.toString()
+
+
 def test_journal_shows_entries_that_others_added(spark, tmp_path):
     reader, writer = Journal(spark, f"{tmp_path}/odd [name]"), Journal(spark, f"{tmp_path}/odd [name]")
     with pytest.raises(FileNotFoundError):
@@ -65,8 +88,11 @@ def test_jobs_work_under_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_SETTING, f"{tmp_path}/")
-    assert job_folder(session, None).startswith(f"{tmp_path}/fitloom-")
+    assert job_folder(session, None).startswith(f"{tmp_path}/outputs/")
+    assert scratch_folder(session).startswith(f"{tmp_path}/scratch/")
     assert job_folder(session, None) != job_folder(session, None)
+    session.conf.set(OUTPUT_SETTING, "hdfs:///kept/")
+    assert job_folder(session, None).startswith("hdfs:///kept/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fitloom.plans.cars.prepare import MEAN_COLUMNS
+from fitloom.plans.cars.prototypes import car_kmeans_from_prototypes
 from fitloom.plans.churn import sql as churn_sql
 from fitloom.plans.churn.models import churn_score_updates
 from fitloom.plans.churn.updates import churn_merge_updates
@@ -112,6 +113,16 @@ def test_running_centres_fit_the_cars_better_than_the_prototypes(spark, medium_d
     assert cost <= 1.05 * brute_force.cost_about_means(points, distances.argmin(axis=1))
 
 
+def test_one_batch_ends_where_k_means_from_the_prototypes_does(spark, medium_dir):
+    trace = rows_of(car_kmeans_from_prototypes(spark, medium_dir))
+    last = max(column(trace, "iteration"))
+    settled = by_key([row for row in trace if row["iteration"] == last], "prototype_id")
+    assert last > 5
+    for row in rows_of(cars.stream_car_kmeans(spark, medium_dir)):
+        assert row["members"] == settled[row["prototype_id"]]["members"]
+        assert row["centre"] == pytest.approx(settled[row["prototype_id"]]["centre"])
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path):
     log = ODD_TABLES["prediction_log"]
     data_dir = write_tables(tmp_path / "in [a]", prediction_log=log[:50])
