@@ -36,14 +36,15 @@ class KeyProfile:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Attach a table of numbers and texts, by an inner or left join.
+    """Attach a table of texts, numbers and arrays of numbers, by an inner or left join.
 
     The lookup is measured first, so it should be stored or checkpointed. Within the limit it is
     broadcast. Beyond it both sides are shuffled, and each hot key is split over many tasks, with
     its lookup row repeated for each.
     """
-    text_bytes = [F.zeroifnull(F.octet_length(sql_name(name))) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(8 * (len(lookup.columns) + 2)))
+    sizes = [F.octet_length(sql_name(name)) for name, kind in lookup.dtypes if kind == "string"]
+    sizes += [8 * F.array_size(sql_name(name)) for name, kind in lookup.dtypes if kind.startswith("array")]
+    row_bytes = sum(map(F.zeroifnull, sizes), F.lit(8 * (len(lookup.columns) + 2)))
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
 

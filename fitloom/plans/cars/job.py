@@ -22,7 +22,7 @@ def run_car_job(
     centre in scaled units and the squared distance to it.
     """
     report = report or Report()
-    raw = read_input(spark, "cars", location, input_format)
+    raw = read_input(spark, "cars", location, input_format, report)
     cars = CarPoints(raw)
     row_count = cars.statistics.row_count
     report.preview("First rows", raw)

@@ -1,8 +1,9 @@
 """The whole churn job: explore and clean the extract, train a forest, and judge it on held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.execution import cached
+from fitloom.execution import cached, spread, staged
 from fitloom.operators import profiling
 from fitloom.operators.crosstabs import crosstabs
 from fitloom.operators.encoding import CategoryEncoder
@@ -28,9 +29,9 @@ def run_churn_job(
     probability and prediction of a forest that learnt from the two charges of the training rows.
     """
     report = report or Report()
-    subscribers = read_input(spark, "subscribers", location, input_format)
+    subscribers = read_input(spark, "subscribers", location, input_format, report)
     needed = usable(clean(subscribers)).select("record_id", "churn", *CHARGES, *explore.CROSSTAB_ATTRIBUTES)
-    with cached(with_split(needed, "record_id")) as rows:
+    with cached(with_split(spread(needed), "record_id")) as rows:
         _describe(subscribers, rows, report)
         return _predict(rows, report)
 
@@ -48,12 +49,16 @@ def _describe(subscribers: DataFrame, rows: DataFrame, report: Report) -> None:
     report.value("Unusable rows dropped", row_count - rows.count())
     report.schema("Schema after cleaning", rows)
     contingency = crosstabs(rows, "churn", explore.CROSSTAB_ATTRIBUTES)
+
+    def churn_by(attribute: str) -> DataFrame:
+        return contingency.where(F.col("attribute") == attribute).drop("attribute").orderBy("attribute_value", "churn")
+
     report.tables(
         {
             "Raw column profiles": profiling.raw_profile(subscribers, list(CUSTOMER), explore.UNBILLED),
             "Total charges after cleaning": profiling.number_profile(rows, ["total_charges"]),
             "Class counts": explore.class_counts(rows),
-            "Churn by attribute": contingency.orderBy("attribute", "attribute_value", "churn"),
+            **{f"Churn by {name}": churn_by(name) for name in explore.CROSSTAB_ATTRIBUTES},
             "Charges per class": explore.charges_by_class(rows),
             "Correlation of the charges": explore.charges_correlation(rows),
         }
@@ -63,11 +68,11 @@ def _describe(subscribers: DataFrame, rows: DataFrame, report: Report) -> None:
 def _predict(rows: DataFrame, report: Report) -> DataFrame:
     encoder = CategoryEncoder.fit(rows, ["contract", "churn"])
     prepared = with_model_columns(rows, encoder, ColumnScaler.fit(training_rows(rows), ["total_charges"]))
-    report.value("Contracts in index order", encoder.categories["contract"])
-    report.value("Churn values in label order", encoder.categories["churn"])
+    report.value("Contracts encoded", encoder.sizes["contract"])
+    report.table("Churn values and their labels", prepared.select("label", "churn").distinct().orderBy("label"))
     report.preview("First feature rows", feature_table(prepared))
 
-    forest = ForestTrainer(training_rows(prepared), FEATURES).fit()
-    predictions = forest.score(prepared).select(*PREDICTION_COLUMNS)
+    forest = ForestTrainer(training_rows(prepared), "record_id", FEATURES).fit()
+    predictions = staged(forest.score(prepared).select(*PREDICTION_COLUMNS))
     report.table("Test confusion counts and accuracy", held_out_accuracy(predictions))
     return predictions

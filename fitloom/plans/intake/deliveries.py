@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import csv_checks
+from fitloom.operators.csv_columns import fields_by_header
+from fitloom.report import Report
 from fitloom.sources.csv_files import read_csv
 from fitloom.sources.folders import job_folder
+from fitloom.sources.inputs import read_by_header
 from fitloom.sources.schemas import CSV_LAYOUTS
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table
@@ -20,6 +23,24 @@ def load_deliveries(spark: SparkSession, dataset: str, csv_dir: str, output_dir:
     return StoredTable(spark, f"{job_folder(spark, output_dir)}/{dataset}").replace(rows)
 
 
+def load_by_header(spark: SparkSession, dataset: str, csv_dir: str, report: Report | None = None) -> DataFrame:
+    """Read a folder of CSV files by header name, whatever order each has its columns in.
+
+    One row per data line, with the text of each expected column. Each file's missing and unknown
+    columns and all malformed lines are reported.
+    """
+    return read_by_header(spark, dataset, csv_dir, report or Report())
+
+
+def csv_load_by_header(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
+    """Read every archived file by header name, so that reordered, extra or missing columns are never misread.
+
+    One row per data line, with its ``fields`` in the dataset's expected order, the ``missing_columns``
+    of its file, and whether it is ``malformed``.
+    """
+    return fields_by_header(read_table(spark, data_dir, "csv_lines"), CSV_LAYOUTS, report or Report())
+
+
 def csv_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every file against its expected header and width, and quarantine the lines that do not fit.
 

@@ -7,6 +7,7 @@ from typing import Any, TextIO
 from pyspark.sql import DataFrame
 
 from fitloom.execution import concurrently
+from fitloom.sources.folders import job_folder
 
 PREVIEW_ROWS = 5
 RESULT_PREVIEW_ROWS = 20
@@ -15,8 +16,8 @@ RESULT_PREVIEW_ROWS = 20
 class Report:
     """Writes titled values and tables as text, by default to standard error.
 
-    What was written stays in ``sections`` under its title. A table is shown up to ``max_rows``
-    rows and says so when it has more; values are never shortened.
+    What was written stays in ``sections`` under its title. Of a table with over ``max_rows`` rows the
+    first are shown; it is stored whole as Parquet, and its section is the DataFrame of those files.
     """
 
     def __init__(self, out: TextIO | None = None, max_rows: int = 500):
@@ -45,7 +46,10 @@ class Report:
         for (title, table), rows in zip(tables.items(), fetched):
             self.rows(title, table.columns, rows[: self._max_rows])
             if len(rows) > self._max_rows:
-                print(f"(only the first {self._max_rows} rows are shown)", file=self._out)
+                folder = job_folder(spark, None)
+                table.write.parquet(folder)
+                self.sections[title] = spark.read.parquet(folder)
+                print(f"(these are the first {self._max_rows} rows; all are in {folder})", file=self._out)
 
     def rows(self, title: str, columns: Sequence[str], rows: Sequence[Sequence]) -> None:
         self.sections[title] = [dict(zip(columns, row)) for row in rows]

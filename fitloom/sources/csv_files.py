@@ -1,19 +1,23 @@
 """Header CSV files delivered into a folder, read at once or as they appear.
 
-A delivery is a file, or a folder ``file_name=<name>`` of part files that each start with the
+A delivery is a file, or a folder ``file_name=<name>.parts`` of files that each start with the
 header, which is how a producer hands over a file too large for one machine to write.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.delimited import split_fields, without_carriage_return
+from fitloom.execution import staged
+from fitloom.functions.delimited import is_blank, split_fields, without_carriage_return
 from fitloom.functions.numbers import parse_decimal, parse_integer
+from fitloom.operators.skew import lookup_join
 from fitloom.sources.schemas import Schema
 from fitloom.sources.tables import MAX_FILES_PER_BATCH
 
-# Spark's reader splits the files among tasks and skips headers and lines of only white space. With
-# a line feed for every special character it hands the other lines over whole, damaged or not.
+PARTS_SUFFIX = ".parts"
+
+# A stream cannot number its lines, so there Spark's CSV reader skips the headers. With a line feed
+# for every special character it hands the other lines over whole, damaged or not.
 _WHOLE_LINES = {
     "header": True,
     "recursiveFileLookup": True,
@@ -31,15 +35,37 @@ def explore_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header=True, inferSchema=True, mode="PERMISSIVE", escape='"').csv(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under the path: the file's URI as ``file_name``, ``line_no`` from 1 and ``raw_line``.
+
+    Large files are read in blocks by many tasks, each counting its own lines. The counts are stored,
+    so that they hold still, and then raised by the lines of the file's earlier blocks.
+    """
+    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
+    origin = text.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    counted = staged(origin.toDF("file_name", "block_start", "counter", "raw_line"))
+    keyed = counted.withColumn("block", F.concat_ws(" ", "file_name", "block_start"))
+
+    blocks = keyed.groupBy("block", "file_name", "block_start").agg(
+        F.count("*").alias("lines"), F.max("counter").alias("last_counter")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = staged(blocks.select("block", (last_line_no - F.col("last_counter")).alias("shift")))
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return lookup_join(keyed, shifts, "block").select("file_name", line_no, "raw_line")
+
+
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and the array of ``fields`` for every data line."""
-    return _fields(spark.read.schema("line string").options(**_WHOLE_LINES).csv(path))
+    """``file_name`` and the array of ``fields`` for every line but headers and those that are empty or only spaces."""
+    lines = read_lines(spark, path).withColumn("line", without_carriage_return(F.col("raw_line")))
+    return _fields(lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line"))), F.col("file_name"), F.col("line"))
 
 
 def stream_fields(spark: SparkSession, path: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """Like ``read_fields``, as a stream that picks up every file once."""
+    """Like ``read_fields``, as a stream that picks up every file once. It also skips lines of only control codes."""
     reader = spark.readStream.schema("line string").options(**_WHOLE_LINES)
-    return _fields(reader.option("maxFilesPerTrigger", files_per_batch).csv(path))
+    lines = reader.option("maxFilesPerTrigger", files_per_batch).csv(path)
+    return _fields(lines, F.col("_metadata.file_path"), without_carriage_return(F.col("line")))
 
 
 def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
@@ -49,7 +75,7 @@ def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
     ``malformed`` if it has another number of fields than the schema, or text in a number field.
     """
     texts = {name: F.get("fields", position) for position, name in enumerate(schema)}
-    values = [_typed(texts[name], data_type).alias(name) for name, data_type in schema.items()]
+    values = [typed_field(texts[name], data_type).alias(name) for name, data_type in schema.items()]
     malformed = F.size("fields") != len(schema)
     for name, data_type in schema.items():
         if data_type != "string":
@@ -57,15 +83,15 @@ def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
     return lines.select("file_name", "fields", *values).select("file_name", *schema, malformed.alias("malformed"))
 
 
-def _typed(text: Column, data_type: str) -> Column:
+def typed_field(text: Column, data_type: str) -> Column:
+    """The field as a value of the type; null if it is empty or spells none."""
     if data_type == "string":
         return F.when(text != "", text)
     return parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    fields = split_fields(without_carriage_return(F.col("line")))
-    return lines.select(_delivery_name(F.col("_metadata.file_path")).alias("file_name"), fields.alias("fields"))
+def _fields(lines: DataFrame, file_uri: Column, line: Column) -> DataFrame:
+    return lines.select(_delivery_name(file_uri).alias("file_name"), split_fields(line).alias("fields"))
 
 
 def _delivery_name(file_uri: Column) -> Column:
@@ -73,6 +99,6 @@ def _delivery_name(file_uri: Column) -> Column:
         return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
     # A folder's name is escaped twice: as a partition value, and again as part of a URI.
-    folder = F.substring_index(F.substring_index(file_uri, "/file_name=", -1), "/", 1)
+    folder = F.substring_index(F.substring_index(file_uri, "/file_name=", -1), f"{PARTS_SUFFIX}/", 1)
     file = F.substring_index(file_uri, "/", -1)
     return F.when(file_uri.contains("/file_name="), decoded(decoded(folder))).otherwise(decoded(file))

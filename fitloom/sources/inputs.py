@@ -5,10 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.csv_files import explore_csv, read_csv
-from fitloom.sources.folders import job_folder
+from fitloom.execution import staged
+from fitloom.operators.csv_columns import fields_by_header
+from fitloom.operators.ordered import running_totals
+from fitloom.operators.skew import lookup_join
+from fitloom.report import Report
+from fitloom.sources.csv_files import explore_csv, read_lines, typed_field
 from fitloom.sources.schemas import CSV_LAYOUTS, TABLES
-from fitloom.sources.stored import StoredTable
 
 INPUT_FORMATS = ("parquet", "csv", "table")
 
@@ -21,19 +24,30 @@ def read_any(spark: SparkSession, location: str, input_format: str = "parquet")
     return readers[input_format](location)
 
 
-def read_input(spark: SparkSession, dataset: str, location: str, input_format: str = "parquet") -> DataFrame:
-    """A known dataset in its declared columns. CSV fields fill those by position, with nothing inferred."""
+def read_input(spark: SparkSession, dataset: str, location: str, input_format: str, report: Report) -> DataFrame:
+    """A known dataset in its declared columns. CSV fields fill those by header name, with nothing inferred."""
     if input_format == "csv":
-        return _load_numbered(spark, dataset, location)
+        return _typed_and_numbered(read_by_header(spark, dataset, location, report), dataset)
     return read_any(spark, location, input_format).select(*TABLES[dataset])
 
 
-def _load_numbered(spark: SparkSession, dataset: str, location: str) -> DataFrame:
-    """CSV rows with ids, where the files carry none.
+def read_by_header(spark: SparkSession, dataset: str, location: str, report: Report) -> DataFrame:
+    """``fields_by_header`` for the files of one dataset, each of which may have its own column order."""
+    return fields_by_header(read_lines(spark, location).withColumn("dataset", F.lit(dataset)), CSV_LAYOUTS, report)
 
-    They are stored, so that the ids hold still and the job's later passes read columns, not text.
+
+def _typed_and_numbered(records: DataFrame, dataset: str) -> DataFrame:
+    """The records in their table's columns, stored so that the job's later passes read columns, not text.
+
+    A record without an id is known by its line number, counted on through the files in order of
+    name; negated, if the files have ids too. So ids do not depend on how the files were read.
     """
-    layout = CSV_LAYOUTS[dataset]
-    ids = {name: F.monotonically_increasing_id() for name in TABLES[dataset] if name not in layout.columns}
-    rows = read_csv(spark, location, layout.columns).withColumns(ids).select(*TABLES[dataset])
-    return StoredTable(spark, f"{job_folder(spark, None)}/{dataset}").replace(rows)
+    files = records.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
+    totals = running_totals(files, [], [F.col("file_name")], {"lines": F.col("last_line")})
+    offsets = staged(totals.select("file_name", (F.col("running_lines") - F.col("last_line")).alias("lines_before")))
+
+    columns, key = CSV_LAYOUTS[dataset].columns, next(iter(TABLES[dataset]))
+    values = {name: typed_field(F.col("fields")[place], columns[name]) for place, name in enumerate(columns)}
+    number = F.col("lines_before") + F.col("line_no")
+    values[key] = F.coalesce(values[key], -number) if key in values else number
+    return staged(lookup_join(records, offsets, "file_name").withColumns(values).select(*TABLES[dataset]))

@@ -90,6 +90,11 @@ class CsvLayout:
     header: str
     columns: Schema
 
+    @property
+    def field_names(self) -> list[str]:
+        """The names that a header is searched for. Files call a tweet's id just ``id``."""
+        return ["id" if name == "tweet_id" else name for name in self.columns]
+
 
 # Header lines as the source systems write them.
 CSV_LAYOUTS = {
