@@ -6,14 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fitloom.plans import embeddings
-from fitloom.plans.cars import clusters, prototypes
+from fitloom.plans.cars import assignment, clusters, prototypes
 from fitloom.plans.cars import explore as car_explore
 from fitloom.plans.cars import job as car_job
 from fitloom.plans.churn import explore as churn_explore
 from fitloom.plans.churn import features as churn_features
 from fitloom.plans.churn import job as churn_job
 from fitloom.plans.churn import models as churn_models
-from fitloom.plans.churn import updates
+from fitloom.plans.churn import retraining, updates
 from fitloom.plans.intake import deliveries, overview
 from fitloom.plans.predictions import quality
 from fitloom.plans.tweets import features as tweet_features
@@ -26,8 +26,8 @@ Query = Callable[..., DataFrame]
 
 QUERY_MODULES = (
     *(overview, deliveries),
-    *(churn_job, churn_explore, churn_features, churn_models, updates),
-    *(car_job, car_explore, prototypes, clusters, embeddings),
+    *(churn_job, churn_explore, churn_features, churn_models, updates, retraining),
+    *(car_job, car_explore, prototypes, clusters, assignment, embeddings),
     *(tweet_job, tweet_features, tweet_models, feed),
     quality,
     *(customers, cars, posts, predictions),

@@ -4,14 +4,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from fitloom import catalog
+from fitloom.plans.cars.assignment import assign_car_files
 from fitloom.plans.cars.job import run_car_job
 from fitloom.plans.churn.job import run_churn_job
 from fitloom.plans.churn.models import score_customer_states
-from fitloom.plans.intake.deliveries import load_deliveries
+from fitloom.plans.intake.deliveries import load_by_header, load_deliveries
 from fitloom.plans.intake.overview import describe_input
 from fitloom.plans.tweets.feed import score_posts
 from fitloom.plans.tweets.job import run_tweet_job
@@ -29,7 +31,9 @@ COMMANDS = {
     "tweets": run_tweet_job,
     "score-customers": score_customer_states,
     "score-posts": score_posts,
+    "assign-cars": assign_car_files,
     "load-csv": load_deliveries,
+    "load-csv-by-header": load_by_header,
     "watch-car-files": profile_car_files,
 }
 
@@ -48,6 +52,9 @@ PARAMETERS = {
     "sentinel": {"help": "text that stands for a missing value"},
     "dimensions": {"type": int, "help": "length of the vectors"},
     "k": {"type": int, "help": "number of clusters"},
+    "max_categories": {"type": int, "help": "the most categories that one input of a forest may have"},
+    "max_passes": {"type": int, "help": "the most k-means passes over one batch"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "changes from this time on only judge; UTC unless it says"},
 }
 
 
@@ -68,7 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(result_dir)
         report.value("Result written to", result_dir)
     else:
-        Report(sys.stdout, max_rows=shown).table("Result", result)
+        rows = result.take(shown + 1)
+        report.rows("Result", result.columns, rows[:shown])
+        if len(rows) > shown:
+            print(f"(only the first {shown} rows are shown)")
 
 
 def build_parser() -> argparse.ArgumentParser:

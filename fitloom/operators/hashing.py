@@ -1,10 +1,14 @@
 """Fixed-width text features: terms hashed into buckets and weighted by inverse document frequency."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.execution import staged
 from fitloom.functions.literals import array_literal
 from fitloom.functions.text import hash_bucket, inverse_document_frequency
 from fitloom.functions.vectors import sparse_entries
@@ -13,24 +17,35 @@ from fitloom.operators.terms import MIN_DOCUMENTS, term_counts
 BUCKETS = 400
 
 
-def fit_hashed_tfidf(documents: DataFrame, buckets: int = BUCKETS, min_documents: int = MIN_DOCUMENTS) -> PipelineModel:
-    """Learn the stages that turn ``terms`` into a sparse ``features`` vector for a model."""
-    hashing = HashingTF(inputCol="terms", outputCol="bucket_counts", numFeatures=buckets)
-    weighting = IDF(inputCol="bucket_counts", outputCol="features", minDocFreq=min_documents)
-    return Pipeline(stages=[hashing, weighting]).fit(documents)
+@dataclass(frozen=True)
+class HashedTfidf:
+    """Each bucket's inverse document frequency. Applying it needs no shuffle."""
+
+    idf: list[float]
+
+    @classmethod
+    def fit(cls, documents: DataFrame, buckets: int = BUCKETS, min_documents: int = MIN_DOCUMENTS) -> "HashedTfidf":
+        weighting = IDF(inputCol="bucket_counts", outputCol="features", minDocFreq=min_documents)
+        return cls(Pipeline(stages=[_hashing(buckets), weighting]).fit(documents).stages[-1].idf.toArray().tolist())
+
+    def transform(self, documents: DataFrame) -> DataFrame:
+        """Add ``features``, the sparse vector of the weighted bucket counts of ``terms``."""
+        weights = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="bucket_counts", outputCol="features")
+        return weights.transform(_hashing(len(self.idf)).transform(documents))
+
+    def known_terms(self) -> Column:
+        """Over transformed rows: how many of their terms count. Every term has a bucket."""
+        return F.size("terms")
 
 
 def bucket_contents(documents: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """What shares each used bucket of ``fit_hashed_tfidf``: how many terms, and the commonest with its share."""
-    vocabulary = term_counts(documents).withColumn("terms", F.array("term"))
-    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=buckets).transform(vocabulary)
-    commonest = F.min(F.struct((-F.col("occurrences")).alias("rarity"), "term"))
-    return hashed.groupBy(sparse_entries(F.col("hashed"))[0]["index"].alias("bucket")).agg(
-        F.count("*").alias("terms"),
-        F.sum("occurrences").alias("occurrences"),
-        commonest["term"].alias("top_term"),
-        (F.max("occurrences") / F.sum("occurrences")).alias("top_share"),
-    )
+    """Every ``term`` with its ``bucket`` in ``HashedTfidf``, its ``occurrences``, and their ``share`` of the bucket."""
+    hashed = _hashing(buckets).transform(term_counts(documents).withColumn("terms", F.array("term")))
+    bucket = sparse_entries(F.col("bucket_counts"))[0]["index"].alias("bucket")
+    terms = staged(hashed.select(bucket, "term", "occurrences"))
+    totals = terms.groupBy("bucket").agg(F.sum("occurrences").alias("total"))
+    share = F.col("occurrences") / F.col("total")
+    return terms.join(F.broadcast(totals), "bucket").withColumn("share", share).drop("total")
 
 
 def with_bucket_weights(
@@ -40,7 +55,7 @@ def with_bucket_weights(
 
     ``term_buckets`` has each term's bucket. ``buckets`` lists the distinct ones in ascending order,
     and ``counts`` and ``weights`` run alongside it. ``HashingTF`` cannot show a term's bucket in a
-    query, so this uses SQL's hash, whose bucket numbers differ from those of ``fit_hashed_tfidf``.
+    query, so this uses SQL's hash, whose bucket numbers differ from those of ``HashedTfidf``.
     """
     hashed = documents.withColumn("term_buckets", F.transform("terms", lambda term: hash_bucket(term, buckets)))
     holders = hashed.select(F.explode(F.array_distinct("term_buckets")).alias("bucket")).groupBy("bucket").count()
@@ -59,3 +74,7 @@ def with_bucket_weights(
         .withColumn("weights", F.zip_with("buckets", "counts", lambda bucket, count: count * idf[bucket]))
         .drop("_ordered", "_starts")
     )
+
+
+def _hashing(buckets: int) -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="bucket_counts", numFeatures=buckets)

@@ -3,18 +3,20 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import checkpoint
+from fitloom.execution import TaskSize, checkpoint
 from fitloom.functions.vectors import sparse_dot
 from fitloom.operators.classifiers import Classifier, Trainer
+from fitloom.operators.hashing import HashedTfidf
 from fitloom.operators.vocabulary import Vocabulary
 
 # Adds a sparse ``features`` vector to rows with ``terms``.
-TextFeatures = Vocabulary | PipelineModel
+TextFeatures = Vocabulary | HashedTfidf
+
+DOCUMENTS_PER_TASK = TaskSize(least=25_000, most=600_000)
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,15 @@ class TextClassifier(Classifier):
     features: TextFeatures
     weights: list[float]
     intercept: float
+    penalty: Penalty
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> "TextClassifier":
+        features = (HashedTfidf if "idf" in stored["features"] else Vocabulary)(**stored["features"])
+        return cls(features, stored["weights"], stored["intercept"], Penalty(**stored["penalty"]))
+
+    def prepares_like(self, other: Classifier | None) -> bool:
+        return isinstance(other, TextClassifier) and other.features is self.features
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return self.features.transform(rows)
@@ -43,16 +54,23 @@ class TextClassifier(Classifier):
 class TextTrainer(Trainer):
     """Learns text features once from rows with ``terms`` and ``label``, and fits penalties on them."""
 
-    def __init__(self, training: DataFrame, fit_features: Callable[[DataFrame], TextFeatures]):
-        self.is_empty = training.isEmpty()
+    def __init__(
+        self,
+        training: DataFrame,
+        fit_features: Callable[[DataFrame], TextFeatures],
+        rows_per_task: TaskSize = DOCUMENTS_PER_TASK,
+    ):
+        row_count = training.count()
+        self.is_empty = row_count == 0
         self.features = Vocabulary([], []) if self.is_empty else fit_features(training)
-        vectors = self.features.transform(training).select("label", "features")
+        tasks = rows_per_task.tasks_for(row_count, wave=training.sparkSession.sparkContext.defaultParallelism)
+        vectors = self.features.transform(training).select("label", "features").coalesce(tasks)
         # Without the cut, the vocabulary and a description of each dimension travel with every task of every pass.
         self.examples = checkpoint(vectors.withMetadata("features", {}))
 
     def fit(self, setting: Penalty) -> TextClassifier:
         if self.is_empty:
-            return TextClassifier(self.features, [], 0.0)
+            return TextClassifier(self.features, [], 0.0, setting)
         regression = LogisticRegression(family="binomial", elasticNetParam=setting.l1_share, regParam=setting.strength)
         model = regression.fit(self.examples)
-        return TextClassifier(self.features, model.coefficients.toArray().tolist(), model.intercept)
+        return TextClassifier(self.features, model.coefficients.toArray().tolist(), model.intercept, setting)

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.literals import array_literal
-from fitloom.functions.vectors import sparse_entries
+from fitloom.functions.vectors import sparse_entries, vector_sum
 from fitloom.operators.ordered import top_ranked
 from fitloom.operators.terms import MIN_DOCUMENTS, term_counts
 
@@ -49,6 +49,10 @@ class Vocabulary:
         """Add ``features``, the sparse vector of the counts of ``terms``."""
         return self._vectorizer.transform(documents)
 
+    def known_terms(self) -> Column:
+        """Over transformed rows: how many of their terms are in the vocabulary."""
+        return vector_sum(F.col("features"))
+
     def counts(self, documents: DataFrame, key: str) -> DataFrame:
         """One row per document and vocabulary term in it: the key, ``term``, ``term_index`` and ``n``."""
         entries = self.transform(documents).select(key, F.inline(sparse_entries(F.col("features"))))
@@ -57,9 +61,5 @@ class Vocabulary:
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
-        # ``from_vocabulary`` hands the terms over one call at a time, which takes seconds. Vectors need
-        # at least one dimension, so no terms at all become one empty term, which always counts 0.
-        jvm = SparkSession.active()._jvm
-        terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self.terms))
-        vectorizer = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        return vectorizer.setInputCol("terms").setOutputCol("features")
+        # Vectors need at least one dimension, so no terms at all become one empty term, which always counts 0.
+        return CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="features")

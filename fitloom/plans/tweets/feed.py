@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from fitloom.execution import spread
 from fitloom.functions.literals import array_literal
-from fitloom.functions.vectors import vector_sum
 from fitloom.operators.classifiers import predicted_label
 from fitloom.operators.logistic import TextClassifier, TextTrainer
 from fitloom.operators.ordered import top_ranked
 from fitloom.operators.skew import KeyProfile
 from fitloom.operators.terms import term_usage, top_terms_per_group, with_terms
 from fitloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
-from fitloom.plans.tweets.models import RIDGE, training_terms
+from fitloom.plans.tweets.models import RIDGE, cached_terms
 from fitloom.plans.tweets.prepare import labelled, once_per_post, read_stop_words, tokenised
 from fitloom.sources.folders import Journal, job_folder
 from fitloom.sources.stored import StoredTable
@@ -28,22 +27,28 @@ TERMS_PER_AUTHOR = 5
 
 @dataclass(frozen=True)
 class PostClassifier:
-    """All that it takes to label raw posts: stop words, vocabulary and a ridge logistic regression."""
+    """All that it takes to label raw posts: stop words, models by name with their features, and which to use."""
 
     stop_words: list[str]
-    model: TextClassifier
+    models: dict[str, TextClassifier]
+    chosen: str
 
     @classmethod
     def fit(cls, tweets: DataFrame, stop_words: list[str]) -> "PostClassifier":
-        with training_terms(labelled(tweets), stop_words) as training:
+        """A ridge logistic regression on vocabulary counts, from all labelled tweets."""
+        with cached_terms(labelled(tweets), stop_words) as training:
             trainer = TextTrainer(training, Vocabulary.fit)
-        return cls(stop_words, trainer.fit(RIDGE))
+        return cls(stop_words, {"counts": trainer.fit(RIDGE)}, "counts")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PostClassifier":
         stored = Journal(spark, path).require_latest()
-        model = stored["model"] | {"features": Vocabulary(**stored["model"]["features"])}
-        return cls(stored["stop_words"], TextClassifier(**model))
+        models = {name: TextClassifier.from_dict(model) for name, model in stored["models"].items()}
+        return cls(stored["stop_words"], models, stored["chosen"])
+
+    @property
+    def model(self) -> TextClassifier:
+        return self.models[self.chosen]
 
     def save(self, spark: SparkSession, path: str) -> None:
         Journal(spark, path).append(asdict(self))
@@ -51,12 +56,17 @@ class PostClassifier:
     def score(self, posts: DataFrame) -> DataFrame:
         """Replace ``tweet`` by ``known_terms``, ``probability`` and ``prediction``. Works on streams."""
         prepared = self.model.prepare(with_terms(posts, "tweet", self.stop_words))
-        known_terms = vector_sum(F.col("features")).cast("bigint").alias("known_terms")
+        known_terms = self.model.features.known_terms().cast("bigint").alias("known_terms")
         probability = self.model.probability().alias("probability")
         scored = prepared.select(*posts.drop("tweet").columns, known_terms, probability)
         return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
+def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and text of every distinct post of the feed."""
+    return once_per_post(read_table(spark, data_dir, "tweet_feed").select("tweet_id", "tweet"))
+
+
 def store_post_classifier(spark: SparkSession, data_dir: str, path: str) -> None:
     """Train on all labelled tweets and store the classifier as a new version under the path."""
     PostClassifier.fit(read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir)).save(spark, path)
@@ -99,7 +109,7 @@ def feed_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, stop_words = read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir)
     vocabulary = Vocabulary.fit(tokenised(tweets, stop_words))
     idf = array_literal(vocabulary.idf(tweets.count()), "double")[F.col("term_index")]
-    posts = with_terms(once_per_post(read_table(spark, data_dir, "tweet_feed")), "tweet", stop_words)
+    posts = with_terms(read_posts(spark, data_dir), "tweet", stop_words)
     return vocabulary.counts(posts, "tweet_id").select("tweet_id", "term", "n", (F.col("n") * idf).alias("weight"))
 
 
@@ -108,11 +118,12 @@ def feed_author_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Terms that only one author uses are ignored, and so are posts without an author. Ties go by term.
     """
-    signed = read_table(spark, data_dir, "tweet_feed").dropna(subset="author_id")
+    feed = read_table(spark, data_dir, "tweet_feed")
+    signed = feed.select("author_id", "tweet_id", "tweet").dropna(subset="author_id")
     authors, stop_words = KeyProfile.of(signed, "author_id"), read_stop_words(spark, data_dir)
 
     def usage_in(posts: DataFrame) -> DataFrame:
-        return term_usage(with_terms(posts.dropDuplicates(["author_id", "tweet_id"]), "tweet", stop_words), "author_id")
+        return term_usage(with_terms(once_per_post(posts), "tweet", stop_words), "author_id")
 
     # One shuffle by author serves to drop repeats, count and rank. Prolific authors are spread by post and term.
     ordinary, prolific = signed.where(~authors.is_hot).repartition("author_id"), signed.where(authors.is_hot)
@@ -127,7 +138,7 @@ def feed_approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     about as many counters as a task sees distinct terms, so plain pre-aggregated counts are no
     dearer, merge in parallel, and happen to be exact.
     """
-    posts = once_per_post(read_table(spark, data_dir, "tweet_feed"))
+    posts = read_posts(spark, data_dir)
     terms = with_terms(posts, "tweet", read_stop_words(spark, data_dir)).select(F.explode_outer("terms").alias("term"))
     counts = terms.dropna().groupBy("term").agg(F.count("*").alias("estimate"))
     ranked = top_ranked(counts, [F.desc("estimate"), F.asc("term")], VOCABULARY_SIZE, "term_rank")

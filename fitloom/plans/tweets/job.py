@@ -1,5 +1,6 @@
-"""The whole text job: tune a TF-IDF and a word-count classifier, evaluate both, and name the better."""
+"""The whole text job: tune a TF-IDF and a word-count classifier, evaluate both, and keep them for later posts."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
@@ -7,16 +8,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.execution import checkpoint, concurrently
+from fitloom.functions.metrics import CELL_NAMES, Confusion
 from fitloom.operators import evaluation
+from fitloom.operators.logistic import TextClassifier
 from fitloom.operators.splitting import held_out_rows, training_rows
 from fitloom.plans.tweets.features import label_counts
-from fitloom.plans.tweets.models import FEATURE_LEARNERS, training_terms, tune
-from fitloom.plans.tweets.prepare import read_stop_words, split_and_folded, tokenised
+from fitloom.plans.tweets.feed import PostClassifier
+from fitloom.plans.tweets.models import FEATURE_LEARNERS, cached_terms, tune
+from fitloom.plans.tweets.prepare import once_per_post, read_stop_words, split_and_folded, tokenised
 from fitloom.report import Report
+from fitloom.sources.folders import job_folder
 from fitloom.sources.inputs import read_input
-from fitloom.sources.tables import table_path
+from fitloom.sources.stored import StoredTable
+from fitloom.sources.tables import local_table, read_table, table_path
 
 PREDICTIONS = {f"{model_name}_prediction": model_name for model_name in FEATURE_LEARNERS}
+MODEL_FOLDER = "tuned_classifier"
+BY_MODEL = ["model_name"]
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """Both tuned models with the better one chosen, all their predictions, and each one's test confusion cells."""
+
+    classifier: PostClassifier
+    predictions: DataFrame
+    cells: DataFrame
+
+    @classmethod
+    def run(cls, tweets: DataFrame, stop_words: list[str]) -> "Tuning":
+        with cached_terms(split_and_folded(tweets), stop_words) as terms:
+            search = partial(tune, training_rows(terms))
+            searches = concurrently(tweets.sparkSession, search, FEATURE_LEARNERS, terms.rdd.getNumPartitions())
+            models = {model_name: search.model for model_name, search in zip(FEATURE_LEARNERS, searches)}
+            predictions = checkpoint(_scored_by(models, terms).select("tweet_id", "label", "split", *PREDICTIONS))
+
+        test_rows = held_out_rows(predictions).withColumnsRenamed(PREDICTIONS)
+        stacked = test_rows.unpivot("label", list(models), *BY_MODEL, "prediction")
+        cells = checkpoint(evaluation.confusion_cells(stacked, BY_MODEL))
+        comparison = evaluation.compare_models(cells, challenger="tfidf", default="counts").first()
+        better_model = comparison.better_model if comparison and comparison.better_model else "counts"
+        return cls(PostClassifier(stop_words, models, better_model), predictions, cells)
 
 
 def run_tweet_job(
@@ -25,52 +57,97 @@ def run_tweet_job(
     input_format: str = "parquet",
     report: Report | None = None,
     stop_words: list[str] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Tune a TF-IDF and a word-count classifier on labelled tweets, judge both, and name the better.
 
     Returns every tweet with label 0 or 1, its side of the 70:30 split, both models' predictions, and
     the name of the model with the higher balanced accuracy on the test rows; a tie goes to 'counts'.
-    Without ``stop_words``, Spark's English list applies.
+    Both are stored as ``tuned_classifier``, from where the better one scores later posts. Without
+    ``stop_words``, Spark's English list applies.
     """
     report = report or Report()
     stop_words = StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else stop_words
-    raw = read_input(spark, "tweets", location, input_format)
+    raw = read_input(spark, "tweets", location, input_format, report)
     report.preview("First rows", raw)
     report.value("Rows", raw.count())
     report.schema("Schema", raw)
     report.table("Distinct labels and their counts", label_counts(raw).orderBy("label"))
 
-    tweets = split_and_folded(raw)
-    with training_terms(training_rows(tweets), stop_words) as training:
-        searches = concurrently(spark, partial(tune, training), FEATURE_LEARNERS, training.rdd.getNumPartitions())
-
-    scored = tokenised(tweets, stop_words)
-    for model_name, search in zip(FEATURE_LEARNERS, searches):
-        report.value(f"Penalty chosen for {model_name}", search.best.setting)
-        scored = search.model.score(scored, prefix=f"{model_name}_")
-    predictions = checkpoint(scored.select("tweet_id", "label", "split", *PREDICTIONS))
-    return predictions.withColumn("better_model", F.lit(_evaluate(held_out_rows(predictions), report)))
+    tuning = Tuning.run(raw, stop_words)
+    tuning.classifier.save(spark, f"{job_folder(spark, output_dir)}/{MODEL_FOLDER}")
+    for model_name, model in tuning.classifier.models.items():
+        report.value(f"Penalty chosen for {model_name}", model.penalty)
+    report.tables(
+        {
+            "Test areas under the ROC and precision-recall curves": evaluation.area_table(tuning.cells, BY_MODEL),
+            "Test F1 per label": evaluation.label_table(tuning.cells, BY_MODEL),
+            "Test confusion counts and accuracy": evaluation.accuracy_table(tuning.cells, BY_MODEL),
+        }
+    )
+    report.value("Better model", tuning.classifier.chosen)
+    return tuning.predictions.withColumn("better_model", F.lit(tuning.classifier.chosen))
 
 
-def tweet_classifier_job(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
+def tweet_classifier_job(
+    spark: SparkSession, data_dir: str, report: Report | None = None, output_dir: str | None = None
+) -> DataFrame:
     """The whole text job on the tweets table, with the stop words of the same folder."""
     stop_words = read_stop_words(spark, data_dir)
-    return run_tweet_job(spark, table_path(data_dir, "tweets"), report=report, stop_words=stop_words)
+    return run_tweet_job(spark, table_path(data_dir, "tweets"), "parquet", report, stop_words, output_dir)
 
 
-def _evaluate(test_rows: DataFrame, report: Report) -> str:
-    """Report both models' measures and return the name of the better."""
-    by = ["model_name"]
-    stacked = test_rows.withColumnsRenamed(PREDICTIONS).unpivot("label", list(FEATURE_LEARNERS), *by, "prediction")
-    cells = checkpoint(evaluation.confusion_cells(stacked, by))
-    report.tables(
-        {
-            "Test areas under the ROC and precision-recall curves": evaluation.area_table(cells, by),
-            "Test F1 per label": evaluation.label_table(cells, by),
-            "Test confusion counts and accuracy": evaluation.accuracy_table(cells, by),
-        }
+def tweet_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tuned classifiers' penalties and test results: confusion counts, curve areas and F1 per label.
+
+    One row per model. The areas are those of the 0/1 predictions, and a label that no test row has
+    gets a null F1.
+    """
+    tuning = Tuning.run(read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir))
+    row_count, models = tuning.predictions.count(), tuning.classifier.models
+    chosen = [(name, model.penalty.l1_share, model.penalty.strength, row_count) for name, model in models.items()]
+    settings = local_table(spark, chosen, "model_name string, l1_share double, penalty double, labelled_rows bigint")
+
+    matrix = Confusion.from_columns()
+    counted = settings.join(tuning.cells, BY_MODEL, "left").fillna(0, CELL_NAMES)
+    return counted.select(
+        *settings.columns,
+        matrix.total().alias("total"),
+        *CELL_NAMES,
+        matrix.correct().alias("correct"),
+        matrix.wrong().alias("wrong"),
+        matrix.balanced_accuracy().alias("roc_area"),
+        matrix.precision_recall_area().alias("pr_area"),
+        *(F.when(matrix.support(label) > 0, matrix.f1(label)).alias(f"f1_label{label}") for label in (0, 1)),
+        F.lit(tuning.classifier.chosen).alias("better_model"),
     )
-    comparison = evaluation.compare_models(cells, challenger="tfidf", default="counts").first()
-    better_model = comparison.better_model if comparison and comparison.better_model else "counts"
-    report.value("Better model", better_model)
-    return better_model
+
+
+def feed_tuned_scoring_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune and store both classifiers, then load them to score the labelled tweets and every post of the feed.
+
+    One row per ``source`` and id, with both probabilities and the better model's prediction. Posts of
+    the feed have no label or split. The rows are also stored as ``tuned_scores``.
+    """
+    folder, tweets = job_folder(spark, output_dir), read_table(spark, data_dir, "tweets")
+    Tuning.run(tweets, read_stop_words(spark, data_dir)).classifier.save(spark, f"{folder}/{MODEL_FOLDER}")
+    classifier = PostClassifier.load(spark, f"{folder}/{MODEL_FOLDER}")
+
+    def scores(source: str, posts: DataFrame) -> DataFrame:
+        return _scored_by(classifier.models, tokenised(posts, classifier.stop_words)).select(
+            F.lit(source).alias("source"),
+            *posts.drop("tweet").columns,
+            *(f"{model_name}_probability" for model_name in classifier.models),
+            F.lit(classifier.chosen).alias("better_model"),
+            F.col(f"{classifier.chosen}_prediction").alias("prediction"),
+        )
+
+    labelled = scores("tweets", split_and_folded(tweets).drop("fold"))
+    feed = once_per_post(scores("feed", read_table(spark, data_dir, "tweet_feed").select("tweet_id", "tweet")))
+    return StoredTable(spark, f"{folder}/tuned_scores").replace(labelled.unionByName(feed, allowMissingColumns=True))
+
+
+def _scored_by(models: dict[str, TextClassifier], terms: DataFrame) -> DataFrame:
+    for model_name, model in models.items():
+        terms = model.score(terms, prefix=f"{model_name}_")
+    return terms

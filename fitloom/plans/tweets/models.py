@@ -1,7 +1,6 @@
 """Models of the labelled tweets: tuned classifiers, their term weights, and topics."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
@@ -9,33 +8,28 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import TaskSize, cached, checkpoint, concurrently, in_training_order
+from fitloom.execution import cached, checkpoint, concurrently
 from fitloom.functions.metrics import Confusion
 from fitloom.functions.vectors import vector_sum
-from fitloom.operators.hashing import fit_hashed_tfidf
+from fitloom.operators.hashing import HashedTfidf
 from fitloom.operators.kmeans import fit_clusterings
 from fitloom.operators.logistic import Penalty, TextTrainer
 from fitloom.operators.splitting import held_out_rows, training_rows
-from fitloom.operators.terms import with_terms
 from fitloom.operators.tuning import Search, grid_search, judge
 from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.tweets.prepare import labelled, read_stop_words, read_tokenised, split_and_folded, tokenised
 from fitloom.sources.tables import local_table, read_table
 
-FEATURE_LEARNERS = {"tfidf": fit_hashed_tfidf, "counts": Vocabulary.fit}
+FEATURE_LEARNERS = {"tfidf": HashedTfidf.fit, "counts": Vocabulary.fit}
 PENALTY_GRID = [Penalty(l1_share, strength) for l1_share in (0.0, 0.5, 1.0) for strength in (0.1, 0.2)]
 RIDGE = Penalty(l1_share=0.0, strength=0.1)
 ELASTIC = Penalty(l1_share=0.5, strength=0.1)
 TOPICS = 4
-TWEETS_PER_TASK = TaskSize(least=25_000, most=600_000)
 
 
-@contextmanager
-def training_terms(tweets: DataFrame, stop_words: list[str]) -> Iterator[DataFrame]:
-    """The tweets' labels, folds and terms, tokenised once and cached for the passes of training."""
-    ordered = in_training_order(tweets, ["tweet_id"], TWEETS_PER_TASK.tasks_for(tweets.count()))
-    with cached(with_terms(ordered, "tweet", stop_words).drop("tweet_id", "tweet", "tokens", "split")) as terms:
-        yield terms
+def cached_terms(tweets: DataFrame, stop_words: list[str]) -> AbstractContextManager[DataFrame]:
+    """The tweets with ``terms`` in place of their text, tokenised once by all cores for every later pass."""
+    return cached(tokenised(tweets, stop_words).drop("tweet", "tokens"))
 
 
 def tune(training: DataFrame, model_name: str) -> Search:
@@ -71,7 +65,7 @@ def tweet_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, penalties = labelled(read_table(spark, data_dir, "tweets")), {"ridge": RIDGE, "elastic": ELASTIC}
     table = []
     if tweets.select("label").distinct().count() == 2:
-        with training_terms(tweets, read_stop_words(spark, data_dir)) as training:
+        with cached_terms(tweets, read_stop_words(spark, data_dir)) as training:
             trainer = TextTrainer(training, Vocabulary.fit)
         for kind, model in zip(penalties, concurrently(spark, trainer.fit, penalties.values(), trainer.tasks)):
             table.append((kind, "(intercept)", model.intercept))
@@ -97,11 +91,11 @@ def tweet_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_table(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     tweets, stop_words = split_and_folded(read_table(spark, data_dir, "tweets")), read_stop_words(spark, data_dir)
-    with training_terms(training_rows(tweets), stop_words) as training:
-        search = tune(training, model_name)
-    (test_score,) = judge([search.model], tokenised(held_out_rows(tweets), stop_words), Confusion.balanced_accuracy)
+    with cached_terms(tweets, stop_words) as terms:
+        search = tune(training_rows(terms), model_name)
+        (test_score,) = judge([search.model], held_out_rows(terms), Confusion.balanced_accuracy)
+        row_count = terms.count()
 
-    row_count = tweets.count()
     table = [
         (number, penalty.l1_share, penalty.strength, row_count, *scores)
         for number, (penalty, *scores) in enumerate(search.summary(test_score), start=1)

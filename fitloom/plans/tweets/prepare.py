@@ -38,5 +38,5 @@ def split_and_folded(tweets: DataFrame) -> DataFrame:
 
 
 def once_per_post(posts: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, which are exact copies."""
-    return posts.dropDuplicates(["tweet_id"])
+    """Drop repeated deliveries. They are exact copies, so whole rows can be hashed instead of sorted by id."""
+    return posts.distinct()

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -9,13 +10,15 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from fitloom.operators.forest import ForestSize, ForestTrainer
+from fitloom.operators.forest import Forest, ForestSize, ForestTrainer
 from fitloom.operators.splitting import held_out_rows, training_rows, with_split
 from fitloom.plans.churn import models
-from fitloom.plans.churn.explore import churn_class_counts, churn_clean_table
+from fitloom.plans.churn.explore import CROSSTAB_ATTRIBUTES, churn_class_counts, churn_clean_table
 from fitloom.plans.churn.features import churn_train_test_split
 from fitloom.plans.churn.job import churn_prediction_job
 from fitloom.plans.churn.prepare import AMOUNTS, CHARGES, clean, read_cleaned, usable, with_churn_label
+from fitloom.plans.churn.retraining import CUTOFF, churn_retraining_job
+from fitloom.sources.schemas import CUSTOMER
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import table_path
 from tests import brute_force
@@ -66,9 +69,9 @@ def test_job_generalises_and_does_not_depend_on_the_file_layout(spark, medium_di
     assert by_key(again, "record_id") == by_key(predictions, "record_id")
 
 
-def test_forest_from_cell_counts_agrees_with_one_grown_on_the_rows(spark, medium_dir):
+def test_forest_agrees_with_one_grown_on_the_rows_as_they_lie(spark, medium_dir):
     rows = with_split(with_churn_label(usable(read_cleaned(spark, medium_dir))), "record_id")
-    ours = rows_of(ForestTrainer(training_rows(rows), CHARGES).fit().score(held_out_rows(rows)))
+    ours = rows_of(ForestTrainer(training_rows(rows), "record_id", CHARGES).fit().score(held_out_rows(rows)))
 
     vectors = VectorAssembler(inputCols=CHARGES, outputCol="features").transform(rows)
     plain = RandomForestClassifier(maxDepth=10, numTrees=50, seed=1123).fit(training_rows(vectors))
@@ -96,14 +99,93 @@ def test_forest_on_all_attributes_predicts_every_usable_row(spark, any_dir, medi
         assert area(held_out(predictions)) >= 0.73
 
 
-def test_forest_tells_null_from_other_categories_and_scores_unseen_ones(spark):
+def test_noise_gains_no_importance_where_thousands_of_rows_are_alike(spark):
+    def draw(seed, limit):
+        return f"pmod(xxhash64(id, {seed}), {limit})"
+
+    rows = spark.range(100_000).selectExpr("id", f"{draw(1, 4)} AS real", f"{draw(2, 4)} AS noise")
+    rows = rows.selectExpr("*", f"int({draw(3, 10)} < 2 + 2 * real) AS label")
+    vectors = VectorAssembler(inputCols=["real", "noise"], outputCol="features").transform(rows)
+    plain = RandomForestClassifier(maxDepth=10, numTrees=50, seed=1123).fit(vectors)
+    noise = ForestTrainer(rows, "id", ["real", "noise"]).fit().importances()["noise"]
+    assert noise == pytest.approx(plain.featureImportances[1], abs=0.01)
+
+
+def test_forest_tells_null_from_other_categories_and_scores_unseen_ones(spark, tmp_path):
     colours = ["red", "red", None, "null", ""] * 20
-    examples = [(1, colour, int(colour is None)) for colour in colours]
-    training = spark.createDataFrame(examples, "size int, colour string, label int")
-    forest = ForestTrainer(training, ["size"], ["colour"]).grow(ForestSize(max_depth=2, trees=5))
+    examples = [(key, 1, colour, int(colour is None)) for key, colour in enumerate(colours)]
+    training = spark.createDataFrame(examples, "id int, size int, colour string, label int")
+    ForestTrainer(training, "id", ["size"], ["colour"]).fit(ForestSize(max_depth=2, trees=5)).save(spark, str(tmp_path))
     later = spark.createDataFrame([(1, None), (1, "null"), (1, ""), (1, "new")], "size int, colour string")
-    scored = rows_of(forest.score(later))
+    scored = rows_of(Forest.load(spark, str(tmp_path)).score(later))
     assert column(scored, "prediction") == [1, 0, 0, 0]
+    with pytest.raises(ValueError, match="colour has 4 categories"):
+        ForestTrainer(training, "id", ["size"], ["colour"], max_categories=3)
+
+
+def test_job_reports_every_exploration_in_full_with_300_contracts(spark, small_dir, tmp_path, report):
+    given = [row | {"contract": f"c{place % 300}"} for place, row in enumerate(table_rows(small_dir, "subscribers"))]
+    data_dir = write_tables(tmp_path, subscribers=given)
+    churn_prediction_job(spark, data_dir, report)
+    customers, sections = brute_force.usable_customers(data_dir), report.sections
+
+    for name in CROSSTAB_ATTRIBUTES:
+        table = rows_of(sections["Churn by contract"]) if name == "contract" else sections[f"Churn by {name}"]
+        cells = {(row["attribute_value"], row["churn"]): row["n"] for row in table}
+        values = [{None: "null", "No internet service": "No"}.get(row[name], str(row[name])) for row in customers]
+        counts = Counter(zip(values, column(customers, "churn")))
+        assert cells == {(value, churn): counts[value, churn] for value in values for churn in ("Yes", "No")}
+
+    monthly, total = (column(customers, name) for name in CHARGES)
+    filled = {name: len(given) - column(given, name).count(None) for name in CUSTOMER}
+    class_means = {
+        (churn, name): np.mean([row[name] for row in customers if row["churn"] == churn])
+        for churn in ("Yes", "No")
+        for name in CHARGES
+    }
+    assert len(sections["First rows"]) == 5 and sections["Schema"].names == list(given[0])
+    assert {row["column_name"]: row["n"] for row in sections["Raw column profiles"]} == filled
+    assert sections["Total charges after cleaning"][0]["mean"] == pytest.approx(np.mean(total))
+    assert {row["churn"]: row["churn_count"] for row in sections["Class counts"]} == Counter(column(customers, "churn"))
+    reported_means = {(row["churn"], row["column_name"]): row["mean"] for row in sections["Charges per class"]}
+    assert reported_means == pytest.approx(class_means)
+    assert sections["Correlation of the charges"][0]["correlation"] == pytest.approx(np.corrcoef(monthly, total)[0, 1])
+    assert sections["Contracts encoded"] == len(set(column(customers, "contract")))
+    assert len(sections["First feature rows"][0]["contract_one_hot"]) == sections["Contracts encoded"] - 1
+
+
+def test_retraining_keeps_the_forest_that_is_right_more_often(spark, medium_dir, tmp_path, report):
+    updates = {row["update_id"]: row for row in table_rows(medium_dir, "subscriber_updates")}.values()
+    earlier = sorted((row for row in updates if row["changed_at"] < CUTOFF), key=itemgetter("changed_at", "update_id"))
+    later = [row for row in updates if row["changed_at"] >= CUTOFF]
+    extract = sorted(table_rows(medium_dir, "subscribers"), key=itemgetter("record_id"))
+    states = {row["customer_id"]: row for row in extract + earlier if row["customer_id"] is not None}
+
+    def is_usable(row):
+        return row["churn"] in ("Yes", "No") and all(brute_force.number(row[name]) is not None for name in CHARGES)
+
+    judged = by_key(rows_of(churn_retraining_job(spark, medium_dir, output_dir=tmp_path, report=report)), "update_id")
+    rows = list(judged.values())
+    assert judged.keys() == set(column(filter(is_usable, later), "update_id"))
+    assert set(column(rows, "usable_states")) == {sum(map(is_usable, states.values()))}
+
+    churned = np.array(column(rows, "churn")) == "Yes"
+    said = {name: np.array(column(rows, f"{name}_probability")) for name in ("old", "new")}
+    correct = {name: ((said[name] > 0.5) == churned).sum() for name in said}
+    kept = "old" if correct["old"] > correct["new"] else "new"
+    assert min(brute_force.roc_area(churned, scores) for scores in said.values()) >= 0.65
+    assert set(column(rows, "kept_model")) == {kept}
+    reported = report.sections["Confusion counts and accuracy on the later updates"]
+    assert {row["model"]: row["correct"] for row in reported} == correct
+
+    location = table_path(medium_dir, "subscriber_updates")
+    rescored = by_key(rows_of(models.score_customer_states(spark, f"{tmp_path}/churn_model", location)), "update_id")
+    assert [rescored[key]["probability"] for key in judged] == said[kept].tolist()
+
+    relabelled = earlier + [row | {"churn": "Yes"} for row in later]
+    other_dir = write_tables(tmp_path / "in", subscribers=extract, subscriber_updates=relabelled)
+    again = by_key(rows_of(churn_retraining_job(spark, other_dir, report=report)), "update_id")
+    assert all([again[key][f"{name}_probability"] for key in judged] == said[name].tolist() for name in said)
 
 
 def test_importances_are_ranked_shares(spark, any_dir, medium_dir):

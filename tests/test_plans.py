@@ -5,6 +5,8 @@ import re
 import pytest
 
 from fitloom.catalog import all_queries
+from fitloom.plans.tweets.models import cached_terms
+from fitloom.sources.tables import read_table
 
 # The most shuffles that each query's final plan may hold.
 SHUFFLES = {
@@ -67,3 +69,17 @@ def test_each_task_keeps_only_its_own_top_rows_of_a_group(explain, name):
 
 def test_the_vocabulary_is_cut_before_it_is_numbered(explain):
     assert re.search(r"Window.*\n.*TakeOrderedAndProject\(limit=5000", explain("tweet_vocabulary", "simple"))
+
+
+def test_the_raw_profile_takes_at_most_three_scans(explain):
+    assert explain("churn_text_profile", "simple").count("FileScan") <= 3
+
+
+@pytest.mark.parametrize("name", ["feed_term_tfidf", "feed_approx_vocabulary"])
+def test_repeated_posts_are_dropped_without_sorting_them(explain, name):
+    assert "SortAggregate" not in explain(name)
+
+
+def test_all_cores_tokenise_for_training(spark, small_dir):
+    with cached_terms(read_table(spark, small_dir, "tweets"), []) as terms:
+        assert terms.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -13,9 +13,11 @@ ROW_COUNTS = {
     "churn_forest_all_features": (0, 1, 20),
     "churn_feature_importance": (19, 19, 19),
     "churn_forest_grid_search": (4, 4, 4),
+    "churn_retraining_job": (0, 0, 0),
     "churn_segments": (0, 1, 1),
     "stream_churn_scoring": (0, 1, 1),
     "car_clustering_job": (0, 1, 20),
+    "car_delivery_assignment_job": (1, 1, 1),
     "car_choose_k": (7, 7, 7),
     "car_three_vs_four_clusters": (0, 1, 1),
     "car_kmeans_from_prototypes": (4, 4, 4),
@@ -23,6 +25,8 @@ ROW_COUNTS = {
     "stream_car_kmeans": (4, 4, 4),
     "embedding_kmeans": (0, 1, 20),
     "tweet_classifier_job": (0, 1, 20),
+    "tweet_model_evaluation": (2, 2, 2),
+    "feed_tuned_scoring_job": (0, 2, 40),
     "tweet_counts_grid_search": (6, 6, 6),
     "tweet_logistic_weights": (0, 0, 2),
     "tweet_topic_clusters": (0, 0, 0),
@@ -42,6 +46,7 @@ def scarce(request, tmp_path_factory):
         subscriber_updates=[customer | {"update_id": key, "changed_at": START, "received_at": START} for key in keys],
         cars=[dict.fromkeys(CAR_FEATURES, 3) | {"car_id": key, "horsepower": "0.1"} for key in keys],
         car_prototypes=PROTOTYPES,
+        csv_lines=[{"line_id": 1, "dataset": "cars", "file_name": "a", "line_no": 2, "raw_line": "1,2,3,?,5,6,7,8,x"}],
         tweets=[{"tweet_id": key, "label": key % 2, "tweet": "?!"} for key in keys],
         tweet_feed=[{"tweet_id": key, "posted_at": START, "received_at": START, "tweet": "zib"} for key in keys],
         embeddings=[{"vec_id": key, "embedding": [0.1] * 64} for key in keys],

@@ -2,20 +2,54 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
 
 from fitloom.plans.tweets import features, feed, models
-from fitloom.plans.tweets.job import tweet_classifier_job
+from fitloom.plans.tweets.job import feed_tuned_scoring_job, tweet_classifier_job, tweet_model_evaluation
 from fitloom.sources.stored import StoredTable
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, column, reshuffled, rows_of, table_rows, write_tables
 
 
-def test_job_names_the_model_with_the_better_held_out_score(spark, filled_dir, medium_dir, report):
-    predictions = by_key(rows_of(tweet_classifier_job(spark, filled_dir, report)), "tweet_id")
+def cells_of(row):
+    return Counter({(label, said): row[f"label{label}_pred{said}"] for label in (0, 1) for said in (0, 1)})
+
+
+def f1_of(cells, label):
+    return 2 * cells[label, label] / (2 * cells[label, label] + cells[0, 1] + cells[1, 0])
+
+
+def test_stored_models_of_either_kind_repeat_what_the_evaluation_counted(spark, filled_dir, tmp_path):
+    scores = rows_of(feed_tuned_scoring_job(spark, filled_dir, tmp_path))
+    assert_same_rows(rows_of(StoredTable(spark, f"{tmp_path}/tuned_scores").read()), scores)
+    tweets = by_key([row for row in scores if row["source"] == "tweets"], "tweet_id")
+    posts = by_key([row for row in scores if row["source"] == "feed"], "tweet_id")
+    assert tweets.keys() == set(column(brute_force.labelled_tweets(filled_dir), "tweet_id"))
+    assert posts.keys() == set(column(table_rows(filled_dir, "tweet_feed"), "tweet_id"))
+    assert all(row["prediction"] == (row[f"{row['better_model']}_probability"] > 0.5) for row in scores)
+
+    stored = feed.PostClassifier.load(spark, f"{tmp_path}/tuned_classifier")
+    evaluations = by_key(rows_of(tweet_model_evaluation(spark, filled_dir)), "model_name")
+    assert evaluations.keys() == {"tfidf", "counts"}
+    for name, found in evaluations.items():
+        cells = Counter((row["label"], row[f"{name}_probability"] > 0.5) for row in scores if row["split"] == "test")
+        recalls = [cells[label, label] / (cells[label, 0] + cells[label, 1]) for label in (0, 1)]
+        assert (cells_of(found), found["total"], found["labelled_rows"]) == (cells, cells.total(), len(tweets))
+        assert found["roc_area"] == pytest.approx(np.mean(recalls))
+        assert [found["f1_label0"], found["f1_label1"]] == pytest.approx([f1_of(cells, 0), f1_of(cells, 1)])
+        assert (found["l1_share"], found["penalty"]) == astuple(stored.models[name].penalty)
+        assert found["better_model"] == stored.chosen
+
+        alone = replace(stored, chosen=name).score(feed.read_posts(spark, filled_dir))
+        assert all(row["probability"] == posts[row["tweet_id"]][f"{name}_probability"] for row in rows_of(alone))
+
+
+def test_job_names_the_model_with_the_better_held_out_score(spark, filled_dir, medium_dir, tmp_path, report):
+    predictions = by_key(rows_of(tweet_classifier_job(spark, filled_dir, report, tmp_path)), "tweet_id")
     tweets = brute_force.labelled_tweets(filled_dir)
     assert {key: row["label"] for key, row in predictions.items()} == {row["tweet_id"]: row["label"] for row in tweets}
 
@@ -30,6 +64,18 @@ def test_job_names_the_model_with_the_better_held_out_score(spark, filled_dir, m
     if filled_dir == medium_dir:
         assert min(areas.values()) >= 0.65
 
+    cells = {name: Counter(zip(labels, said[name])) for name in said}
+    f1 = {(row["model_name"], row["label"]): row["f1"] for row in report.sections["Test F1 per label"]}
+    assert f1 == pytest.approx({(name, label): f1_of(cells[name], label) for name in said for label in (0, 1)})
+    assert {row["model_name"]: cells_of(row) for row in report.sections["Test confusion counts and accuracy"]} == cells
+    counted = {row["label"]: row["label_count"] for row in report.sections["Distinct labels and their counts"]}
+    assert counted == Counter(column(table_rows(filled_dir, "tweets"), "label"))
+    assert report.sections["Rows"] == sum(counted.values()) and len(report.sections["First rows"]) == 5
+
+    rescored = feed.score_posts(spark, f"{tmp_path}/tuned_classifier", f"{filled_dir}/tweets.parquet")
+    repeated = {row["tweet_id"]: row["prediction"] for row in rows_of(rescored)}
+    assert all(repeated[key] == row[f"{better}_prediction"] for key, row in predictions.items())
+
     verdicts = defaultdict(set)
     for tweet in tweets:
         row = predictions[tweet["tweet_id"]]
@@ -128,9 +174,9 @@ def test_collisions_describe_the_buckets_of_the_model(spark, any_dir):
     for (term,), vector in HashingTF(numFeatures=400, inputCol="terms").transform(singles).collect():
         buckets[int(vector.indices[0])][term] = occurrences[term]
     expected = [
-        {"bucket": bucket, "terms": len(held), "occurrences": total, "top_term": top, "top_share": n / total}
+        {"bucket": bucket, "term": term, "occurrences": n, "share": n / held.total()}
         for bucket, held in buckets.items()
-        for top, n, total in [(*held.most_common(1)[0], held.total())]
+        for term, n in held.items()
     ]
     assert_same_rows(rows_of(features.tweet_bucket_collisions(spark, any_dir)), expected)
 
