@@ -59,17 +59,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Give every core an equal share of a small scan, ahead of costly work on each row.
 
-    An input with enough files or bytes to occupy the cluster is left alone and never shuffled.
+    An input with enough files or bytes to occupy the cluster is left alone and never shuffled. With a
+    unique ``key``, a retried task gets its rows in the same order again.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) < cores:
         return rows
-    scanned = sum(folder_bytes(spark, unquote(file)) for file in files)
-    return rows.repartition(cores) if scanned <= cores * SMALL_SCAN_BYTES_PER_CORE else rows
+    if sum(folder_bytes(spark, unquote(file)) for file in files) > cores * SMALL_SCAN_BYTES_PER_CORE:
+        return rows
+    return in_training_order(rows, key, cores) if key else rows.repartition(cores)
 
 
 @dataclass(frozen=True)

@@ -55,12 +55,12 @@ def formula_features(rows: DataFrame, formula: str, keep: Sequence[str] = ()) ->
 
     def values(name: str) -> Column:
         data_type = rows.schema[name].dataType
-        if name in encoder.categories:
+        if name in encoder.sizes:
             return encoder.one_hot(name)
         if isinstance(data_type, VectorUDT):
             return vector_to_array(F.col(name))
         return (F.col(name) if isinstance(data_type, ArrayType) else F.array(name)).cast("array<double>")
 
-    label = encoder.index(resolved.response) if resolved.response in encoder.categories else F.col(resolved.response)
+    label = encoder.index(resolved.response) if resolved.response in encoder.sizes else F.col(resolved.response)
     features = F.concat(*map(values, resolved.predictors))
     return encoder.transform(complete).select(*keep, label.alias("label"), features.alias("features"))
