@@ -17,7 +17,7 @@ from fitloom.operators.skew import KeyProfile
 from fitloom.operators.terms import term_usage, top_terms_per_group, with_terms
 from fitloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fitloom.plans.tweets.models import RIDGE, cached_terms
-from fitloom.plans.tweets.prepare import labelled, once_per_post, read_stop_words, tokenised
+from fitloom.plans.tweets.prepare import labelled, once_per_post, read_posts, read_stop_words, tokenised
 from fitloom.sources.folders import Journal, job_folder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, table_path
@@ -62,11 +62,6 @@ class PostClassifier:
         return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
-def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id and text of every distinct post of the feed."""
-    return once_per_post(read_table(spark, data_dir, "tweet_feed").select("tweet_id", "tweet"))
-
-
 def store_post_classifier(spark: SparkSession, data_dir: str, path: str) -> None:
     """Train on all labelled tweets and store the classifier as a new version under the path."""
     PostClassifier.fit(read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir)).save(spark, path)

@@ -10,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 
 from fitloom.plans.tweets import features, feed, models
 from fitloom.plans.tweets.job import feed_tuned_scoring_job, tweet_classifier_job, tweet_model_evaluation
+from fitloom.plans.tweets.prepare import read_posts
 from fitloom.sources.stored import StoredTable
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, column, reshuffled, rows_of, table_rows, write_tables
@@ -44,7 +45,7 @@ def test_stored_models_of_either_kind_repeat_what_the_evaluation_counted(spark,
         assert (found["l1_share"], found["penalty"]) == astuple(stored.models[name].penalty)
         assert found["better_model"] == stored.chosen
 
-        alone = replace(stored, chosen=name).score(feed.read_posts(spark, filled_dir))
+        alone = replace(stored, chosen=name).score(read_posts(spark, filled_dir))
         assert all(row["probability"] == posts[row["tweet_id"]][f"{name}_probability"] for row in rows_of(alone))
 
 
