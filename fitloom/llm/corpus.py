@@ -51,7 +51,7 @@ class Corpus:
     def texts(self) -> DataFrame:
         """``serial``, ``doc_id`` and ``text``, never null."""
         doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
-        return spread(self.rows.select("serial", doc_id, or_empty("row.text").alias("text")))
+        return spread(self.rows.select("serial", doc_id, or_empty("row.text").alias("text")), key=["serial"])
 
     def texts_of(self, chosen: DataFrame) -> DataFrame:
         """Like ``texts``, for the documents whose serial is in the given table."""

@@ -13,6 +13,7 @@ from fitloom.functions.literals import array_literal
 from fitloom.llm.corpus import id_and_text
 
 SUM_BLOCK = 256
+WINDOWS_AT_ONCE = 2**16
 # Entropy sums are kept as whole multiples of the inverse of this, so that a long slide gathers no rounding error.
 FIXED_POINT = 2**40
 
@@ -90,7 +91,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of a string over the alphabet.
 
     With counts c in a window of w characters it is log w - sum(c log c) / w. Sliding by one changes
-    two counts, and the sum follows from a table of what one more occurrence adds.
+    two counts, and the sum follows from a table of what one more occurrence adds. A huge string is
+    spelt out in overlapping stretches, to bound the memory.
     """
     terms = [round(FIXED_POINT * count * math.log2(count or 1)) for count in range(window + 2)]
     gain = array_literal((after - before for before, after in zip(terms, terms[1:])), "bigint")
@@ -110,8 +112,12 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         empty = _window_state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0), F.lit(None))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["lowest"]
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    return math.log2(window) - _let(symbols, slide) / (FIXED_POINT * window)
+    def lowest_from(first: Column) -> Column:
+        characters = F.split(F.substr(candidate, first, F.lit(WINDOWS_AT_ONCE + window - 1)), "")
+        return _let(F.transform(characters, lambda character: F.position(character, F.lit(alphabet)) - 1), slide)
+
+    stretches = F.sequence(F.lit(1), F.length(candidate), F.lit(WINDOWS_AT_ONCE))
+    return math.log2(window) - F.array_min(F.transform(stretches, lowest_from)) / (FIXED_POINT * window)
 
 
 def _window_state(counts: Column, total: Column, lowest: Column) -> Column:

@@ -5,6 +5,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,7 +50,10 @@ def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through a function from row tuples to row tuples, moved as Arrow batches."""
+    """Stream each partition through a function from row tuples to row tuples, moved as Arrow batches.
+
+    Python cannot decode broken UTF-8, so in text columns such bytes arrive as U+FFFD.
+    """
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
     texts = [place for place, field in enumerate(fields) if field.type in (pa.string(), pa.binary())]
@@ -62,4 +66,5 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
             columns = [pa.array(values, field.type) for values, field in zip(zip(*results), fields)]
             yield pa.record_batch(columns, schema=fields)
 
-    return rows.mapInArrow(stream, struct)
+    mended = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(mended).mapInArrow(stream, struct)

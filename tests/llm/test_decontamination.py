@@ -42,7 +42,7 @@ def test_contained_items(spark, corpus_rows):
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_sketches_of_every_size_miss_no_partial_copy(spark, threshold):
     items = [(size, prose(size, size)) for size in range(5, 140)]
-    cut = [" ".join(text.split()[: 4 + round(threshold * (size - 4)) - less]) for size, text in items for less in (0, 1)]
+    cut = [" ".join(text.split()[: round(threshold * (size - 4)) + more]) for size, text in items for more in (3, 4)]
     rows = list(enumerate([*cut, *(f"{prose(0, 50)} {edited(text, size, 2)}" for size, text in items)]))
     expected = expected_matches(rows, items, threshold)
     assert len(expected) > 100

@@ -13,7 +13,10 @@ from tests.llm.samples import PLAIN_ROWS, documents, tally
 from tests.support import rows_of, table_rows
 
 # Repeated, contradictory, null and unknown labels among valid ones.
-ODD_LABELS = [(1, 0), (2, 0), (8, 1), (8, 1), (11, 0), (12, 0), (13, 0), (13, 1), (15, 1), (16, None), (None, 1), (4, 7)]
+ODD_LABELS = [
+    *[(1, 0), (2, 0), (8, 1), (11, 0), (12, 0), (15, 1)],
+    *[(8, 1), (13, 0), (13, 1), (16, None), (None, 1), (4, 7)],
+]
 
 
 @pytest.fixture(scope="module")

@@ -129,6 +129,12 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - started < 30
 
 
+@pytest.mark.parametrize("find", [find_personal_data, find_secrets])
+def test_broken_utf8_does_not_stop_a_scan(spark, find):
+    docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), ' x@y.org token=abcdefg') AS text")
+    assert len(find(docs).first().spans) == 1
+
+
 def test_redaction_covers_overlapping_spans(spark):
     found = find_personal_data(documents(spark, [(1, "é x@10.0.0.1, or +49 30 1234567.")]))
     assert found.first().redacted == "é [EMAIL], or [PHONE]."
@@ -151,6 +157,7 @@ def test_entropy_finds_keys_of_unknown_form_and_the_allow_list_spares_lookalikes
     cases = {
         f"😀 use {RANDOM_KEY}.": [("entropy_base64", 6, 38)],
         "A" * 500 + RANDOM_KEY + "A" * 500: [("entropy_base64", 0, 1032)],
+        "A" * 65_520 + RANDOM_KEY + "A" * 70_000: [("entropy_base64", 0, 135_552)],
         "9F3A7C1E5B2D8046F1A9C3E7": [("entropy_hex", 0, 24)],
         "ab" * 20: [("hex", 0, 40)],
         "0123456789abcdef01234567": [("hex", 0, 24)],
