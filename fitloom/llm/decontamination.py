@@ -60,11 +60,11 @@ def _matches(corpus: Corpus, benchmark: DataFrame, width: int, threshold: float)
     # The words themselves are compared. Hashes only spare the shuffle those shingles that no item has.
     suspects = _shingles(corpus.texts_of(candidates), ["serial", "doc_id"], width)
     present = lookup_join(suspects, item_shingles.select("hash").distinct(), "hash").drop("hash").distinct()
-    sought = candidates.join(item_shingles.drop("hash"), "item")
+    sought = lookup_join(candidates, item_shingles.drop("hash"), "item")
     shared = sought.join(present, ["serial", "shingle"]).groupBy("serial", "doc_id", "item", "size").count()
 
     containment = F.col("count") / F.col("size")
-    verified = shared.where(containment >= threshold).join(benchmark.select(item, "item_id").distinct(), "item")
+    verified = lookup_join(shared.where(containment >= threshold), benchmark.select(item, "item_id").distinct(), "item")
     return verified.select(
         *("serial", "doc_id", "item_id"),
         F.col("count").alias("shared_shingles"),
