@@ -76,9 +76,10 @@ def _sorted_runs(texts: DataFrame, normalise: Normaliser, preference: list[Colum
     keyed = contents.withColumn("splitter", splitter)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(KeyProfile.of(keyed, "splitter").is_hot, F.pmod(F.xxhash64("serial"), F.lit(tasks)))
-    ranged = keyed.withColumn("salt", salt).repartitionByRange("splitter", "salt")
+    salted = keyed.withColumn("salt", salt).withColumn("splitter", F.concat_ws("+", "splitter", "salt"))
+    ranged = salted.repartitionByRange("splitter")
 
-    in_order = Window.partitionBy("splitter", "salt").orderBy("content", *preference)
+    in_order = Window.partitionBy("splitter").orderBy("content", *preference)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     compared = ranged.withColumn("opens_run", ~content.eqNullSafe(F.lag(content).over(in_order)))
     head = F.last(F.when(F.col("opens_run"), F.struct("serial", "doc_id")), ignorenulls=True).over(so_far)
@@ -89,5 +90,5 @@ def _sorted_runs(texts: DataFrame, normalise: Normaliser, preference: list[Colum
         F.sha2(content, 256).alias("text_sha256"),
         F.when(F.col("opens_run") & F.col("salt").isNotNull(), content).alias("content"),
     )
-    run_size = F.count("*").over(Window.partitionBy("splitter", "salt", "run"))
+    run_size = F.count("*").over(Window.partitionBy("splitter", "run"))
     return narrow.withColumn("run_size", run_size).drop("splitter", "salt")
