@@ -1,10 +1,10 @@
 """Near duplicates by SimHash fingerprints and multi-index hashing (Norouzi, Punjani and Fleet, 2012)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -65,34 +65,46 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int, til
     """
     if max_distance < 0 or not 1 <= segments <= BITS:
         raise ValueError(f"The distance must not be negative, and there must be 1 to {BITS} segments.")
+
+    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for members, probes in rows:
+            yield from _spanning_links(np.sort(members), np.sort(probes), max_distance)
+
+    tiles = _tiles(_visits(fingerprints, max_distance, segments), tile_side)
+    return map_rows(tiles, verify, "source long, target long")
+
+
+def _visits(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with every ``segment`` and ``bucket`` it probes, and if it ``is_member`` there."""
     value, flip = F.col("fingerprint"), F.col("flip")
     balls = array_literal(_balls(segments, max_distance // segments), "struct<segment: int, mask: long, flip: long>")
-    probes = fingerprints.select("fingerprint").distinct().select("fingerprint", F.inline(balls))
+    # Adaptive execution would merge the small partitions of fingerprints, not knowing that each grows into a ball.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = fingerprints.select(value).repartition(tasks, value).distinct().select(value, F.inline(balls))
     own = value.bitwiseAND(F.col("mask"))
     # Nearness is mutual, so only the fingerprint with the higher segment needs to look for the other.
-    visits = probes.where(own.bitwiseXOR(flip) <= own).select(
+    return probes.where(own.bitwiseXOR(flip) <= own).select(
         "segment", own.bitwiseXOR(flip).alias("bucket"), "fingerprint", (flip == 0).alias("is_member")
     )
 
-    tiles = {"tile_rows": F.count_if("is_member"), "tile_columns": F.count("*")}
-    sizes = visits.groupBy("segment", "bucket").agg(
-        F.count("*").alias("visitors"), *(F.ceil(size / tile_side).alias(name) for name, size in tiles.items())
-    )
-    met = visits.join(stored(sizes.where("tile_rows > 0 AND visitors > 1")), ["segment", "bucket"])
-    as_probe = "transform(sequence(0, tile_rows - 1), r -> (r, pmod(hash(fingerprint), tile_columns) AS c, false AS m))"
-    as_member = "transform(sequence(0, tile_columns - 1), c -> (pmod(hash(fingerprint), tile_rows) AS r, c, true AS m))"
-    places = F.expr(f"inline(if(is_member, concat({as_probe}, {as_member}), {as_probe}))")
-    placed = met.select("segment", "bucket", "fingerprint", places.alias("tile_row", "tile_column", "is_member"))
-    tiled = placed.groupBy("segment", "bucket", "tile_row", "tile_column").agg(
-        F.collect_list(F.when(F.col("is_member"), value)).alias("members"),
-        F.collect_list(F.when(~F.col("is_member"), value)).alias("probes"),
-    )
 
-    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for members, visitors in rows:
-            yield from _spanning_links(np.sort(members), np.sort(visitors), max_distance)
+def _tiles(visits: DataFrame, side: int) -> DataFrame:
+    """Lists of about ``side`` ``members`` and ``probes``, such that each member meets each probe of its bucket once."""
+    value, bucket = F.col("fingerprint"), ["segment", "bucket"]
+    sizes = visits.groupBy(*bucket).agg(F.count_if("is_member").alias("members"), F.count("*").alias("probes"))
+    met = visits.join(stored(sizes.where("members > 0 AND probes > 1")), bucket)
+    rows, columns = F.ceil(F.col("members") / side), F.ceil(F.col("probes") / side)
+
+    def places(count: Column, tile: Callable[[Column], Column], as_member: bool) -> Column:
+        steps = F.sequence(F.lit(0), count - 1)
+        return F.transform(steps, lambda step: F.struct(tile(step).alias("tile"), F.lit(as_member).alias("as_member")))
 
-    return map_rows(tiled.select("members", "probes"), verify, "source long, target long")
+    along_row = places(columns, lambda column: F.pmod(F.hash(value), rows) * columns + column, as_member=True)
+    down_column = places(rows, lambda row: row * columns + F.pmod(F.hash(value), columns), as_member=False)
+    everywhere = F.when(F.col("is_member"), F.concat(along_row, down_column)).otherwise(down_column)
+    tiles = met.select(*bucket, value, F.inline(everywhere)).groupBy(*bucket, "tile")
+    members, probes = (F.collect_list(F.when(F.col("as_member") == role, value)) for role in (True, False))
+    return tiles.agg(members.alias("members"), probes.alias("probes")).select("members", "probes")
 
 
 def _groups(corpus: Corpus, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
