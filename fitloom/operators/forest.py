@@ -44,17 +44,20 @@ class Forest(Classifier):
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """The latest version stored under the path."""
         stored = Journal(spark, path).require_latest()
-        model = stored["trees"] and RandomForestClassificationModel.load(f"{path}/{stored['trees']}")
-        return cls(stored["numbers"], CategoryEncoder.listing(stored["categories"]), model)
+        folder = f"{path}/{stored['folder']}"
+        model = RandomForestClassificationModel.load(f"{folder}/trees") if stored["has_trees"] else None
+        table = spark.read.parquet(f"{folder}/categories") if stored["has_table"] else None
+        return cls(stored["numbers"], CategoryEncoder(stored["sizes"], stored["listed"], table), model)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add a version under the path. It counts only once it is complete."""
-        if self.encoder.table is not None:
-            raise ValueError("A forest over so many categories cannot be stored.")
-        trees = self.model and f"trees-{uuid.uuid4().hex}"
-        if trees:
-            self.model.save(f"{path}/{trees}")
-        Journal(spark, path).append({"numbers": self.numbers, "categories": self.encoder.listed, "trees": trees})
+        folder, encoder = f"forest-{uuid.uuid4().hex}", self.encoder
+        files = {"folder": folder, "has_trees": self.model is not None, "has_table": encoder.table is not None}
+        if files["has_trees"]:
+            self.model.save(f"{path}/{folder}/trees")
+        if files["has_table"]:
+            encoder.table.write.parquet(f"{path}/{folder}/categories")
+        Journal(spark, path).append(files | {"numbers": self.numbers, "sizes": encoder.sizes, "listed": encoder.listed})
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``_inputs``: the numbers, then the categories' indexes."""

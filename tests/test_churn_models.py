@@ -111,7 +111,9 @@ def test_noise_gains_no_importance_where_thousands_of_rows_are_alike(spark):
     assert noise == pytest.approx(plain.featureImportances[1], abs=0.01)
 
 
-def test_forest_tells_null_from_other_categories_and_scores_unseen_ones(spark, tmp_path):
+@pytest.mark.parametrize("most_listed", [256, 0])
+def test_forest_tells_null_from_other_categories_and_scores_unseen_ones(spark, tmp_path, monkeypatch, most_listed):
+    monkeypatch.setattr("fitloom.operators.encoding.MAX_LISTED_CATEGORIES", most_listed)
     colours = ["red", "red", None, "null", ""] * 20
     examples = [(key, 1, colour, int(colour is None)) for key, colour in enumerate(colours)]
     training = spark.createDataFrame(examples, "id int, size int, colour string, label int")
