@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from fitloom.llm.corpus import or_empty
 from fitloom.llm.tasks import in_batches, map_rows
 
+BLOCK_TURNS = 1_024
+
 
 class GrammarError(ValueError):
     """A text is not a series of turns in the template's grammar."""
@@ -110,7 +112,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_roles: Sequence[str] = ("assistant",),
-    block_turns: int = 1_024,
+    block_turns: int = BLOCK_TURNS,
     part_characters: int = 2**20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.

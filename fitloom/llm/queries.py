@@ -13,7 +13,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm.chat import Template, format_conversations
+from fitloom.llm.chat import BLOCK_TURNS, Template, format_conversations
 from fitloom.llm.corpus import read_corpus_table
 from fitloom.llm.decontamination import find_contamination
 from fitloom.llm.exact_dedup import equal_text_groups
@@ -24,7 +24,8 @@ from fitloom.llm.secret_scan import find_secrets
 from fitloom.llm.simhash import near_duplicate_groups
 from fitloom.llm.substring_dedup import remove_repeated_words
 from fitloom.llm.suffix_dedup import remove_repeated_bytes
-from fitloom.llm.tasks import map_rows
+from fitloom.llm.tasks import map_rows, stored
+from fitloom.operators.skew import lookup_join
 
 QUALITY_THRESHOLD = 0.3
 LABEL_FOLDS = 5
@@ -93,7 +94,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format the conversations, and digest the turns and the trained text that the output alone gives back.
 
-    A digest has to see its conversation in order, so the parts stream past it one at a time.
+    A digest has to see its conversation in order, so the parts stream past it one at a time. Only
+    conversations that may span several blocks are shuffled again for that.
     """
 
     def read_back(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -110,12 +112,14 @@ def conversation_digests(turns: DataFrame, template: Template = Template()) -> D
                 formatted_chars += len(text)
             yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), formatted_chars
 
-    formatted = format_conversations(turns, template).repartition("conv_id")
-    return map_rows(
-        formatted.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part"),
-        read_back,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-    )
+    outlying = turns.where(F.isnull("turn") | ~F.col("turn").between(0, BLOCK_TURNS - 1))
+    long_ones = stored(outlying.select("conv_id", F.lit(True).alias("is_long")).distinct())
+    marked = lookup_join(turns.select("conv_id", "turn", "role", "text"), long_ones, "conv_id", "left")
+    is_scattered = F.isnotnull("is_long") | F.isnull("conv_id")
+    whole, scattered = (format_conversations(marked.where(rows), template) for rows in (~is_scattered, is_scattered))
+    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return DataFrame.union(*(map_rows(parts, read_back, f"conv_id long, {digests}") for parts in (whole, gathered)))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
