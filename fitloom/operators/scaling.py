@@ -25,6 +25,10 @@ class ColumnScaler:
         row_count, *deviations = rows.agg(F.count("*"), *(deviation(F.col(name)) for name in columns)).first()
         return cls(dict(zip(columns, deviations)), row_count)
 
+    def rounded(self) -> "ColumnScaler":
+        """With nine digits. The last bits follow the order of summation, and could move a row across a tree's split."""
+        return ColumnScaler({name: float(f"{spread:.9g}") for name, spread in self.deviations.items()}, self.row_count)
+
     @property
     def scaled_names(self) -> list[str]:
         return [f"scaled_{name}" for name in self.deviations]

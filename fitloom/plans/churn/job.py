@@ -67,7 +67,7 @@ def _describe(subscribers: DataFrame, rows: DataFrame, report: Report) -> None:
 
 def _predict(rows: DataFrame, report: Report) -> DataFrame:
     encoder = CategoryEncoder.fit(rows, ["contract", "churn"])
-    prepared = with_model_columns(rows, encoder, ColumnScaler.fit(training_rows(rows), ["total_charges"]))
+    prepared = with_model_columns(rows, encoder, ColumnScaler.fit(training_rows(rows), ["total_charges"]).rounded())
     report.value("Contracts encoded", encoder.sizes["contract"])
     report.table("Churn values and their labels", prepared.select("label", "churn").distinct().orderBy("label"))
     report.preview("First feature rows", feature_table(prepared))

@@ -38,8 +38,8 @@ class Tuning:
     @classmethod
     def run(cls, tweets: DataFrame, stop_words: list[str]) -> "Tuning":
         with cached_terms(split_and_folded(tweets), stop_words) as terms:
-            search = partial(tune, training_rows(terms))
-            searches = concurrently(tweets.sparkSession, search, FEATURE_LEARNERS, terms.rdd.getNumPartitions())
+            tune_model = partial(tune, training_rows(terms))
+            searches = concurrently(tweets.sparkSession, tune_model, FEATURE_LEARNERS, terms.rdd.getNumPartitions())
             models = {model_name: search.model for model_name, search in zip(FEATURE_LEARNERS, searches)}
             predictions = checkpoint(_scored_by(models, terms).select("tweet_id", "label", "split", *PREDICTIONS))
 
