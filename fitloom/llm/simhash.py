@@ -80,7 +80,7 @@ def _visits(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFr
     balls = array_literal(_balls(segments, max_distance // segments), "struct<segment: int, mask: long, flip: long>")
     # Adaptive execution would merge the small partitions of fingerprints, not knowing that each grows into a ball.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = fingerprints.select(value).repartition(tasks, value).distinct().select(value, F.inline(balls))
+    probes = fingerprints.select(value).distinct().repartition(tasks).select(value, F.inline(balls))
     own = value.bitwiseAND(F.col("mask"))
     # Nearness is mutual, so only the fingerprint with the higher segment needs to look for the other.
     return probes.where(own.bitwiseXOR(flip) <= own).select(
