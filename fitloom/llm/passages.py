@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from fitloom.llm.arrays import changes, runs, sliding_minimum
 from fitloom.llm.tasks import in_batches, map_rows, stored, tuples_of
+from fitloom.operators.skew import lookup_join
 
 ALONE, ORIGINAL, CONTESTED, COPY = range(4)
 SPANS = "array<struct<start: int, end: int>>"
@@ -126,9 +127,9 @@ def repeated_spans(
         return find_repeats([Passage(*row[1:]) for row in group] for _, group in groupby(rows, itemgetter(0)))
 
     contested = pieces.where(F.col("state") == CONTESTED)
-    crowds = contested.groupBy("key").count().where(F.col("count") > max_group)
+    crowds = stored(contested.groupBy("key").count().where(F.col("count") > max_group))
     place = F.struct("key", "start", "end", F.col("count").isNotNull().alias("crowded"))
-    wanted = contested.join(crowds, "key", "left").groupBy("serial").agg(F.collect_list(place).alias("places"))
+    wanted = lookup_join(contested, crowds, "key", "left").groupBy("serial").agg(F.collect_list(place).alias("places"))
     sources = whole_passages(texts).join(wanted, "serial").select("serial", "content", "places")
     filled = stored(map_rows(sources, excerpts, "key long, crowded boolean, serial long, start int, content binary"))
 
