@@ -16,6 +16,7 @@ SUM_BLOCK = 256
 WINDOWS_AT_ONCE = 2**16
 # Entropy sums are kept as whole multiples of the inverse of this, so that a long slide gathers no rounding error.
 FIXED_POINT = 2**40
+UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,13 @@ def find_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
-    """For each row ``doc_id`` and the ``spans`` of its secrets.
+    """For each row ``doc_id``, the ``spans`` of its secrets, and its text with them ``redacted``.
 
     A span has a ``kind``, a ``start`` and exclusive ``end`` in code points and, if a character class
     found it, the ``entropy`` of its most random window. Spans go by start, then in the order of the
     rules and classes; different kinds may overlap. A run in which a pattern of the ``allow_list``
-    is found is not reported for its entropy; matches of the rules always stay.
+    is found is not reported for its entropy; matches of the rules always stay. Redaction writes
+    ``[KIND]`` for each span, and overlapping spans are covered by the mark of the first.
 
     A null text is empty. Repeated rows and rows without an id are each returned. Other columns are
     ignored, and an empty table gives no rows.
@@ -84,7 +86,8 @@ def find_secrets(
     found = [_rule_spans(text, rule, rank) for rank, rule in enumerate(rules)]
     found += [_entropy_spans(text, kind, allow_list, rank) for rank, kind in enumerate(classes, len(rules))]
     spans = F.transform(F.sort_array(F.concat(*found)), lambda span: span["finding"])
-    return id_and_text(docs).select("doc_id", spans.alias("spans"))
+    scanned = id_and_text(docs).withColumn("spans", spans)
+    return scanned.select("doc_id", "spans", _redacted(F.make_valid_utf8(text), F.col("spans")).alias("redacted"))
 
 
 def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
@@ -151,6 +154,32 @@ def _span(match: Column, kind: str, rank: int, entropy: Column) -> Column:
     return F.struct(start, F.lit(rank).alias("rank"), F.struct(*fields).alias("finding"))
 
 
+def _redacted(text: Column, spans: Column) -> Column:
+    """The text is cut as UTF-32, where a place is found without reading all that comes before it."""
+
+    def covers(ends: Column) -> Column:
+        # With starts and ends each in order, a span opens a cover if as many spans have ended as have begun.
+        def opening(span: Column, place: Column) -> Column:
+            clear_from = F.zeroifnull(F.get(ends, place - 1))
+            return F.struct(clear_from.alias("from"), span["start"].alias("to"), span["kind"].alias("kind"))
+
+        return F.filter(F.transform(spans, opening), lambda gap: gap["from"] <= gap["to"])
+
+    def spliced(wide: Column) -> Column:
+        def clear(start: Column, end: Column) -> Column:
+            piece = wide.substr(4 * start + 1, 4 * (end - start))
+            # The decoder swallows one leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
+
+        def marked(gap: Column) -> Column:
+            return F.concat(clear(gap["from"], gap["to"]), F.lit("["), F.upper(gap["kind"]), F.lit("]"))
+
+        pieces = F.transform(_let(F.sort_array(spans["end"]), covers), marked)
+        return F.concat(F.array_join(pieces, ""), clear(F.array_max(spans["end"]), F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(_let(F.encode(text, "UTF-32"), spliced))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The ``value`` and ``end`` of each match. Spark gives no offsets, so lengths of matches and gaps are summed."""
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import queries
-from fitloom.llm.personal_data import RECOGNIZERS, Scanner, find_personal_data
+from fitloom.llm.personal_data import RECOGNIZERS, Scanner, find_personal_data, redact
 from fitloom.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy
 from tests.llm.samples import documents, sha256, tally
 from tests.support import rows_of
@@ -140,6 +140,18 @@ def test_redaction_covers_overlapping_spans(spark):
     assert found.first().redacted == "é [EMAIL], or [PHONE]."
 
 
+def test_secrets_are_redacted_and_all_else_stays(spark, corpus_rows):
+    nested = f"\ufeff😀 token={'ab' * 12}.{RANDOM_KEY}.end\ufeff é {'c' * 24}AKIA{'Q' * 16}"
+    rows = [*corpus_rows, *jumbles(3)[:50], (-1, nested)] if corpus_rows else []
+    numbered = {number: text for number, (_, text) in enumerate(rows)}
+    found = tally(find_secrets(documents(spark, list(numbered.items()))))
+    assert len(found) == len(rows)
+    for number, spans, redacted in found:
+        assert redacted == redact(numbered[number] or "", spans)
+        if numbered[number] == nested:
+            assert redacted == "\ufeff😀 [ASSIGN]\ufeff é [HEX][ACCESS]"
+
+
 @pytest.mark.parametrize("kind", CHARACTER_CLASSES)
 def test_sliding_entropy_equals_that_of_fresh_counts(spark, kind):
     def entropy(window):
@@ -165,6 +177,6 @@ def test_entropy_finds_keys_of_unknown_form_and_the_allow_list_spares_lookalikes
         "QuickBrownFoxJumpsOverLazyDog 3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a": [],
     }
     docs = documents(spark, list(enumerate(cases)))
-    found = {doc_id: [span[:3] for span in spans] for doc_id, spans in tally(find_secrets(docs))}
+    found = {doc_id: [span[:3] for span in spans] for doc_id, spans, _ in tally(find_secrets(docs))}
     assert found == dict(enumerate(cases.values()))
-    assert all(spans for _, spans in tally(find_secrets(docs, allow_list=())))
+    assert all(spans for _, spans, _ in tally(find_secrets(docs, allow_list=())))
