@@ -6,6 +6,9 @@ document holds. Unlike Jaccard similarity, it does not fade as the document gets
 Items are partitioned by size, in powers of two, and indexed by their bottom-k MinHash sketch. Each
 partition takes its k from its upper size, so that a sketch is longer than the number of shingles
 that a match may lack. A match therefore always hits the sketch: the search misses nothing.
+
+That holds under any order of the shingles. Those that many items share, such as the wording of a
+template, come after all others, or every document with that phrase would be paired with every item.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,7 @@ from fitloom.operators.skew import lookup_join
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # Hits that a sketch demands at least, where the item is long enough, so that one stock phrase makes no candidate.
 MIN_SKETCH_HITS = 3
+MAX_ITEMS_PER_TELLING_SHINGLE = 8
 
 
 def find_contamination(
@@ -75,8 +79,10 @@ def _matches(corpus: Corpus, benchmark: DataFrame, width: int, threshold: float)
 
 def _sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
     """One row for each ``hash`` in an item's sketch, with the item's ``size`` and the hits that a match must score."""
-    hashes = F.sort_array(F.collect_list("hash")).alias("hashes")
-    items = item_shingles.groupBy("item").agg(hashes, F.count("*").alias("size"))
+    widespread = stored(item_shingles.groupBy("hash").count().where(F.col("count") > MAX_ITEMS_PER_TELLING_SHINGLE))
+    weighed = lookup_join(item_shingles.drop("shingle"), widespread, "hash", "left")
+    hashes = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "hash")))["hash"].alias("hashes")
+    items = weighed.groupBy("item").agg(hashes, F.count("*").alias("size"))
     size = F.col("size")
 
     def may_lack(shingles: Column) -> Column:

@@ -5,6 +5,7 @@ import regex
 
 from fitloom.llm import queries, sql
 from fitloom.llm.decontamination import drop_contaminated, find_contamination
+from fitloom.llm.tasks import stored
 from fitloom.sources.tables import local_table
 from tests.llm.samples import AWKWARD_ROWS, PASSAGE, assert_matches_sql, documents, edited, prose, tally
 
@@ -49,6 +50,29 @@ def test_sketches_of_every_size_miss_no_partial_copy(spark, threshold):
     assert tally(find_contamination(documents(spark, rows), benchmark(spark, items), threshold=threshold)) == expected
 
 
+def test_a_template_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    template, pair_counts = prose("template", 24), []
+    items = [(number, f"{template} {prose(number, 16)}") for number in range(200)]
+    rows = [(number, f"{template} {prose(f'other {number}', 30)}") for number in range(100)] + [(100, items[7][1])]
+
+    def counted(table):
+        table = stored(table)
+        if {"serial", "item"} <= set(table.columns):
+            pair_counts.append(table.count())
+        return table
+
+    monkeypatch.setattr("fitloom.llm.decontamination.stored", counted)
+    assert tally(find_contamination(documents(spark, rows), benchmark(spark, items))) == expected_matches(rows, items)
+    assert pair_counts == [1]
+
+
+def test_items_that_are_mostly_template_are_still_found(spark):
+    items = [(number, f"{PASSAGE} {prose(number, number)}") for number in range(30)]
+    expected = expected_matches([(1, PASSAGE)], items)
+    assert 10 < len(expected) < 20
+    assert tally(find_contamination(documents(spark, [(1, PASSAGE)]), benchmark(spark, items))) == expected
+
+
 @pytest.mark.parametrize("items", [ITEMS, []])
 def test_only_contaminated_rows_are_dropped(spark, monkeypatch, items):
     monkeypatch.setattr("fitloom.llm.corpus.MAX_BROADCAST_SERIALS", 0)
