@@ -10,7 +10,9 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.functions.literals import sql_name
 from fitloom.sources.folders import folder_bytes, scratch_folder, shared_folder
 
 Item = TypeVar("Item")
@@ -74,6 +76,23 @@ def spread(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     return in_training_order(rows, key, cores) if key else rows.repartition(cores)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory rows of texts, numbers and arrays of numbers take, from one pass over them."""
+    sizes = [F.octet_length(sql_name(name)) for name, kind in rows.dtypes if kind == "string"]
+    sizes += [8 * F.array_size(sql_name(name)) for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = sum(map(F.zeroifnull, sizes), F.lit(8 * (len(rows.columns) + 2)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def tasks_to_hold(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks give each at most that share of the rows, and every core one.
+
+    The session's number of shuffle partitions is fixed, so a task that hashes or sorts one of those
+    needs ever more memory as the input grows. The rows are measured, so they should be stored.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(measured_bytes(rows) / bytes_per_task))
+
+
 @dataclass(frozen=True)
 class TaskSize:
     """The fewest rows that are worth a task in the passes of a fit, and the most that one should hold."""

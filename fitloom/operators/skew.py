@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import cached
+from fitloom.execution import cached, measured_bytes
 from fitloom.functions.literals import sql_name
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -34,22 +34,26 @@ class KeyProfile:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Attach a table of texts, numbers and arrays of numbers, by an inner or left join.
 
     The lookup is measured first, so it should be stored or checkpointed. Within the limit it is
     broadcast. Beyond it both sides are shuffled, and each hot key is split over many tasks, with
-    its lookup row repeated for each.
+    its lookup row repeated for each. That shuffle goes to ``tasks`` partitions, or the session's number.
     """
-    sizes = [F.octet_length(sql_name(name)) for name, kind in lookup.dtypes if kind == "string"]
-    sizes += [8 * F.array_size(sql_name(name)) for name, kind in lookup.dtypes if kind.startswith("array")]
-    row_bytes = sum(map(F.zeroifnull, sizes), F.lit(8 * (len(lookup.columns) + 2)))
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
+    if measured_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
 
     is_hot = KeyProfile.of(rows, key).is_hot
     one_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted_lookup = lookup.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", one_salt).join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    rows, lookup = rows.withColumn("_salt", one_salt), lookup.withColumn("_salt", every_salt)
+    if tasks:
+        rows, lookup = (side.repartition(tasks, sql_name(key), "_salt") for side in (rows, lookup))
+    return rows.join(lookup.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -5,13 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.execution import staged
+from fitloom.execution import staged, tasks_to_hold
 from fitloom.functions.text import inverse_document_frequency, split_words, words_except
 from fitloom.operators.ordered import top_per_group
 from fitloom.operators.skew import lookup_join
 
 # A term or bucket that fewer documents hold says nothing about other documents.
 MIN_DOCUMENTS = 2
+USAGE_BYTES_PER_TASK = 64 * 2**20
 
 
 def with_terms(rows: DataFrame, text: str, stop_words: Iterable[str]) -> DataFrame:
@@ -59,9 +60,12 @@ def top_terms_per_group(
 ) -> DataFrame:
     """Each group's terms of highest TF-IDF, from its ``term_usage``. A group counts as one document."""
     usage = staged(usage)
+    tasks = tasks_to_hold(usage, USAGE_BYTES_PER_TASK)
     holders = usage.groupBy("term").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_groups)
 
     weight = F.col("n") * inverse_document_frequency(F.col("holders"), F.lit(group_count).cast("bigint"))
-    weighted = lookup_join(usage, staged(holders), "term").select(group, "term", "n", weight.alias("weight"))
+    # Ranges are of equal size and keep a group's terms together, unless there are too many for one task to sort.
+    ranged = lookup_join(usage, staged(holders), "term", tasks=tasks).repartitionByRange(tasks, group, "term")
+    weighted = ranged.select(group, "term", "n", weight.alias("weight"))
     ranked = top_per_group(weighted, [group], [F.desc("weight"), F.asc("term")], count, "term_rank")
     return ranked.select(group, "term_rank", "term", "n", "weight")

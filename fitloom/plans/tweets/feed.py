@@ -17,7 +17,14 @@ from fitloom.operators.skew import KeyProfile
 from fitloom.operators.terms import term_usage, top_terms_per_group, with_terms
 from fitloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fitloom.plans.tweets.models import RIDGE, cached_terms
-from fitloom.plans.tweets.prepare import labelled, once_per_post, read_posts, read_stop_words, tokenised
+from fitloom.plans.tweets.prepare import (
+    labelled,
+    once_per_post,
+    read_posts,
+    read_stop_words,
+    tasks_for_posts,
+    tokenised,
+)
 from fitloom.sources.folders import Journal, job_folder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, table_path
@@ -120,8 +127,10 @@ def feed_author_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     def usage_in(posts: DataFrame) -> DataFrame:
         return term_usage(with_terms(once_per_post(posts), "tweet", stop_words), "author_id")
 
-    # One shuffle by author serves to drop repeats, count and rank. Prolific authors are spread by post and term.
-    ordinary, prolific = signed.where(~authors.is_hot).repartition("author_id"), signed.where(authors.is_hot)
+    # One shuffle by author serves to drop repeats and count. Prolific authors are spread by post and term.
+    tasks = tasks_for_posts(signed)
+    ordinary = signed.where(~authors.is_hot).repartition(tasks, "author_id")
+    prolific = signed.where(authors.is_hot).repartition(tasks, "tweet_id")
     usage = usage_in(ordinary).union(usage_in(prolific))
     return top_terms_per_group(usage, "author_id", authors.values, TERMS_PER_AUTHOR)
 

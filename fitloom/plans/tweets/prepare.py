@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import collect_bounded, spread
+from fitloom.execution import collect_bounded, spread, tasks_to_hold
 from fitloom.functions.metrics import is_binary
 from fitloom.operators.splitting import with_folds, with_split
 from fitloom.operators.terms import with_terms
 from fitloom.sources.tables import read_table
 
 MAX_STOP_WORDS = 100_000
+# Dropping repeats and counting terms by author takes over ten times the posts' own size in memory.
+POST_BYTES_PER_TASK = 16 * 2**20
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
@@ -42,6 +44,12 @@ def once_per_post(posts: DataFrame) -> DataFrame:
     return posts.distinct()
 
 
+def tasks_for_posts(posts: DataFrame) -> int:
+    """How many tasks it takes to hash stored posts with their texts, in memory that does not grow with the feed."""
+    return tasks_to_hold(posts, POST_BYTES_PER_TASK)
+
+
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and text of every distinct post of the feed."""
-    return once_per_post(read_table(spark, data_dir, "tweet_feed").select("tweet_id", "tweet"))
+    posts = read_table(spark, data_dir, "tweet_feed").select("tweet_id", "tweet")
+    return once_per_post(posts.repartition(tasks_for_posts(posts), "tweet_id"))
