@@ -1,6 +1,7 @@
 """What all two-class models have in common. Training rows carry a ``label`` of 0 or 1."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -46,3 +47,11 @@ class Trainer(ABC):
     @abstractmethod
     def fit(self, setting) -> Classifier:
         """A model under one setting."""
+
+    def families(self, settings: Sequence) -> list[list]:
+        """The settings in groups whose fits share their work."""
+        return [[setting] for setting in settings]
+
+    def fit_family(self, family: Sequence) -> list[Classifier]:
+        """A model for each setting of one such group."""
+        return [self.fit(setting) for setting in family]

@@ -14,6 +14,7 @@ from fitloom.execution import TaskSize, checkpoint, in_training_order
 from fitloom.operators.classifiers import Classifier, Trainer
 from fitloom.operators.cleaning import all_present
 from fitloom.operators.encoding import CategoryEncoder
+from fitloom.operators.pruning import cut_to_depth
 from fitloom.operators.splitting import SEED
 from fitloom.sources.folders import Journal
 
@@ -127,6 +128,25 @@ class ForestTrainer(Trainer):
         )
         return replace(self._untrained, model=forest.fit(self.examples))
 
+    def families(self, settings: Sequence[ForestSize]) -> list[list[ForestSize]]:
+        """Sizes that differ only in depth, most trees first. Another number of trees draws other samples of rows."""
+        counts = sorted({size.trees for size in settings}, reverse=True)
+        return [[size for size in settings if size.trees == trees] for trees in counts]
+
+    def fit_family(self, family: Sequence[ForestSize]) -> list[Forest]:
+        """Trees grow level by level, so the passes for the deepest forest also grow all the shallower ones.
+
+        Each equals the forest from ``fit``, unless there are so many categories that a level takes
+        several passes. Its nodes then draw other attributes to choose from.
+        """
+        deepest = max(family, key=lambda size: size.max_depth)
+        grown = self.fit(deepest)
+
+        def cut_to(size: ForestSize) -> Forest:
+            return replace(grown, model=cut_to_depth(self.examples.sparkSession, grown.model, size.max_depth))
+
+        return [grown if size == deepest or grown.model is None else cut_to(size) for size in family]
+
 
 def _nominal(level: Column, name: str, levels: int) -> Column:
     """Tell Spark ML that a column holds unordered levels, and how many. It refuses a single level."""

@@ -2,12 +2,12 @@
 
 ``CrossValidator`` learns the features again for every setting and scans a fold once per model.
 Here the features are learnt once per fold, from the other folds only, all settings are fitted on
-them side by side, and one pass over the fold judges them all.
+them side by side, sharing what work they can, and one pass over the fold judges them all.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 from typing import Any
 
@@ -64,8 +64,9 @@ def grid_search(
     # No row lies in the extra fold, so the last trainer learns from all of them.
     subsets = [training.where(fold_of_row != fold) for fold in range(folds + 1)]
     *trainers, final_trainer = concurrently(spark, make_trainer, subsets)
-    fits = list(product(range(folds), settings))
-    models = dict(zip(fits, concurrently(spark, lambda fit: trainers[fit[0]].fit(fit[1]), fits, final_trainer.tasks)))
+    fits = list(product(final_trainer.families(settings), range(folds)))
+    fitted = concurrently(spark, lambda fit: trainers[fit[1]].fit_family(fit[0]), fits, final_trainer.tasks)
+    models = dict(zip(((fold, setting) for family, fold in fits for setting in family), chain.from_iterable(fitted)))
 
     def validate(fold: int) -> list[float | None]:
         return judge([models[fold, setting] for setting in settings], training.where(fold_of_row == fold), measure)
